@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from encore import presets as P
 from encore.functions import text as X
 
-_NULL_STR = F.lit(None).cast("string")
-_EMPTY_KEYS = F.array().cast("array<string>")
+def _null_str() -> F.Column:
+    return F.lit(None).cast("string")
+
+
+def _empty_keys() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def name_index(exploded: DataFrame, placeholders=P.PLACEHOLDER_KEYS) -> DataFrame:
@@ -109,7 +113,7 @@ def match_cascade(awards: DataFrame, index: DataFrame, enable_fuzzy: bool = Fals
     hits = probe_hits(texts, index)
     t = texts.join(hits, "source_row_number", "left")
     for kind in ("credit", "workers", "nominee"):
-        t = t.withColumn(f"{kind}_part_hits", F.coalesce(F.col(f"{kind}_part_hits"), _EMPTY_KEYS))
+        t = t.withColumn(f"{kind}_part_hits", F.coalesce(F.col(f"{kind}_part_hits"), _empty_keys()))
 
     credit_present = ~F.col("_credit_blank")
     is_agg = (credit_present & F.col("_credit_ph")) | (
@@ -128,7 +132,7 @@ def match_cascade(awards: DataFrame, index: DataFrame, enable_fuzzy: bool = Fals
         .when(credit_present, F.col("credit_part_hits"))
         .when(has_workers & F.col("workers_whole_hit").isNotNull(), F.array(F.col("workers_whole_hit")))
         .when(has_workers, F.col("workers_part_hits"))
-        .otherwise(_EMPTY_KEYS)
+        .otherwise(_empty_keys())
     )
     s_method = (
         F.when(credit_present & F.col("credit_whole_hit").isNotNull(), F.lit("exact"))
@@ -146,10 +150,10 @@ def match_cascade(awards: DataFrame, index: DataFrame, enable_fuzzy: bool = Fals
     )
     s_source = F.when(credit_present, F.lit("credit")).when(has_workers, F.lit("workers")).otherwise(F.lit("none"))
     s_candidate = (
-        F.when(s_method != "none", _NULL_STR)
+        F.when(s_method != "none", _null_str())
         .when(credit_present, X.display_key(F.col("artist")))
         .when(has_workers, X.display_key(F.col("workers_credit")))
-        .otherwise(_NULL_STR)
+        .otherwise(_null_str())
     )
     t = t.withColumns({
         "_is_agg": is_agg, "_agg_source": agg_source, "_s_matched": s_matched, "_s_method": s_method,
@@ -167,16 +171,16 @@ def match_cascade(awards: DataFrame, index: DataFrame, enable_fuzzy: bool = Fals
     )
     t = t.withColumns({
         "_reach_nominee": reach_nominee,
-        "_n_matched": F.when(reach_nominee, n_matched).otherwise(_EMPTY_KEYS),
+        "_n_matched": F.when(reach_nominee, n_matched).otherwise(_empty_keys()),
     })
     nominee_hit = F.col("_reach_nominee") & (F.size("_n_matched") > 0)
     nominee_miss = F.col("_reach_nominee") & (F.size("_n_matched") == 0)
 
     matched = (
-        F.when(F.col("_is_agg"), _EMPTY_KEYS)
+        F.when(F.col("_is_agg"), _empty_keys())
         .when(F.col("_s_method") != "none", F.col("_s_matched"))
         .when(nominee_hit, F.col("_n_matched"))
-        .otherwise(_EMPTY_KEYS)
+        .otherwise(_empty_keys())
     )
     method = (
         F.when(F.col("_is_agg"), F.lit("none"))
@@ -185,7 +189,7 @@ def match_cascade(awards: DataFrame, index: DataFrame, enable_fuzzy: bool = Fals
         .otherwise(F.lit("none"))
     )
     candidate = (
-        F.when(F.col("_is_agg") | (F.col("_s_method") != "none") | nominee_hit, _NULL_STR)
+        F.when(F.col("_is_agg") | (F.col("_s_method") != "none") | nominee_hit, _null_str())
         .when(nominee_miss, X.display_key(F.col("nominee")))
         .otherwise(F.col("_s_candidate"))
     )
@@ -263,7 +267,7 @@ def split_matches(awards: DataFrame, index: DataFrame) -> DataFrame:
     n_parts = base.select("source_row_number", F.size(X.split_credit(F.col("artist"))).cast("int").alias("n_parts"))
     hits = _ordered_part_hits(parts, index)
     return n_parts.join(hits, "source_row_number", "left").select(
-        "source_row_number", F.coalesce(F.col("matched_keys"), _EMPTY_KEYS).alias("matched_keys"), "n_parts"
+        "source_row_number", F.coalesce(F.col("matched_keys"), _empty_keys()).alias("matched_keys"), "n_parts"
     )
 
 
