@@ -8,13 +8,18 @@ JVM instead.  Inside a batch every distinct value is folded once.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+# Executors run the UDFs below without this package installed: ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NON_ASCII = r"[^\x00-\x7F]"
 
 

@@ -88,8 +88,9 @@ def is_placeholder(col: Column, placeholders: Sequence[str] = P.PLACEHOLDER_KEYS
     return is_placeholder_key(match_key(col), placeholders)
 
 
-def _role_pattern(roles: Sequence[str]) -> str:
-    return f"(?idU){WS}*,?{WS}*(?:" + "|".join(roles) + f")s?{WS}*$"
+def _role_run_pattern(roles: Sequence[str]) -> str:
+    """A trailing run of role words, each with an optional comma before it."""
+    return f"(?idU)(?:{WS}*+,?{WS}*+(?:" + "|".join(roles) + f")s?)++{WS}*+$"
 
 
 _TRAILING_PAREN = rf"{_FLAGS}{WS}*\([^\n]*\){WS}*$"
@@ -98,16 +99,16 @@ _TRAILING_PAREN = rf"{_FLAGS}{WS}*\([^\n]*\){WS}*$"
 def strip_role_suffix(col: Column, roles: Sequence[str] = P.ROLE_WORDS) -> Column:
     """Remove trailing role words and trailing parentheticals until nothing changes.
 
-    Each productive pass removes one role word or at least one '(' so the
-    number of passes is bounded by their count in the text.
+    A pass removes the trailing run of role words (the same as removing them
+    one at a time, since no parenthetical can end the text between them), then
+    a trailing parenthetical from the first '(' of the last line.  After that
+    the last line holds no '(', so a further parenthetical needs a role run
+    that swallowed a line break: two passes plus one per line break reach the
+    fixpoint.
     """
-    role_re = _role_pattern(roles)
+    role_re = _role_run_pattern(roles)
     start = ws_trim(col)
-    passes = (
-        F.lit(1)
-        + F.regexp_count(start, F.lit(r"\("))
-        + F.regexp_count(start, F.lit("(?iU)(?:" + "|".join(roles) + ")"))
-    )
+    passes = F.lit(2) + F.regexp_count(start, F.lit("\n"))
 
     def step(acc: Column, _i: Column) -> Column:
         without_role = ws_trim(F.regexp_replace(acc, role_re, ""))

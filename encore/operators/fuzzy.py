@@ -14,6 +14,7 @@ exactly with a bit-parallel LCS in a pandas UDF.
 
 from __future__ import annotations
 
+import sys
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ from pyspark.sql import types as T
 
 from encore.functions import text as X
 
+from pyspark import cloudpickle
+
+# Executors run the UDFs below without this package installed: ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence (bit-parallel, Hyyro 2004)."""

@@ -233,8 +233,8 @@ def spelling_variants(listings: DataFrame) -> DataFrame:
 
 def mapping_coverage(awards: DataFrame, listings: DataFrame) -> DataFrame:
     """Share of labels the category and genre classifiers cover, zero-popularity share."""
-    fam = X.category_family(X.category_clean(F.col("category")))
-    cats = awards.select("category", fam.alias("fam"))
+    cleaned = awards.select("category", X.category_clean(F.col("category")).alias("_clean"))
+    cats = cleaned.select("category", X.category_family(F.col("_clean")).alias("fam"))
     distinct_cats = cats.filter(F.col("category").isNotNull()).select("category", "fam").distinct().agg(
         F.count(F.lit(1)).alias("distinct_categories"),
         F.count_if(F.col("fam") != "Other").alias("_classified"),

@@ -101,15 +101,16 @@ def probe_hits(texts: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def match_cascade(awards: DataFrame, index: DataFrame, enable_fuzzy: bool = False,
-                  fuzzy_threshold: float = 95.0) -> DataFrame:
+                  fuzzy_threshold: float = 95.0, texts: DataFrame | None = None) -> DataFrame:
     """First-hit-wins cascade: placeholder block, exact, split, workers, nominee, fuzzy.
 
     Returns one row per award with ``artist_key``, ``matched_keys``,
     ``match_method``, ``artist_source``, ``credit_artist_count``,
     ``is_aggregate_credit``, ``is_matched_spotify`` and ``is_matched_strict``,
-    plus the workers credit and the candidate's origin for later steps.
+    plus the workers credit and the candidate for later steps.  ``texts`` may
+    pass a stored ``award_texts(awards)`` so the parsing runs once.
     """
-    texts = award_texts(awards)
+    texts = award_texts(awards) if texts is None else texts
     hits = probe_hits(texts, index)
     t = texts.join(hits, "source_row_number", "left")
     for kind in ("credit", "workers", "nominee"):

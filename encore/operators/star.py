@@ -101,8 +101,9 @@ def dim_artist(tracks, awards, bridge, profile, materialise) -> DataFrame:
 
 def dim_genre(tracks: DataFrame, materialise) -> DataFrame:
     genres = tracks.select(F.col("track_genre").alias("genre")).filter(F.col("genre").isNotNull()).distinct()
+    genres = genres.withColumn("genre_family", X.genre_family(F.col("genre")))
     keyed = dense_keys(genres, ["genre"], "genre_sk", materialise, "dim_genre")
-    return keyed.select("genre_sk", "genre", X.genre_family(F.col("genre")).alias("genre_family"))
+    return keyed.select("genre_sk", "genre", "genre_family")
 
 
 def dim_year(awards: DataFrame) -> DataFrame:
@@ -114,10 +115,10 @@ def dim_year(awards: DataFrame) -> DataFrame:
 
 def dim_award_category(awards: DataFrame, materialise) -> DataFrame:
     cats = awards.select("category").filter(F.col("category").isNotNull()).distinct()
+    cats = cats.withColumn("category_clean", X.category_clean(F.col("category")))
+    cats = cats.withColumn("category_family", X.category_family(F.col("category_clean")))
     keyed = dense_keys(cats, ["category"], "category_sk", materialise, "dim_award_category")
-    clean = X.category_clean(F.col("category"))
-    return keyed.select("category_sk", "category", clean.alias("category_clean"),
-                        X.category_family(clean).alias("category_family"))
+    return keyed.select("category_sk", "category", "category_clean", "category_family")
 
 
 FACT_TRACK_COLUMNS = ("track_artist_sk", "track_id", "artist_sk", "genre_sk", "popularity", "danceability",
@@ -126,22 +127,22 @@ FACT_TRACK_COLUMNS = ("track_artist_sk", "track_id", "artist_sk", "genre_sk", "p
 
 
 def fact_track_artist(tracks, artists, genres, batch_id: str, materialise) -> DataFrame:
-    """One row per prepared track row with artist and genre surrogate keys."""
+    """One row per prepared track row with artist and genre surrogate keys.
+
+    Fails when any row lacks an artist or genre key; the check reads the
+    numbered table that ``dense_keys`` has already written.
+    """
     joined = (
         tracks.join(artists.select("artist_bk", "artist_sk"), tracks["artist_key"] == F.col("artist_bk"), "left")
         .join(genres.select("genre", "genre_sk"), tracks["track_genre"] == F.col("genre"), "left")
+        .select("track_id", "artist_sk", "genre_sk", "artist_position", "popularity", *P.AUDIO_FEATURES,
+                "is_grammy_artist", "is_grammy_artist_strict", "song_key", "is_zero_popularity", "is_primary_song")
     )
-    staged = materialise(
-        joined.select("track_id", "artist_sk", "genre_sk", "artist_position", "popularity", *P.AUDIO_FEATURES,
-                      "is_grammy_artist", "is_grammy_artist_strict", "song_key", "is_zero_popularity",
-                      "is_primary_song"),
-        "fact_track_staged",
-    )
-    unresolved = staged.filter(F.col("artist_sk").isNull() | F.col("genre_sk").isNull()).count()
+    keyed = dense_keys(joined, ["track_id", "genre_sk", "artist_sk", "artist_position"], "track_artist_sk",
+                       materialise, "fact_track_artist")
+    unresolved = keyed.filter(F.col("artist_sk").isNull() | F.col("genre_sk").isNull()).count()
     if unresolved:
         raise LoadError(f"fact_track_artist: {unresolved} rows lack an artist or genre key")
-    keyed = dense_keys(staged, ["track_id", "genre_sk", "artist_sk", "artist_position"], "track_artist_sk",
-                       materialise, "fact_track_artist")
     return keyed.withColumn("batch_id", F.lit(batch_id)).select(*FACT_TRACK_COLUMNS)
 
 

@@ -73,7 +73,9 @@ class Workspace:
 
     @cached_property
     def deduped_listings(self) -> DataFrame:
-        return self.materialise(prepare.keep_first(self.kept_listings), "deduped_listings")
+        """Keep-first listings; not written out, since only the explode and a
+        count read them and column pruning keeps the count cheap."""
+        return prepare.keep_first(self.kept_listings)
 
     @cached_property
     def exploded(self) -> DataFrame:
@@ -94,10 +96,16 @@ class Workspace:
             "category_family", X.category_family(F.col("category_clean"))
         )
 
+    @cached_property
+    def award_texts(self) -> DataFrame:
+        return self.materialise(resolve.award_texts(self.raw_awards), "award_texts")
+
     @cached_property
     def cascade(self) -> DataFrame:
         return self.materialise(
-            resolve.match_cascade(self.raw_awards, self.index, self.enable_fuzzy, self.fuzzy_threshold), "cascade"
+            resolve.match_cascade(self.raw_awards, self.index, self.enable_fuzzy, self.fuzzy_threshold,
+                                  texts=self.award_texts),
+            "cascade",
         )
 
     @cached_property
@@ -144,7 +152,7 @@ class Workspace:
 
     @cached_property
     def dim_genre(self) -> DataFrame:
-        return self.materialise(star.dim_genre(self.prepared_tracks, self.materialise), "dim_genre")
+        return star.dim_genre(self.prepared_tracks, self.materialise)
 
     @cached_property
     def dim_year(self) -> DataFrame:
@@ -152,7 +160,7 @@ class Workspace:
 
     @cached_property
     def dim_award_category(self) -> DataFrame:
-        return self.materialise(star.dim_award_category(self.prepared_awards, self.materialise), "dim_award_category")
+        return star.dim_award_category(self.prepared_awards, self.materialise)
 
     @cached_property
     def award_keys(self) -> DataFrame:
@@ -160,9 +168,8 @@ class Workspace:
 
     @cached_property
     def fact_track_artist(self) -> DataFrame:
-        fact = star.fact_track_artist(self.prepared_tracks, self.dim_artist, self.dim_genre, self.batch_id,
+        return star.fact_track_artist(self.prepared_tracks, self.dim_artist, self.dim_genre, self.batch_id,
                                       self.materialise)
-        return self.materialise(fact, "fact_track_artist")
 
     @cached_property
     def fact_grammy_award(self) -> DataFrame:

@@ -20,6 +20,9 @@ ODD_TEXTS = [
     "Non-Classical", "Producer Of The Year (Classical)", "Producer Of The Year, Classical",
     "Best Rap (Photography) Album,", "Best  Rock ; ", "non classical producer of the year",
     "rhythm & blues", "Tab\tSeparated\nLine", "trailing ) (x)", "(outer (inner)) tail",
+    "A (x)\nproducer", "B, producer, engineer, mixers", "C (d) (e) songwriter (f)", "D\n(e)\nartist",
+    "E producerremixer", "(F) composer (G)\n writer", "G ,  ,producer", "H (i\nj) artist", "Artists",
+    "K (L) (M)\n(N) producers (O)\nengineer", "P writer\n\n(Q)",
 ]
 
 
