@@ -102,6 +102,22 @@ def explode_credits(listings: DataFrame, credit: str = "artists", sep: str = ";"
     )
 
 
+def with_match_keys(exploded: DataFrame) -> DataFrame:
+    """Adds the match keys later steps look up: of the artist key, the title, and the song key.
+
+    Computing them next to the credit explode keeps every catalogue-side
+    accent fold in one pass over the rows.
+    """
+    return exploded.withColumns({
+        "artist_match_key": X.match_key(F.col("artist_key")),
+        "title_key": X.match_key(F.col("track_name")),
+        "_name_key": X.match_key(F.col("artist_display_name")),
+    }).withColumn(
+        "song_key", F.concat(F.coalesce(F.col("title_key"), F.lit("")), F.lit("|"),
+                             F.coalesce(F.col("_name_key"), F.lit("")))
+    ).drop("_name_key")
+
+
 def song_key(title: F.Column, display_name: F.Column) -> F.Column:
     """Match key of the title, '|', match key of the artist name; nulls as empty."""
     return F.concat(
@@ -118,7 +134,9 @@ def primary_song_flags(exploded: DataFrame) -> DataFrame:
     found by a partially aggregated ``min(struct)`` and attached back by the
     unique (source_row_index, artist_position) identity.
     """
-    keyed = exploded.withColumn("song_key", song_key(F.col("track_name"), F.col("artist_display_name")))
+    keyed = exploded if "song_key" in exploded.columns else exploded.withColumn(
+        "song_key", song_key(F.col("track_name"), F.col("artist_display_name"))
+    )
     rank = F.struct(
         F.coalesce(-F.col("popularity").cast("bigint"), F.lit(1 << 40)).alias("p"),
         F.col("track_id").isNull().alias("tn"), F.col("track_id").alias("t"),

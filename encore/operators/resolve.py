@@ -25,8 +25,12 @@ def _empty_keys() -> F.Column:
 
 def name_index(exploded: DataFrame, placeholders=P.PLACEHOLDER_KEYS) -> DataFrame:
     """Match key -> smallest catalogue artist key having it, and how many share it."""
-    keys = exploded.select("artist_key").filter(F.col("artist_key").isNotNull()).distinct()
-    keyed = keys.withColumn("match_key", X.match_key(F.col("artist_key")))
+    if "artist_match_key" in exploded.columns:
+        keyed = exploded.select("artist_key", F.col("artist_match_key").alias("match_key")) \
+            .filter(F.col("artist_key").isNotNull()).distinct()
+    else:
+        keys = exploded.select("artist_key").filter(F.col("artist_key").isNotNull()).distinct()
+        keyed = keys.withColumn("match_key", X.match_key(F.col("artist_key")))
     return (
         keyed.filter(F.col("match_key").isNotNull() & ~X.is_placeholder_key(F.col("match_key"), placeholders))
         .groupBy("match_key")
@@ -285,8 +289,9 @@ def bridge(cascade: DataFrame) -> DataFrame:
 
 def song_confirmation(cascade: DataFrame, awards: DataFrame, tracks: DataFrame) -> DataFrame:
     """``is_song_confirmed``: the nominee is a title of the first matched artist."""
+    title_key = F.col("title_key") if "title_key" in tracks.columns else X.match_key(F.col("track_name"))
     titles = (
-        tracks.select("artist_key", X.match_key(F.col("track_name")).alias("title_key"))
+        tracks.select("artist_key", title_key.alias("title_key"))
         .filter(F.col("title_key").isNotNull())
         .distinct()
         .withColumn("_confirmed", F.lit(1))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from encore import presets as P
 from encore.operators import kpis, metrics, quality, star
-from encore.plans.workspace import Workspace
+from encore.plans.workspace import Workspace, run_concurrently
 from encore.sources.store import VersionedStore
 
 STAR_NAMESPACE = "warehouse"
@@ -50,16 +50,25 @@ def integration_metrics(ws: Workspace) -> DataFrame:
 
 
 def transform_and_integrate(ws: Workspace, output_dir: str) -> DataFrame:
-    """Write the four prepared tables and the metrics JSON; one summary row per table."""
-    tables = prepared_tables(ws)
+    """Build the four prepared tables; one summary row per table with its location.
+
+    Tracks, awards and links are the workspace's own written tables; the
+    metrics row is written to ``output_dir`` with its JSON copy.
+    """
     spark = ws.spark
-    rows = []
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{output_dir}/{name}")
-        rows.append((name, spark.read.parquet(f"{output_dir}/{name}").count()))
-    metrics_row = spark.read.parquet(f"{output_dir}/prepared_metrics").first().asDict()
+    ws.build_prepared()
+    tables = prepared_tables(ws)
+    metrics_path = f"{output_dir}/prepared_metrics"
+    tables["prepared_metrics"].write.mode("overwrite").parquet(metrics_path)
+    metrics_row = spark.read.parquet(metrics_path).first().asDict()
     _write_json(f"{output_dir}/integration_metrics.json", metrics_row)
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    rows = [
+        ("prepared_tracks", metrics_row["fact_track_rows"], ws.scratch.table_path("prepared_tracks")),
+        ("prepared_grammys", metrics_row["rows_grammy_raw"], ws.scratch.table_path("prepared_awards")),
+        ("prepared_bridge", metrics_row["bridge_rows"], ws.scratch.table_path("bridge")),
+        ("prepared_metrics", 1, metrics_path),
+    ]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, path string")
 
 
 def _write_json(path: str, payload: dict) -> None:
@@ -93,12 +102,16 @@ def warehouse_load(ws: Workspace, store: VersionedStore, dag_id: str = "encore",
     status, after, error = "failed", before, None
     try:
         tables = ws.star_tables()
-        violations = star.constraint_violations(tables).filter(F.col("violations") > 0).collect()
-        if violations:
-            detail = ", ".join(f"{r.table_name}: {r.constraint_name} ({r.violations})" for r in violations)
+        # the constraint check and the (still invisible) staging writes overlap
+        done = run_concurrently({
+            "violations": lambda: star.constraint_violations(tables).filter(F.col("violations") > 0).collect(),
+            "staged": lambda: store.stage(STAR_NAMESPACE, tables),
+        }, workers=2)
+        if done["violations"]:
+            detail = ", ".join(f"{r.table_name}: {r.constraint_name} ({r.violations})" for r in done["violations"])
             raise star.LoadError(f"constraint violations: {detail}")
-        version, staged = store.stage(STAR_NAMESPACE, tables)
-        after = {name: staged[name].count() for name in P.STAR_TABLES}
+        version, staged = done["staged"]
+        after = run_concurrently({name: staged[name].count for name in P.STAR_TABLES})
         store.publish(STAR_NAMESPACE, version)
         status = "success"
     except Exception as exc:
@@ -146,11 +159,21 @@ def kpi_tables(ws: Workspace) -> dict[str, DataFrame]:
     }
 
 
+def export_kpis(ws: Workspace, kpi_dir: str) -> dict[str, str]:
+    """Write every KPI table (concurrently); returns their paths."""
+    tables = kpi_tables(ws)
+    paths = {name: f"{kpi_dir}/{name}" for name in tables}
+    run_concurrently({name: (lambda n=name: tables[n].write.mode("overwrite").parquet(paths[n])) for name in tables})
+    return paths
+
+
 def run_gates(stage_inputs: dict[str, tuple[DataFrame, list[quality.Check]]], report_dir: str) -> list[dict]:
-    """Run and save every suite of a gate stage; return their summaries."""
+    """Run every suite of a gate stage concurrently, save each report, return the summaries."""
+    results = run_concurrently({stage: (lambda d=df, c=checks: quality.run_suite(d, c))
+                                for stage, (df, checks) in stage_inputs.items()})
     summaries = []
-    for stage, (df, checks) in stage_inputs.items():
-        summary = quality.stage_summary(stage, quality.run_suite(df, checks))
+    for stage in stage_inputs:
+        summary = quality.stage_summary(stage, results[stage])
         quality.save_report(f"{report_dir.removeprefix('file:')}/{stage}.json", summary)
         summaries.append(summary)
     return summaries
@@ -193,8 +216,7 @@ def gated_batch(ws: Workspace, store: VersionedStore, report_dir: str, kpi_dir:
             regression = metrics.match_rate_regression(integration_metrics(ws), log, min_rate, max_drop).first()
             details["regression"] = regression.asDict()
         warehouse_load(ws, store)
-        for name, df in kpi_tables(ws).items():
-            df.write.mode("overwrite").parquet(f"{kpi_dir}/{name}")
+        export_kpis(ws, kpi_dir)
     counts = _counts(store)
     status = "blocked" if blocked else "success"
     outcome = spark.createDataFrame(

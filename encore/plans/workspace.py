@@ -7,7 +7,10 @@ star tables share one computation and never re-run the matching cascade.
 
 from __future__ import annotations
 
-from functools import cached_property
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +18,49 @@ from pyspark.sql import functions as F
 from encore import presets as P
 from encore.functions import text as X
 from encore.operators import prepare, resolve, star
-from encore.session import Scratch
+from encore.session import Scratch, spread
 from encore.sources import extract
 
 _WORKSPACES: dict[tuple[str, str, str, bool], "Workspace"] = {}
+_WORKSPACES_LOCK = threading.Lock()
+
+
+class stage:
+    """A lazily built, memoised workspace table; safe to request from several threads.
+
+    Each stage has its own lock, so independent stages build concurrently
+    while a stage requested twice is built once.  Stages form a DAG, so the
+    per-stage locks cannot deadlock.
+    """
+
+    def __init__(self, build: Callable[[Any], DataFrame]):
+        self.build = build
+        self.name = build.__name__
+        self.__doc__ = build.__doc__
+
+    def __set_name__(self, owner, name):
+        self.name = name
+
+    def __get__(self, ws, owner=None):
+        if ws is None:
+            return self
+        with ws._locks_guard:
+            lock = ws._locks.setdefault(self.name, threading.Lock())
+        with lock:
+            if self.name not in ws._built:
+                ws._built[self.name] = self.build(ws)
+            return ws._built[self.name]
+
+
+def run_concurrently(tasks: dict[str, Callable[[], Any]], workers: int = 8) -> dict[str, Any]:
+    """Run independent Spark actions from a thread pool; results by name.
+
+    Spark schedules jobs from several threads at once, so small independent
+    jobs share the cores instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 class Workspace:
@@ -32,15 +74,19 @@ class Workspace:
         self.enable_fuzzy = enable_fuzzy
         self.fuzzy_threshold = fuzzy_threshold
         self.scratch = Scratch(spark, "batch")
+        self._built: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, batch_id: str = "batch-1",
            enable_fuzzy: bool = False) -> "Workspace":
         """The session's shared workspace for these sources and options."""
         key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), batch_id, enable_fuzzy)
-        if key not in _WORKSPACES:
-            _WORKSPACES[key] = cls(spark, source_dir, batch_id, enable_fuzzy)
-        return _WORKSPACES[key]
+        with _WORKSPACES_LOCK:
+            if key not in _WORKSPACES:
+                _WORKSPACES[key] = cls(spark, source_dir, batch_id, enable_fuzzy)
+            return _WORKSPACES[key]
 
     def materialise(self, df: DataFrame, name: str) -> DataFrame:
         return self.scratch.materialise(df, name)
@@ -49,45 +95,50 @@ class Workspace:
         return extract.read_table(self.spark, self.source_dir, name)
 
     # ------------------------------------------------------------------ raw
-    @cached_property
+    @stage
     def listings(self) -> DataFrame:
         return self.table("catalogue_listings")
 
-    @cached_property
+    @stage
     def nominations(self) -> DataFrame:
         return self.table("award_nominations")
 
-    @cached_property
+    @stage
     def raw_catalogue(self) -> DataFrame:
         return extract.catalogue_extract(self.listings)
 
-    @cached_property
+    @stage
     def raw_awards(self) -> DataFrame:
         """Raw awards contract plus ``source_row_number`` as row identity."""
         return extract.awards_with_identity(self.nominations)
 
+    @stage
+    def spread_awards(self) -> DataFrame:
+        """Raw awards spread over all cores for the text parsing of the cascade."""
+        return spread(self.raw_awards)
+
     # ------------------------------------------------------------- prepared
-    @cached_property
+    @stage
     def kept_listings(self) -> DataFrame:
         return prepare.drop_keyless(self.raw_catalogue)
 
-    @cached_property
+    @stage
     def deduped_listings(self) -> DataFrame:
         """Keep-first listings; not written out, since only the explode and a
         count read them and column pruning keeps the count cheap."""
         return prepare.keep_first(self.kept_listings)
 
-    @cached_property
+    @stage
     def exploded(self) -> DataFrame:
         """Kept listings, one row per credited artist, with the outlier flags."""
         listings = prepare.outlier_flags(self.deduped_listings.drop("dropped_duplicates"))
-        return self.materialise(prepare.explode_credits(listings), "exploded")
+        return self.materialise(prepare.with_match_keys(prepare.explode_credits(listings)), "exploded")
 
-    @cached_property
+    @stage
     def index(self) -> DataFrame:
         return self.materialise(resolve.name_index(self.exploded), "name_index")
 
-    @cached_property
+    @stage
     def awards_keyed(self) -> DataFrame:
         """Raw awards with business key, winner flag, cleaned category and family."""
         clean = X.category_clean(F.col("category"))
@@ -96,11 +147,11 @@ class Workspace:
             "category_family", X.category_family(F.col("category_clean"))
         )
 
-    @cached_property
+    @stage
     def award_texts(self) -> DataFrame:
-        return self.materialise(resolve.award_texts(self.raw_awards), "award_texts")
+        return self.materialise(resolve.award_texts(self.spread_awards), "award_texts")
 
-    @cached_property
+    @stage
     def cascade(self) -> DataFrame:
         return self.materialise(
             resolve.match_cascade(self.raw_awards, self.index, self.enable_fuzzy, self.fuzzy_threshold,
@@ -108,7 +159,7 @@ class Workspace:
             "cascade",
         )
 
-    @cached_property
+    @stage
     def matched_awards(self) -> DataFrame:
         """Awards with the cascade outcome and recognition tier."""
         joined = self.awards_keyed.join(self.cascade, "source_row_number")
@@ -116,11 +167,11 @@ class Workspace:
                                   F.col("category_family"))
         return joined.withColumn("recognition_tier", tier)
 
-    @cached_property
+    @stage
     def bridge(self) -> DataFrame:
         return self.materialise(resolve.bridge(self.matched_awards), "bridge")
 
-    @cached_property
+    @stage
     def prepared_tracks(self) -> DataFrame:
         flagged = prepare.primary_song_flags(self.exploded)
         recognised = resolve.recognition_flags(flagged, self.bridge)
@@ -128,7 +179,7 @@ class Workspace:
             recognised.withColumn("genre_family", X.genre_family(F.col("track_genre"))), "prepared_tracks"
         )
 
-    @cached_property
+    @stage
     def prepared_awards(self) -> DataFrame:
         confirmed = resolve.song_confirmation(self.cascade, self.raw_awards, self.exploded)
         presence = resolve.catalogue_presence(self.cascade.select("source_row_number", "artist_key"), self.exploded)
@@ -140,38 +191,38 @@ class Workspace:
                                             "candidate_key", "title", "published_at", "updated_at", "winner"),
                                 "prepared_awards")
 
-    @cached_property
+    @stage
     def artist_profile(self) -> DataFrame:
         return self.materialise(prepare.dominant_genre(self.prepared_tracks), "artist_profile")
 
     # ----------------------------------------------------------------- star
-    @cached_property
+    @stage
     def dim_artist(self) -> DataFrame:
         return star.dim_artist(self.prepared_tracks, self.prepared_awards, self.bridge, self.artist_profile,
                                self.materialise)
 
-    @cached_property
+    @stage
     def dim_genre(self) -> DataFrame:
         return star.dim_genre(self.prepared_tracks, self.materialise)
 
-    @cached_property
+    @stage
     def dim_year(self) -> DataFrame:
         return self.materialise(star.dim_year(self.prepared_awards), "dim_year")
 
-    @cached_property
+    @stage
     def dim_award_category(self) -> DataFrame:
         return star.dim_award_category(self.prepared_awards, self.materialise)
 
-    @cached_property
+    @stage
     def award_keys(self) -> DataFrame:
         return star.award_keys(self.prepared_awards, self.materialise)
 
-    @cached_property
+    @stage
     def fact_track_artist(self) -> DataFrame:
         return star.fact_track_artist(self.prepared_tracks, self.dim_artist, self.dim_genre, self.batch_id,
                                       self.materialise)
 
-    @cached_property
+    @stage
     def fact_grammy_award(self) -> DataFrame:
         fact = self.materialise(
             star.fact_grammy_award(self.prepared_awards, self.dim_year, self.dim_award_category, self.dim_artist,
@@ -181,7 +232,7 @@ class Workspace:
         star.check_award_fact_resolved(fact)
         return fact
 
-    @cached_property
+    @stage
     def bridge_award_artist(self) -> DataFrame:
         table = self.materialise(
             star.bridge_award_artist(self.bridge, self.award_keys, self.dim_artist, self.batch_id),
@@ -190,7 +241,16 @@ class Workspace:
         star.check_bridge(table)
         return table
 
+    def build_prepared(self) -> None:
+        """Build the prepared tables, independent branches concurrently."""
+        run_concurrently({"index": lambda: self.index, "award_texts": lambda: self.award_texts})
+        run_concurrently({"tracks": lambda: self.prepared_tracks, "awards": lambda: self.prepared_awards})
+        run_concurrently({"profile": lambda: self.artist_profile, "years": lambda: self.dim_year,
+                          "categories": lambda: self.dim_award_category, "award_keys": lambda: self.award_keys})
+
     def star_tables(self) -> dict[str, DataFrame]:
+        """The seven star tables, independent ones built concurrently."""
+        run_concurrently({name: (lambda n=name: getattr(self, n)) for name in P.STAR_TABLES})
         return {name: getattr(self, name) for name in P.STAR_TABLES}
 
 

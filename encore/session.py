@@ -65,3 +65,17 @@ class Scratch:
         path = self.table_path(name)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when it arrives in fewer splits.
+
+    Small source files are one split each; row-wise parsing after them would
+    otherwise run in a single task.  Inputs that already have enough splits
+    are returned unchanged, so large scans gain no extra shuffle.  Checking the
+    split count plans the scan but runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
