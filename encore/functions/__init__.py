@@ -1 +1 @@
-"""encore."""
+"""Column expressions for name keys, credit parsing and label classification."""

@@ -1 +1 @@
-"""encore."""
+"""DataFrame operators: preparation, resolution, star schema, reports and checks."""

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from encore import presets as P
 
-WHOLE = Window.partitionBy()
+
+def _whole() -> Window:
+    """The whole (small, already aggregated) result as one window."""
+    return Window.partitionBy()
 
 
 def r(x: F.Column, places: int) -> F.Column:
@@ -57,7 +60,7 @@ def coverage_by_method(fact_award: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("award_rows")
     )
     return grouped.select(
-        "match_method", "award_rows", pct(F.col("award_rows"), F.sum("award_rows").over(WHOLE)).alias("share_pct")
+        "match_method", "award_rows", pct(F.col("award_rows"), F.sum("award_rows").over(_whole())).alias("share_pct")
     )
 
 
@@ -68,7 +71,7 @@ def coverage_by_tier(fact_award: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("award_rows"))
     return grouped.select(
         "recognition_tier", "match_method", "award_rows",
-        pct(F.col("award_rows"), F.sum("award_rows").over(WHOLE)).alias("share_pct"),
+        pct(F.col("award_rows"), F.sum("award_rows").over(_whole())).alias("share_pct"),
     )
 
 
@@ -190,8 +193,8 @@ def within_genre_gap(fact_track: DataFrame, genres: DataFrame, bridge_table: Dat
         r(F.col("_g") - F.col("_n"), 2).alias("diff"),
         r(F.col("_s"), 2).alias("mean_pop_grammy_strict"), r(F.col("_s") - F.col("_n"), 2).alias("diff_strict"),
     )
-    weighted = F.try_divide(F.sum(F.col("diff") * F.col("n_grammy_artists")).over(WHOLE),
-                            F.sum("n_grammy_artists").over(WHOLE))
+    weighted = F.try_divide(F.sum(F.col("diff") * F.col("n_grammy_artists")).over(_whole()),
+                            F.sum("n_grammy_artists").over(_whole()))
     return out.withColumn("stratified_weighted_diff", r(weighted, 2))
 
 
@@ -215,7 +218,7 @@ def awards_by_dominant_genre(bridge_table: DataFrame, fact_award: DataFrame, art
     joined = awards.join(sizes, "dominant_genre_family", "left")
     return joined.select(
         "dominant_genre_family", "awards", "n_artists",
-        pct(F.col("awards"), F.sum("awards").over(WHOLE)).alias("award_share_pct"),
+        pct(F.col("awards"), F.sum("awards").over(_whole())).alias("award_share_pct"),
         pct(F.col("awards"), F.col("n_artists")).alias("awards_per_100_artists"),
     )
 

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from encore import presets as P
 from encore.operators import kpis, metrics, quality, star
-from encore.plans.workspace import Workspace, run_concurrently
+from encore.plans.workspace import Workspace
+from encore.session import run_concurrently
 from encore.sources.store import VersionedStore
 
 STAR_NAMESPACE = "warehouse"

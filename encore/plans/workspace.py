@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from encore import presets as P
 from encore.functions import text as X
 from encore.operators import prepare, resolve, star
-from encore.session import Scratch, spread
+from encore.session import Scratch, run_concurrently, spread
 from encore.sources import extract
 
 _WORKSPACES: dict[tuple[str, str, str, bool], "Workspace"] = {}
@@ -52,17 +51,6 @@ class stage:
             return ws._built[self.name]
 
 
-def run_concurrently(tasks: dict[str, Callable[[], Any]], workers: int = 8) -> dict[str, Any]:
-    """Run independent Spark actions from a thread pool; results by name.
-
-    Spark schedules jobs from several threads at once, so small independent
-    jobs share the cores instead of running one after another.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 class Workspace:
     """Raw, prepared and star tables of one batch over ``source_dir``."""
 

@@ -1 +1,5 @@
-"""encore."""
+"""Streaming entry points.
+
+The catalogue and awards sources are bounded tables and every warehouse load
+is a full, all-or-nothing replacement, so no operator here is incremental.
+"""
