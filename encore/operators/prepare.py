@@ -132,7 +132,8 @@ def primary_song_flags(exploded: DataFrame) -> DataFrame:
     The winner of each (song_key, artist_key) group is the highest popularity
     (null lowest), then smallest track_id, track_genre, artist_position.  It is
     found by a partially aggregated ``min(struct)`` and attached back by the
-    unique (source_row_index, artist_position) identity.
+    row identity (track_id, track_genre, artist_position), unique after the
+    keep-first dedupe and compared null-safely.
     """
     keyed = exploded if "song_key" in exploded.columns else exploded.withColumn(
         "song_key", song_key(F.col("track_name"), F.col("artist_display_name"))
@@ -141,16 +142,20 @@ def primary_song_flags(exploded: DataFrame) -> DataFrame:
         F.coalesce(-F.col("popularity").cast("bigint"), F.lit(1 << 40)).alias("p"),
         F.col("track_id").isNull().alias("tn"), F.col("track_id").alias("t"),
         F.col("track_genre").isNull().alias("gn"), F.col("track_genre").alias("g"),
-        F.col("artist_position").alias("a"), F.col("source_row_index").alias("r"),
+        F.col("artist_position").alias("a"),
     )
     winners = (
         keyed.groupBy("song_key", "artist_key")
         .agg(F.min(rank).alias("_w"))
-        .select(F.col("_w.r").alias("source_row_index"), F.col("_w.a").alias("artist_position"),
+        .select(F.col("_w.t").alias("_t"), F.col("_w.g").alias("_g"), F.col("_w.a").alias("_a"),
                 F.lit(1).alias("is_primary_song"))
     )
+    same_row = (
+        keyed["track_id"].eqNullSafe(winners["_t"]) & keyed["track_genre"].eqNullSafe(winners["_g"])
+        & (keyed["artist_position"] == winners["_a"])
+    )
     return (
-        keyed.join(winners, ["source_row_index", "artist_position"], "left")
+        keyed.join(winners, same_row, "left").drop("_t", "_g", "_a")
         .withColumn("is_primary_song", F.coalesce(F.col("is_primary_song"), F.lit(0)))
     )
 

@@ -217,15 +217,23 @@ def cross_source_overlap(exploded: DataFrame, awards: DataFrame) -> DataFrame:
 
 
 def spelling_variants(listings: DataFrame) -> DataFrame:
-    """Raw spellings behind each display key that has more than one."""
-    lines = listings.filter(~X.is_blank(F.col("artists")))
-    parts = lines.select("source_row_index", F.explode(F.split(F.col("artists"), ";", -1)).alias("part")) \
-        .select("source_row_index", X.ws_trim(F.col("part")).alias("spelling"))
+    """Raw spellings behind each display key that has more than one.
+
+    ``n_lines`` counts lines holding the key: each line contributes each of
+    its keys once, so no line identity is needed.
+    """
+    lines = listings.filter(~X.is_blank(F.col("artists"))).select(
+        F.monotonically_increasing_id().alias("_line"), F.split(F.col("artists"), ";", -1).alias("_parts")
+    )
+    parts = lines.select("_line", F.explode("_parts").alias("part")).select(
+        "_line", X.ws_trim(F.col("part")).alias("spelling")
+    )
     keyed = parts.withColumn("artist_key", X.display_key(F.col("spelling"))).filter(F.col("artist_key").isNotNull())
     spellings = keyed.select("artist_key", "spelling").distinct().groupBy("artist_key").agg(
         F.count(F.lit(1)).alias("n_variants"), F.array_sort(F.collect_list("spelling")).alias("variants")
     ).filter(F.col("n_variants") >= 2)
-    line_counts = keyed.select("artist_key", "source_row_index").distinct().groupBy("artist_key").agg(
+    per_line = keyed.groupBy("_line").agg(F.collect_set("artist_key").alias("_keys"))
+    line_counts = per_line.select(F.explode("_keys").alias("artist_key")).groupBy("artist_key").agg(
         F.count(F.lit(1)).alias("n_lines")
     )
     return spellings.join(line_counts, "artist_key").select("artist_key", "n_variants", "variants", "n_lines")
