@@ -288,24 +288,27 @@ def bridge(cascade: DataFrame) -> DataFrame:
 
 
 def song_confirmation(cascade: DataFrame, awards: DataFrame, tracks: DataFrame) -> DataFrame:
-    """``is_song_confirmed``: the nominee is a title of the first matched artist."""
+    """``is_song_confirmed``: the nominee is a title of the first matched artist.
+
+    The award side (one probe per matched award) is joined into the catalogue
+    rows with an inner join, so adaptive execution can broadcast it and the
+    catalogue is scanned, never shuffled; only the few confirmations are
+    deduplicated.
+    """
     title_key = F.col("title_key") if "title_key" in tracks.columns else X.match_key(F.col("track_name"))
-    titles = (
-        tracks.select("artist_key", title_key.alias("title_key"))
-        .filter(F.col("title_key").isNotNull())
-        .distinct()
-        .withColumn("_confirmed", F.lit(1))
-    )
-    probe = cascade.select("source_row_number", F.try_element_at(F.col("matched_keys"), F.lit(1)).alias("_first")).join(
-        awards.select("source_row_number", X.match_key(F.col("nominee")).alias("_nominee_key")),
-        "source_row_number",
+    probe = (
+        cascade.select("source_row_number", F.try_element_at(F.col("matched_keys"), F.lit(1)).alias("_first"))
+        .filter(F.col("_first").isNotNull())
+        .join(awards.select("source_row_number", X.match_key(F.col("nominee")).alias("_nominee_key")),
+              "source_row_number")
+        .filter(F.col("_nominee_key").isNotNull())
     )
-    joined = probe.join(
-        titles,
-        (probe["_first"] == titles["artist_key"]) & (probe["_nominee_key"] == titles["title_key"]),
-        "left",
+    titles = tracks.select("artist_key", title_key.alias("title_key"))
+    confirmed = (
+        titles.join(probe, (titles["artist_key"] == probe["_first"]) & (titles["title_key"] == probe["_nominee_key"]))
+        .select("source_row_number").distinct().withColumn("_confirmed", F.lit(1))
     )
-    return joined.select(
+    return cascade.select("source_row_number").join(confirmed, "source_row_number", "left").select(
         "source_row_number", F.coalesce(F.col("_confirmed"), F.lit(0)).alias("is_song_confirmed")
     )
 
@@ -331,8 +334,15 @@ def recognition_flags(exploded: DataFrame, bridge_rows: DataFrame) -> DataFrame:
 
 
 def catalogue_presence(awards_keys: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Distinct (track_id, track_genre) listings of each award's artist key; 0 if none."""
-    per_artist = tracks.groupBy("artist_key").agg(
+    """Distinct (track_id, track_genre) listings of each award's artist key; 0 if none.
+
+    Catalogue rows are first cut to the artist keys the awards name (a semi
+    join whose small award side can be broadcast), so only those artists'
+    listings are aggregated.
+    """
+    wanted = awards_keys.select("artist_key").filter(F.col("artist_key").isNotNull()).distinct()
+    relevant = tracks.select("artist_key", "track_id", "track_genre").join(wanted, "artist_key", "left_semi")
+    per_artist = relevant.groupBy("artist_key").agg(
         F.count_distinct(F.struct("track_id", "track_genre")).alias("spotify_track_count")
     )
     return awards_keys.join(per_artist, "artist_key", "left").select(

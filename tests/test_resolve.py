@@ -86,3 +86,21 @@ def test_bridge_positions_are_among_matched_keys(spark, sf001):
     assert bridge.count() == cascade.select(F.sum(F.size("matched_keys"))).first()[0]
     per_award = bridge.groupBy("source_row_number").agg(F.max("artist_position").alias("m"), F.count("*").alias("n"))
     assert per_award.filter(F.col("m") != F.col("n")).count() == 0
+
+
+def test_confirmation_and_presence_match_direct_computation(spark, sf001):
+    ws = Workspace.of(spark, sf001)
+    rows = ws.exploded.select("artist_key", "track_name", "track_id", "track_genre").collect()
+    titles = {(r.artist_key, model.match_key(r.track_name)) for r in rows}
+    listings: dict[str, set] = {}
+    for r in rows:
+        listings.setdefault(r.artist_key, set()).add((r.track_id, r.track_genre))
+    awards = {r.source_row_number: r for r in ws.raw_awards.select("source_row_number", "nominee").collect()}
+    got = {r.source_row_number: r for r in ws.prepared_awards.collect()}
+    cascade = {r.source_row_number: r for r in ws.cascade.collect()}
+    for srn, c in cascade.items():
+        key = model.match_key(awards[srn].nominee)
+        want = int(bool(c.matched_keys) and key is not None and (c.matched_keys[0], key) in titles)
+        assert got[srn].is_song_confirmed == want
+        assert got[srn].spotify_track_count == len(listings.get(c.artist_key, ()))
+    assert sum(r.is_song_confirmed for r in got.values()) > 0
