@@ -587,22 +587,27 @@ def share_band_check(spark, source_dir):
     return reconcile.share_bands(ws.fact_track_artist, ws.dim_artist)
 
 
+def reconciliation_checks(ws: Workspace) -> dict[str, DataFrame]:
+    """Every warehouse reconciliation check of a workspace, by name."""
+    exported = ws.materialise(kpis.popularity_by_recognition(ws.fact_track_artist), "out/kpi_popularity_export")
+    return {
+        "bridge_coverage": reconcile.bridge_coverage(ws.fact_grammy_award, ws.bridge_award_artist),
+        "single_primary": reconcile.single_primary(ws.fact_track_artist),
+        "placeholder_leak": reconcile.placeholder_leak(ws.dim_artist, ws.fact_track_artist, ws.bridge_award_artist),
+        "tier_consistency": reconcile.tier_consistency(ws.fact_grammy_award),
+        "expected_counts": reconcile.expected_counts(ws.fact_grammy_award, ws.bridge_award_artist),
+        "stored_award_count": reconcile.stored_award_count(ws.dim_artist, ws.bridge_award_artist,
+                                                           ws.fact_grammy_award),
+        "batch_log": reconcile.batch_log_against_tables(_log(ws), ws.star_tables()),
+        "kpi_recompute": reconcile.kpi_recompute(exported, ws.fact_track_artist),
+        "genre_mapping": reconcile.genre_mapping_coverage(ws.dim_genre, ws.fact_grammy_award, ws.dim_award_category),
+        "share_bands": reconcile.share_bands(ws.fact_track_artist, ws.dim_artist),
+    }
+
+
 def reconciliation_report(spark, source_dir):
     ws = _ws(spark, source_dir)
-    reports = {
-        "bridge_coverage": bridge_coverage_check(spark, source_dir),
-        "single_primary": single_primary_check(spark, source_dir),
-        "placeholder_leak": placeholder_leak_check(spark, source_dir),
-        "tier_consistency": tier_consistency_check(spark, source_dir),
-        "expected_counts": expected_count_check(spark, source_dir),
-        "stored_award_count": stored_award_count_check(spark, source_dir),
-        "batch_log": batch_log_reconciliation(spark, source_dir),
-        "kpi_recompute": kpi_recompute_check(spark, source_dir),
-        "genre_mapping": genre_mapping_coverage_check(spark, source_dir),
-        "share_bands": share_band_check(spark, source_dir),
-    }
-    tally = ws.materialise(reconcile.reconciliation_tally(reports), "out/validation_report")
-    return tally
+    return ws.materialise(reconcile.reconciliation_tally(reconciliation_checks(ws)), "out/validation_report")
 
 
 # ---------------------------------------------------------------- profiles

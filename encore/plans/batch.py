@@ -46,8 +46,8 @@ def prepared_tables(ws: Workspace) -> dict[str, DataFrame]:
 
 
 def integration_metrics(ws: Workspace) -> DataFrame:
-    return metrics.batch_metrics(ws.raw_catalogue, ws.raw_awards, ws.deduped_listings, ws.prepared_tracks,
-                                 ws.prepared_awards, ws.bridge, ws.artist_profile)
+    """The batch's one-row metrics table (built once per workspace)."""
+    return ws.batch_metrics
 
 
 def transform_and_integrate(ws: Workspace, output_dir: str) -> DataFrame:

@@ -179,6 +179,17 @@ class Workspace:
                                             "candidate_key", "title", "published_at", "updated_at", "winner"),
                                 "prepared_awards")
 
+    @stage
+    def batch_metrics(self) -> DataFrame:
+        """The one-row integration metrics of the batch, written once."""
+        from encore.operators import metrics
+
+        return self.materialise(
+            metrics.batch_metrics(self.raw_catalogue, self.raw_awards, self.deduped_listings, self.prepared_tracks,
+                                  self.prepared_awards, self.bridge, self.artist_profile),
+            "batch_metrics",
+        )
+
     @stage
     def artist_profile(self) -> DataFrame:
         return self.materialise(prepare.dominant_genre(self.prepared_tracks), "artist_profile")
