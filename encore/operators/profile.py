@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import presets as P
@@ -115,15 +115,36 @@ def categorical(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
 
 
 def numeric(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
-    """Count, extremes, mean, exact median and sample standard deviation per column."""
+    """Count, extremes, mean, exact median and sample standard deviation per column.
+
+    The median comes from a value histogram: counts per (column, value) are
+    aggregated across the cluster, a running count over each column's sorted
+    distinct values finds the middle rank(s), and their values are averaged.
+    No task ever holds more than one column's distinct values.
+    """
     values = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols
     ])).alias("s")).select("s.*")
     v = F.col("value")
-    return values.groupBy("column_name").agg(
+    moments = values.groupBy("column_name").agg(
         F.count(v).alias("count"), F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"),
-        F.percentile(v, 0.5).alias("median"), F.stddev_samp(v).alias("stddev"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "count", "min", "max", "mean", "median", "stddev")
+        F.stddev_samp(v).alias("stddev"),
+    )
+    hist = values.filter(v.isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.withColumn("upto", F.sum("c").over(running)).join(moments.select("column_name", "count"), "column_name")
+    lo_rank = F.floor((F.col("count") + 1) / 2)
+    hi_rank = F.ceil((F.col("count") + 1) / 2)
+
+    def covers(rank: F.Column) -> F.Column:
+        return (F.col("upto") - F.col("c") < rank) & (F.col("upto") >= rank)
+
+    middle = cum.filter(covers(lo_rank) | covers(hi_rank)).groupBy("column_name").agg(
+        F.avg(F.when(covers(lo_rank), v)).alias("_lo"), F.avg(F.when(covers(hi_rank), v)).alias("_hi")
+    ).select("column_name", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
+    return moments.join(middle, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", "count", "min", "max", "mean", "median", "stddev"
+    )
 
 
 def validity(df: DataFrame, table_name: str, predicates: dict[str, F.Column]) -> DataFrame:
