@@ -16,6 +16,7 @@ from encore.sources import extract
 
 
 def _clean_catalogue(spark, n=5):
+    """Made-up clean listings for the test."""
     rows = [(f"t{i}", "Artist", "Album", "Song", 50, 200000, False, 0.5, 0.5, 0.5, 0.1, 0.1, 0.1, -5.0, 120.0,
              "pop", 1, 1, 0.0, 4, i) for i in range(n)]
     schema = T.StructType(list(P.CATALOGUE_SOURCE_SCHEMA.fields) + [T.StructField("source_row_index", T.LongType())])
@@ -86,6 +87,7 @@ def test_regression_reads_last_successful_batch(spark):
     import datetime as dt
 
     t0 = dt.datetime(2026, 1, 1)
+    # Made-up batch-log writes for the test, one with malformed notes.
     log = spark.createDataFrame([
         ("b1", "success", '{"grammy_match_rate_pct": 60}', t0),
         ("b2", "failed", '{"match_rate_pct": 10}', t0 + dt.timedelta(days=2)),

@@ -9,6 +9,7 @@ import model
 from encore.operators import resolve
 from encore.plans.workspace import Workspace
 
+# Made-up catalogue names and award rows for the test (the documented example cases).
 INDEX_NAMES = ["Eminem", "Rihanna", "Earth, Wind & Fire", "Wind", "Fire", "Prince", "The Revolution",
                "Prince & The Revolution", "Beyonce", "Finneas O'Connell", "Billie Eilish"]
 

@@ -11,6 +11,7 @@ from encore.operators import audit, stats
 
 
 def _artist_level(spark, groups):
+    """Made-up artist-level means for the test."""
     rows = []
     for basis, (xs, ys) in groups.items():
         rows += [("core", basis, i, 1, x) for i, x in enumerate(xs)]
