@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore import presets as P
 from encore.functions import text as X
 from encore.operators import (audit, dashboards, kpis, metrics, prepare, profile, quality, reconcile, resolve, star,
                               stats)
@@ -613,8 +614,8 @@ def reconciliation_report(spark, source_dir):
 # ---------------------------------------------------------------- profiles
 
 def _raw_tables(ws: Workspace):
-    return [("catalogue_listings", ws.listings, extract.P.CATALOGUE_SOURCE_COLUMNS),
-            ("award_nominations", ws.nominations, extract.P.AWARDS_COLUMNS)]
+    return [("catalogue_listings", ws.listings, P.CATALOGUE_SOURCE_COLUMNS),
+            ("award_nominations", ws.nominations, P.AWARDS_COLUMNS)]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
