@@ -105,17 +105,23 @@ def explode_credits(listings: DataFrame, credit: str = "artists", sep: str = ";"
 def with_match_keys(exploded: DataFrame) -> DataFrame:
     """Adds the match keys later steps look up: of the artist key, the title, and the song key.
 
-    Computing them next to the credit explode keeps every catalogue-side
-    accent fold in one pass over the rows.
+    The three texts are folded in one Arrow pass (one array per row), next to
+    the credit explode, so every catalogue-side fold is one trip to Python.
     """
-    return exploded.withColumns({
-        "artist_match_key": X.match_key(F.col("artist_key")),
-        "title_key": X.match_key(F.col("track_name")),
-        "_name_key": X.match_key(F.col("artist_display_name")),
-    }).withColumn(
+    texts = ["track_name", "artist_display_name", "artist_key"]
+    trimmed = F.array(*[X.ws_trim(F.col(c)) for c in texts])
+    staged = exploded.withColumn("_texts", trimmed).withColumn(
+        "_folded", fold_lower_array(F.col("_texts"), F.concat_ws("", *[F.col(c) for c in texts]))
+    )
+
+    def key(i: int) -> F.Column:
+        return X.match_key_of_folded(F.col("_texts")[i], F.col("_folded")[i])
+
+    keyed = staged.withColumns({"title_key": key(0), "_name_key": key(1), "artist_match_key": key(2)})
+    return keyed.withColumn(
         "song_key", F.concat(F.coalesce(F.col("title_key"), F.lit("")), F.lit("|"),
                              F.coalesce(F.col("_name_key"), F.lit("")))
-    ).drop("_name_key")
+    ).drop("_texts", "_folded", "_name_key")
 
 
 def song_key(title: F.Column, display_name: F.Column) -> F.Column:

@@ -105,3 +105,11 @@ def test_confirmation_and_presence_match_direct_computation(spark, sf001):
         assert got[srn].is_song_confirmed == want
         assert got[srn].spotify_track_count == len(listings.get(c.artist_key, ()))
     assert sum(r.is_song_confirmed for r in got.values()) > 0
+
+
+def test_song_keys_match_model(spark, sf001, odd):
+    for folder in (sf001, odd):
+        ws = Workspace.of(spark, folder)
+        for r in ws.exploded.select("track_name", "artist_display_name", "song_key", "title_key").collect():
+            want = (model.match_key(r.track_name) or "") + "|" + (model.match_key(r.artist_display_name) or "")
+            assert (r.song_key, r.title_key) == (want, model.match_key(r.track_name))
