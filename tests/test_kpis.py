@@ -153,3 +153,25 @@ def test_dedupe_impact_and_funnels(spark, sf001, star):
     funnel = _frame(spark, sf001, "dashboard_track_funnel").sort_values("step").row_count.tolist()
     assert funnel == [len(ft), int(ft.is_primary_song.sum()), ft.artist_sk.nunique(),
                       ft[ft.is_grammy_artist == 1].artist_sk.nunique()]
+
+
+def test_views_and_dashboards(spark, sf001, star):
+    fa, y, c, a = star["fact_grammy_award"], star["dim_year"], star["dim_award_category"], star["dim_artist"]
+    view = _frame(spark, sf001, "award_fact_view").set_index("grammy_award_sk")
+    names = dict(zip(a.artist_sk, a.artist_display_name))
+    assert len(view) == len(fa)
+    for r in fa.itertuples():
+        want = names.get(r.artist_sk, P.UNMATCHED_ARTIST_NAME) if r.artist_sk == r.artist_sk else P.UNMATCHED_ARTIST_NAME
+        assert view.loc[r.grammy_award_sk].artist_name == want
+    tv = _frame(spark, sf001, "track_fact_view")
+    assert len(tv) == len(star["fact_track_artist"])
+    funnel = _frame(spark, sf001, "dashboard_award_funnel").sort_values("step").row_count.tolist()
+    b = star["bridge_award_artist"]
+    assert funnel == [len(fa), b.grammy_award_sk.nunique(), len(b), b.artist_sk.nunique()]
+    j = fa.merge(y, on="year_sk").merge(c[["category_sk", "category_family"]], on="category_sk") \
+        .merge(a[["artist_sk", "dominant_genre_family"]], on="artist_sk", how="left")
+    j["genre_family"] = j.dominant_genre_family.fillna(P.UNCLASSIFIED_GENRE_FAMILY)
+    want = j.groupby(["decade", "category_family", "genre_family", "match_method"]).size().to_dict()
+    got = _frame(spark, sf001, "dashboard_awards_breakdown").set_index(
+        ["decade", "category_family", "genre_family", "match_method"]).awards.to_dict()
+    assert got == want
