@@ -160,12 +160,11 @@ def kpi_tables(ws: Workspace) -> dict[str, DataFrame]:
     }
 
 
-def export_kpis(ws: Workspace, kpi_dir: str) -> dict[str, str]:
-    """Write every KPI table (concurrently); returns their paths."""
-    tables = kpi_tables(ws)
-    paths = {name: f"{kpi_dir}/{name}" for name in tables}
-    run_concurrently({name: (lambda n=name: tables[n].write.mode("overwrite").parquet(paths[n])) for name in tables})
-    return paths
+def export_kpis(ws: Workspace, kpi_dir: str, fmt: str = "parquet") -> dict:
+    """Write every KPI table (concurrently) with a summary of counts and previews."""
+    from encore.sources.export import export_tables
+
+    return export_tables(kpi_tables(ws), kpi_dir, fmt, summary_name="kpi_summary.json")
 
 
 def run_gates(stage_inputs: dict[str, tuple[DataFrame, list[quality.Check]]], report_dir: str) -> list[dict]:

@@ -44,3 +44,15 @@ def test_sheet_import_refuses_empty_winner(spark, tmp_path):
     with pytest.raises(sheet_import.SheetImportError):
         sheet_import.import_awards_sheet(spark, sheet, store)
     assert store.current_version("source") is None
+
+
+def test_export_tables_writes_files_and_summary(spark, tmp_path):
+    import json
+
+    from encore.sources.export import export_tables
+
+    tables = {"a": spark.range(12).toDF("x"), "b": spark.createDataFrame([("p", 1)], "k string, v int")}
+    summary = export_tables(tables, str(tmp_path), fmt="csv")
+    assert summary["tables"]["a"]["rows"] == 12 and len(summary["tables"]["a"]["preview"]) == 5
+    assert json.loads((tmp_path / "summary.json").read_text())["tables"]["b"]["rows"] == 1
+    assert spark.read.option("header", True).csv(str(tmp_path / "b")).first().k == "p"

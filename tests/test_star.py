@@ -108,7 +108,8 @@ def test_gated_batch_success_and_rerun(spark, sf001, tmp_path):
     first = batch.gated_batch(ws, store, str(tmp_path / "reports"), kpi_dir, min_fact_rows=1)[0].first()
     assert first.status == "success" and first.blocked_rules == []
     assert first.track_fact_rows == ws.fact_track_artist.count()
-    assert len(os.listdir(kpi_dir)) == 15
+    assert len([p for p in os.listdir(kpi_dir) if not p.endswith(".json")]) == 15
+    assert os.path.exists(os.path.join(kpi_dir, "kpi_summary.json"))
     rerun, details = batch.gated_batch(ws, store, str(tmp_path / "reports"), kpi_dir, min_fact_rows=1)
     assert rerun.first() == first
     assert details["regression"]["severity"] in ("pass", "warning")
