@@ -61,10 +61,15 @@ def conformed_artist_keys(tracks: DataFrame, awards: DataFrame) -> DataFrame:
 
 
 def artist_attributes(tracks: DataFrame, awards: DataFrame, bridge: DataFrame, profile: DataFrame) -> DataFrame:
-    """Per artist key of either source: display name, counts and genre profile."""
+    """Per artist key of either source: display name, counts and genre profile.
+
+    The display name is that of the artist's listing with the smallest
+    (track_id, track_genre, artist_position), nulls ordered last.
+    """
     keys = conformed_artist_keys(tracks, awards)
     track_stats = tracks.groupBy("artist_key").agg(
-        F.min(F.struct("track_id", "track_genre", "artist_position", "artist_display_name")).alias("_first"),
+        F.min(F.struct(F.col("track_id").isNull().alias("tn"), "track_id", F.col("track_genre").isNull().alias("gn"),
+                       "track_genre", "artist_position", "artist_display_name")).alias("_first"),
         F.count(F.lit(1)).alias("spotify_track_count"),
     )
     award_counts = (
