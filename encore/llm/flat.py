@@ -26,6 +26,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+WORD_BYTES = np.ones(256, bool)
+WORD_BYTES[[9, 10, 11, 12, 13, 32]] = False
+#: Letters, and the bytes of all characters beyond ASCII.
+LETTER_BYTES = np.zeros(256, bool)
+LETTER_BYTES[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 LOWER_BYTES = np.arange(256, dtype=np.uint8)
 LOWER_BYTES[65:91] += 32
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -63,12 +68,13 @@ class Words:
     rows: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> Words:
+    def of(cls, column: pa.Array, inside_bytes: np.ndarray = WORD_BYTES) -> Words:
+        """The runs of ``inside_bytes`` in each text."""
         data, offsets = text_bytes(column)
         if not len(data):
             none = np.zeros(0, np.int64)
             return cls(data, none, none, np.zeros(len(offsets), np.int64))
-        inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+        inside = inside_bytes[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import byte_bpe, exact_dedup, packing
+from encore.llm import byte_bpe, exact_dedup, language, near_dedup, packing, quality, toxicity
 from encore.llm.shipping import ship_package
 
 
@@ -35,3 +35,23 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.encode_texts(
         table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), keep_ids=False
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return near_dedup.near_groups(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether fixed rules and outlier distances keep it."""
+    return quality.quality_verdicts(table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the documents that name theirs."""
+    return language.document_languages(table(spark, folder, "documents"))
