@@ -6,9 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import byte_bpe, exact_dedup, language, near_dedup, packing, quality, toxicity
+from encore.llm import byte_bpe, exact_dedup, extraction, language, near_dedup, packing, quality, toxicity, url_filter, warc
 from encore.llm.shipping import ship_package
 
+#: Hosts and paths to allow or block.
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ship_package(spark)
@@ -55,3 +64,18 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the documents that name theirs."""
     return language.document_languages(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, equal ones once, and read back."""
+    return warc.archive_pages(table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and the like."""
+    return extraction.main_texts(table(spark, folder, "pages"))
+
+
+def url_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, by rules that follow redirects and canonical links."""
+    return url_filter.url_verdicts(table(spark, folder, "pages"), URL_RULES)

@@ -149,6 +149,18 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_r
     return fit(np.concatenate(lists), rows, found["label"].to_numpy(float), shares)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below the threshold, in one pass over the texts."""
+    machine = learn(docs, labels, label_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                yield batch.filter(pa.array(machine.scores(batch["text"]) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> DataFrame:
     """Score every whole text.
 
