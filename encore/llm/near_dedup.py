@@ -4,7 +4,8 @@ Each register holds the minimum of an exponential hash over a document's shingle
 truncated scale.  Registers of a union are the maxima of the registers, and two registers agree with a
 probability that rises with the Jaccard similarity.  Documents meet where a band of registers agrees.  Within
 such a bucket each member is first compared with one hub only, the member that meets the most others over all
-bands; pairs across parts that this leaves apart follow.  The similarity of a pair is estimated from both
+bands, then with a member of the part that has grown largest.  For documents still apart, pairs that share one of
+their rarest shingles follow; others cannot be similar enough.  The similarity of a pair is estimated from both
 sketches by maximum likelihood, and likely pairs are confirmed on their full shingle sets.
 """
 
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from encore.llm.flat import Words, mix, slices
@@ -29,6 +31,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE = 1.001, 32.0
 #: Pairs whose estimate is this many standard errors below the threshold are not confirmed.
 MARGIN = 6.0
+#: Rounds in which bucket members meet one hub each, before all remaining pairs across parts do.
+HUB_ROUNDS = 2
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**32, (2, REGISTERS), dtype=np.uint32) | np.array([[1], [0]], np.uint32)
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -184,9 +188,15 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "sketches",
     )
     # documents with equal shingle sets are one class, of which the smallest id is compared
-    classes = sketched.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
+    classes = sketched.filter("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies")
+    ).filter("copies > 1")
+    classes = scratch.materialise(classes.drop("copies"), "classes")
+    own_class = F.when(F.col("n_shingles") > 0, F.coalesce("class_id", "doc_id")).alias("class_id")
     member = scratch.materialise(
-        sketched.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key"), "members"
+        sketched.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
+        .select("doc_id", "n_shingles", own_class),
+        "members",
     )
     one = member.filter("doc_id = class_id").select("doc_id").distinct()
     firsts = sketched.join(one, "doc_id", "left_semi")
@@ -200,21 +210,17 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     weights = met.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     hubs = met.join(weights, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
-    pairs = met.join(hubs, "bucket").select("doc_id", F.col("hub.doc_id").alias("hub"))
-    starred = scratch.materialise(_ordered(pairs, "doc_id", "hub"), "star-pairs")
-    links = scratch.materialise(matcher.links(starred), "star-links")
-    parts = components(links, scratch, "parts")
-
-    placed = met.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")
-    )
-    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    open_rows = scratch.materialise(placed.join(split.select("bucket"), "bucket", "left_semi"), "open-buckets")
-    other = open_rows.toDF("bucket", "other", "other_part")
-    across = open_rows.join(other, "bucket").filter("part < other_part")
-    rest = _ordered(across, "doc_id", "other").join(starred, ["a", "b"], "left_anti")
-    more = scratch.materialise(matcher.links(rest), "more-links")
-    joined = components(links.union(more), scratch, "groups")
+    hubs = scratch.materialise(hubs.select("bucket", F.col("hub.doc_id").alias("hub")), "hubs-0")
+    links = scratch.materialise(matcher.links(_ordered(met.join(hubs, "bucket"), "doc_id", "hub")), "links-0")
+    for turn in range(1, HUB_ROUNDS):
+        parted = scratch.materialise(_parted(met, components(links, scratch, f"parts-{turn}")), f"parted-{turn}")
+        hubs = scratch.materialise(_hubs(parted, turn), f"hubs-{turn}")
+        pairs = _ordered(parted.join(hubs, "bucket").filter("part <> hub_part"), "doc_id", "hub")
+        links = links.union(scratch.materialise(matcher.links(pairs), f"links-{turn}"))
+    parted = _parted(met, components(links, scratch, "parts"))
+    pairs = _pairs_across(scratch.materialise(parted, "parted"), sets, similarity)
+    links = links.union(scratch.materialise(matcher.links(pairs), "links"))
+    joined = components(links, scratch, "groups")
 
     found = member.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id", "doc_id")
@@ -223,6 +229,45 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def _parted(met: DataFrame, parts: DataFrame) -> DataFrame:
+    """Bucket rows with the part each document belongs to so far, where a bucket holds several parts."""
+    placed = met.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")
+    )
+    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    return placed.join(split.select("bucket"), "bucket", "left_semi")
+
+
+def _hubs(parted: DataFrame, turn: int) -> DataFrame:
+    """A member of each bucket's largest part, another one in each bucket and turn."""
+    picked = F.max(F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)).alias("lot"), "doc_id")).alias("picked")
+    largest = parted.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("rows"), picked)
+    best = largest.groupBy("bucket").agg(F.max(F.struct("rows", "picked", "part")).alias("best"))
+    return best.select("bucket", F.col("best.picked.doc_id").alias("hub"), F.col("best.part").alias("hub_part"))
+
+
+def _pairs_across(parted: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different parts that may be similar, for documents in buckets with several parts.
+
+    With a document's shingles ordered from rare to common, a similar one shares at least one of the first
+    n - ceil(similarity * n) + 1.  A passage that many documents share is common, so it makes no pairs by itself.
+    """
+    rows = parted.select("doc_id", "part").distinct().join(sets, "doc_id")
+    rows = rows.select("doc_id", "part", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
+    shared = rows.join(common, "shingle")
+    own = W.partitionBy("doc_id")
+    alone = F.col("n") - F.count(F.lit(1)).over(own)  # shingles of no other document come first
+    ranked = shared.withColumns(
+        {"place": F.row_number().over(own.orderBy("docs", "shingle")) + alone}
+    ).filter(F.col("place") <= F.col("n") - F.ceil(F.col("n") * F.lit(similarity)) + 1)
+    rare = ranked.select("shingle", "doc_id", "part", "n")
+    other = rare.toDF("shingle", "other", "other_part", "other_n")
+    sizes = F.col("n"), F.col("other_n")
+    near = (F.col("part") < F.col("other_part")) & (F.least(*sizes) >= F.greatest(*sizes) * similarity)
+    return _ordered(rare.join(other, "shingle").filter(near), "doc_id", "other")
+
+
 def _ordered(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Distinct pairs with the smaller id first."""
     return pairs.filter(F.col(left) != F.col(right)).select(
