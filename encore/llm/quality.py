@@ -12,6 +12,7 @@ from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from encore.session import Scratch
@@ -125,6 +126,7 @@ def covariance_estimates(rows: DataFrame, scratch: Scratch) -> DataFrame:
         limit = measured.groupBy("group").agg(
             F.percentile_approx("distance", F.lit(CORE_SHARE), F.lit(1000)).alias("limit")
         )
+        limit = scratch.materialise(limit, f"limit-{step}")  # stored, so that a large group can be split in the join
         core = measured.join(limit, "group").filter("distance <= limit").groupBy("group").agg(
             *(F.avg(n).alias(f"m_{i}") for i, n in enumerate(NAMES)),
             *((F.covar_pop(NAMES[j], n) + (floors[i] ** 2 if i == j else 0.0)).alias(f"s_{j}_{i}")
@@ -147,7 +149,9 @@ def _groups(rows: DataFrame) -> DataFrame:
     name = F.when(F.col("own"), F.to_json(F.struct("lang", "source"))).when(
         F.col("pooled") >= MIN_ROWS, F.to_json(F.struct("lang"))
     ).otherwise("rest")
-    return pairs.select("lang", "source", name.alias("group"))
+    named = pairs.select("lang", "source", "count", name.alias("group"))
+    total = F.sum("count").over(W.partitionBy("group"))
+    return named.select("lang", "source", F.when(total >= MIN_ROWS, F.col("group")).alias("group"))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -168,8 +172,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     vectors = passed.join(groups, same).select(
         "group", *(F.expr(expression).alias(name) for name, (expression, _) in VECTOR.items())
     )
-    sizes = vectors.groupBy("group").count().filter(F.col("count") >= MIN_ROWS).select("group")
-    estimates = scratch.materialise(covariance_estimates(vectors.join(sizes, "group", "left_semi"), scratch), "estimates")
+    estimates = scratch.materialise(covariance_estimates(vectors.filter("group is not null"), scratch), "estimates")
     kept = [c for c in estimates.columns if c[:2] in ("m_", "r_")] + ["scale"]
     judged = counted.join(groups, same, "left").join(estimates.select("group", *kept), "group", "left")
     for name, (expression, _) in VECTOR.items():
