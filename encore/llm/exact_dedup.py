@@ -110,6 +110,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.min(F.struct((-F.col("code_points")).alias("points"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))
         .alias("best"),
     )
+    groups = scratch.materialise(groups, "groups")  # stored, so that the join can split a large group of copies
     found = rows.join(groups.hint("merge"), "digest", "left")
     keep = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id"))
     return found.select(
