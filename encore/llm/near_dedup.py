@@ -4,9 +4,8 @@ Each register holds the minimum of an exponential hash over a document's shingle
 truncated scale.  Registers of a union are the maxima of the registers, and two registers agree with a
 probability that rises with the Jaccard similarity.  Documents meet where a band of registers agrees.  Within
 such a bucket each member is first compared with one hub only, the member that meets the most others over all
-bands, then with a member of the part that has grown largest.  For documents still apart, pairs that share one of
-their rarest shingles follow; others cannot be similar enough.  The similarity of a pair is estimated from both
-sketches by maximum likelihood, and likely pairs are confirmed on their full shingle sets.
+bands, then with a member of the part that has grown largest; pairs across parts still apart follow.  The similarity
+of a pair is estimated from both sketches by maximum likelihood, and likely pairs are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from encore.llm.flat import Words, mix, slices
@@ -218,7 +216,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         pairs = _ordered(parted.join(hubs, "bucket").filter("part <> hub_part"), "doc_id", "hub")
         links = links.union(scratch.materialise(matcher.links(pairs), f"links-{turn}"))
     parted = _parted(met, components(links, scratch, "parts"))
-    pairs = _pairs_across(scratch.materialise(parted, "parted"), sets, similarity)
+    pairs = _pairs_across(scratch.materialise(parted, "parted"), matcher.sketches, similarity)
     links = links.union(scratch.materialise(matcher.links(pairs), "links"))
     joined = components(links, scratch, "groups")
 
@@ -246,26 +244,22 @@ def _hubs(parted: DataFrame, turn: int) -> DataFrame:
     return best.select("bucket", F.col("best.picked.doc_id").alias("hub"), F.col("best.part").alias("hub_part"))
 
 
-def _pairs_across(parted: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of different parts that may be similar, for documents in buckets with several parts.
+def _pairs_across(parted: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of a bucket whose parts differ, each from the first bucket that both share only.
 
-    With a document's shingles ordered from rare to common, a similar one shares at least one of the first
-    n - ceil(similarity * n) + 1.  A passage that many documents share is common, so it makes no pairs by itself.
+    Sets whose sizes differ too much cannot be similar, so they make no pair.
     """
-    rows = parted.select("doc_id", "part").distinct().join(sets, "doc_id")
-    rows = rows.select("doc_id", "part", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
-    shared = rows.join(common, "shingle")
-    own = W.partitionBy("doc_id")
-    alone = F.col("n") - F.count(F.lit(1)).over(own)  # shingles of no other document come first
-    ranked = shared.withColumns(
-        {"place": F.row_number().over(own.orderBy("docs", "shingle")) + alone}
-    ).filter(F.col("place") <= F.col("n") - F.ceil(F.col("n") * F.lit(similarity)) + 1)
-    rare = ranked.select("shingle", "doc_id", "part", "n")
-    other = rare.toDF("shingle", "other", "other_part", "other_n")
-    sizes = F.col("n"), F.col("other_n")
-    near = (F.col("part") < F.col("other_part")) & (F.least(*sizes) >= F.greatest(*sizes) * similarity)
-    return _ordered(rare.join(other, "shingle").filter(near), "doc_id", "other")
+    buckets = parted.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    rows = parted.join(buckets, "doc_id").join(sketches.select("doc_id", "n_shingles"), "doc_id")
+    other = rows.toDF(*(f"other_{c}" for c in rows.columns))
+    sizes = F.col("n_shingles"), F.col("other_n_shingles")
+    across = (
+        (F.col("bucket") == F.col("other_bucket"))
+        & (F.col("part") < F.col("other_part"))
+        & (F.least(*sizes) >= F.greatest(*sizes) * similarity)
+        & (F.col("bucket") == F.array_min(F.array_intersect("buckets", "other_buckets")))
+    )
+    return _ordered(rows.join(other, across), "doc_id", "other_doc_id")
 
 
 def _ordered(pairs: DataFrame, left: str, right: str) -> DataFrame:
