@@ -88,9 +88,9 @@ def is_placeholder(col: Column, placeholders: Sequence[str] = P.PLACEHOLDER_KEYS
     return is_placeholder_key(match_key(col), placeholders)
 
 
-def _role_run_pattern(roles: Sequence[str]) -> str:
-    """A trailing run of role words, each with an optional comma before it."""
-    return f"(?idU)(?:{WS}*+,?{WS}*+(?:" + "|".join(roles) + f")s?)++{WS}*+$"
+def _role_pattern(roles: Sequence[str]) -> str:
+    """One trailing role word, singular or plural, with an optional comma before it."""
+    return f"(?idU){WS}*+,?{WS}*+(?:" + "|".join(roles) + f")s?{WS}*+$"
 
 
 _TRAILING_PAREN = rf"{_FLAGS}{WS}*\([^\n]*\){WS}*$"
@@ -99,22 +99,18 @@ _TRAILING_PAREN = rf"{_FLAGS}{WS}*\([^\n]*\){WS}*$"
 def strip_role_suffix(col: Column, roles: Sequence[str] = P.ROLE_WORDS) -> Column:
     """Remove trailing role words and trailing parentheticals until nothing changes.
 
-    A pass removes the trailing run of role words (the same as removing them
-    one at a time, since no parenthetical can end the text between them), then
-    a trailing parenthetical from the first '(' of the last line.  After that
-    the last line holds no '(', so a further parenthetical needs a role run
-    that swallowed a line break: two passes plus one per line break reach the
-    fixpoint.
+    Each step removes at most one of either.  A text has no more steps to make than it holds role words and closing
+    brackets.
     """
-    role_re = _role_run_pattern(roles)
+    role_re = _role_pattern(roles)
     start = ws_trim(col)
-    passes = F.lit(2) + F.regexp_count(start, F.lit("\n"))
+    steps = F.regexp_count(start, F.lit("(?i)" + "|".join(roles))) + F.regexp_count(start, F.lit(r"\)")) + 1
 
     def step(acc: Column, _i: Column) -> Column:
         without_role = ws_trim(F.regexp_replace(acc, role_re, ""))
         return ws_trim(F.regexp_replace(without_role, _TRAILING_PAREN, ""))
 
-    fixpoint = F.aggregate(F.sequence(F.lit(1), passes), start, step)
+    fixpoint = F.aggregate(F.sequence(F.lit(1), steps), start, step)
     return strip_chars(fixpoint, " ,;.")
 
 

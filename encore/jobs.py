@@ -366,20 +366,11 @@ def award_fact_view(spark, source_dir):
     return star.award_fact_view(ws.fact_grammy_award, ws.dim_year, ws.dim_award_category, ws.dim_artist)
 
 
-_LOADS: dict[tuple[str, str], DataFrame] = {}
-
-
-def _loaded(ws: Workspace) -> tuple[VersionedStore, DataFrame]:
-    store = VersionedStore(ws.spark, _out(ws, "warehouse"))
-    key = (ws.spark.sparkContext.applicationId, ws.scratch.path)
-    if key not in _LOADS:
-        result = batch.warehouse_load(ws, store, summary_path=_out(ws, "load_summary.json").removeprefix("file:"))
-        _LOADS[key] = ws.materialise(result, "out/load_result")
-    return store, _LOADS[key]
-
-
 def warehouse_load(spark, source_dir):
-    return _loaded(_ws(spark, source_dir))[1]
+    """Load the warehouse on each call; a rerun finds the rows of the load before it."""
+    ws = _ws(spark, source_dir)
+    store = VersionedStore(spark, _out(ws, "warehouse"))
+    return batch.warehouse_load(ws, store, summary_path=_out(ws, "load_summary.json").removeprefix("file:"))
 
 
 def gated_batch(spark, source_dir):

@@ -127,18 +127,19 @@ LOG_COLUMNS = ("batch_id", "dag_id", "run_id", "strategy", "target_rows_before",
 
 def fold_batch_log(writes: DataFrame) -> DataFrame:
     """One row per batch_id: the write with the greatest logged_at wins."""
+    return _last_writes(writes).select(*LOG_COLUMNS)
+
+
+def _last_writes(writes: DataFrame) -> DataFrame:
     others = [c for c in LOG_COLUMNS if c != "batch_id"]
     last = writes.groupBy("batch_id").agg(F.max(F.struct("logged_at", *others)).alias("_w"))
-    return last.select("batch_id", *[F.col(f"_w.{c}").alias(c) for c in others])
+    return last.select("batch_id", *[F.col(f"_w.{c}").alias(c) for c in (*others, "logged_at")])
 
 
 def upsert_batch_log(log: DataFrame | None, writes: DataFrame) -> DataFrame:
-    """Replace log rows by batch_id with the folded new writes."""
-    folded = fold_batch_log(writes)
-    if log is None:
-        return folded
-    kept = log.join(folded.select("batch_id"), "batch_id", "left_anti")
-    return kept.select(*LOG_COLUMNS).unionByName(folded.select(*LOG_COLUMNS))
+    """Fold new writes into the log, which keeps ``logged_at``, so that writes in any order give one table."""
+    columns = [*LOG_COLUMNS, "logged_at"]
+    return _last_writes(writes if log is None else log.select(*columns).unionByName(writes.select(*columns)))
 
 
 def _rate_from_notes(notes: F.Column) -> F.Column:

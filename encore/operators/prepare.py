@@ -92,7 +92,8 @@ def explode_credits(listings: DataFrame, credit: str = "artists", sep: str = ";"
         lambda s: s["key"].isNotNull() & (s["key"] != "") & s["display"].isNotNull() & (s["display"] != ""),
     )
     with_pairs = staged.withColumn("_pairs", kept).withColumn("artist_total", F.size("_pairs"))
-    exploded = with_pairs.select("*", F.posexplode("_pairs").alias("_pos", "_pair"))
+    # the outer form adds no filter on the array, which would fold every credit a second time
+    exploded = with_pairs.select("*", F.posexplode_outer("_pairs").alias("_pos", "_pair")).filter(F.col("_pos").isNotNull())
     return exploded.select(
         *[c for c in listings.columns],
         (F.col("_pos") + 1).cast("int").alias("artist_position"),

@@ -263,6 +263,9 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         ("dim_award_category", "category non-empty", c.agg(F.count_if(X.ws_trim(F.col("category")) == "").alias("v"))),
         ("fact_track_artist", "pk track_artist_sk unique", _dup_rows(ft, ["track_artist_sk"])),
         ("fact_track_artist", "not null keys", _null_rows(ft, ["track_artist_sk", "artist_sk", "genre_sk", "batch_id"])),
+        ("fact_track_artist", "not null track_id, popularity and flags",
+         _null_rows(ft, ["track_id", "popularity", "is_grammy_artist", "is_grammy_artist_strict", "is_zero_popularity",
+                         "is_primary_song"])),
         ("fact_track_artist", "fk artist_sk", _orphans(ft, "artist_sk", a, "artist_sk")),
         ("fact_track_artist", "fk genre_sk", _orphans(ft, "genre_sk", g, "genre_sk")),
         ("fact_track_artist", "flags in {0,1}",
@@ -271,6 +274,9 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         ("fact_grammy_award", "unique award_bk", _dup_rows(fa, ["award_bk"])),
         ("fact_grammy_award", "not null keys",
          _null_rows(fa, ["grammy_award_sk", "award_bk", "year_sk", "category_sk", "batch_id"])),
+        ("fact_grammy_award", "not null match outcome, tier and flags",
+         _null_rows(fa, ["match_method", "recognition_tier", "winner_flag", "is_matched_spotify", "is_matched_strict",
+                         "is_song_confirmed"])),
         ("fact_grammy_award", "fk artist_sk", _orphans(fa, "artist_sk", a, "artist_sk")),
         ("fact_grammy_award", "fk year_sk", _orphans(fa, "year_sk", y, "year_sk")),
         ("fact_grammy_award", "fk category_sk", _orphans(fa, "category_sk", c, "category_sk")),

@@ -20,10 +20,21 @@ from encore.operators import prepare, resolve, star
 from encore.session import Scratch, run_concurrently, spread
 from encore.sources import extract
 
-_WORKSPACES: dict[tuple[str, str, str, bool], "Workspace"] = {}
+_WORKSPACES: dict[tuple, "Workspace"] = {}
 _WORKSPACES_LOCK = threading.Lock()
 
 
+def _source_state(spark: SparkSession, source_dir: str) -> int:
+    """Changes whenever a file under ``source_dir`` is added, removed or written again."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = set()
+    while files.hasNext():
+        file = files.next()
+        found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(frozenset(found))
+
+
 class stage:
     """A lazily built, memoised workspace table; safe to request from several threads.
 
@@ -70,7 +81,8 @@ class Workspace:
     def of(cls, spark: SparkSession, source_dir: str, batch_id: str = "batch-1",
            enable_fuzzy: bool = False) -> "Workspace":
         """The session's shared workspace for these sources and options."""
-        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), batch_id, enable_fuzzy)
+        state = _source_state(spark, source_dir)
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), state, batch_id, enable_fuzzy)
         with _WORKSPACES_LOCK:
             if key not in _WORKSPACES:
                 _WORKSPACES[key] = cls(spark, source_dir, batch_id, enable_fuzzy)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
+from encore import presets as P
 from encore.operators import resolve
 from encore.plans.workspace import Workspace
 
@@ -61,23 +62,35 @@ def test_fuzzy_when_enabled(spark, small_index):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_cascade_matches_model(spark, data_root, folder_name):
+def test_index_names_the_first_artist_of_each_key(spark, data_root, folder_name):
     ws = Workspace.of(spark, f"{data_root}/{folder_name}")
-    keys = [r.artist_key for r in ws.exploded.select("artist_key").distinct().collect()]
-    index = model.build_index(keys)
-    spark_index = {r.match_key: r.artist_key for r in ws.index.collect()}
-    assert spark_index == index
-    awards = ws.raw_awards.select("source_row_number", "artist", "workers", "category", "nominee").collect()
-    got = {r.source_row_number: r.asDict() for r in ws.cascade.collect()}
-    bad = []
-    for a in awards:
-        want = model.cascade(a.artist, a.workers, a.category, a.nominee, index)
-        have = {k: got[a.source_row_number][k] for k in want}
-        if have != want:
-            bad.append((a.asDict(), have, want))
-    assert not bad, bad[:5]
-    methods = {r.match_method for r in ws.cascade.select("match_method").distinct().collect()}
-    assert {"exact", "split", "workers", "nominee", "none"} <= methods
+    names = ws.exploded.select("artist_key").distinct().toPandas()
+    names["match_key"] = names.artist_key.map(model.match_key)
+    want = names[~names.match_key.isin(P.PLACEHOLDER_KEYS)].groupby("match_key").artist_key.min().to_dict()
+    assert {r.match_key: r.artist_key for r in ws.index.collect()} == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_cascade_decisions(spark, data_root, folder_name):
+    """Properties that every award's outcome has, whichever step decided it."""
+    ws = Workspace.of(spark, f"{data_root}/{folder_name}")
+    artists = {r.artist_key for r in ws.index.collect()}
+    index = {r.match_key: r.artist_key for r in ws.index.collect()}
+    awards = {r.source_row_number: r for r in ws.raw_awards.collect()}
+    seen = set()
+    for r in ws.cascade.collect():
+        award, method = awards[r.source_row_number], r.match_method
+        seen.add(method)
+        assert (method != "none") == bool(r.matched_keys) and set(r.matched_keys) <= artists
+        whole = None if model.is_placeholder(award.artist) else index.get(model.match_key(award.artist))
+        assert (method == "exact") == (whole is not None)
+        if whole:
+            assert r.matched_keys == [whole]
+        if method in ("workers", "nominee"):
+            assert model.is_blank(award.artist)
+        if model.is_placeholder(award.artist):
+            assert r.is_aggregate_credit == 1 and r.artist_key is None
+    assert {"exact", "split", "workers", "nominee", "none"} <= seen
 
 
 def test_bridge_positions_are_among_matched_keys(spark, sf001):

@@ -7,6 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
+import numpy as np
+import pytest
 from encore.operators import audit, stats
 
 
@@ -72,6 +74,17 @@ def test_effect_size_and_interval_on_separated_groups(spark):
     assert ci.ci_lower <= es.median_diff <= ci.ci_upper and ci.ci_lower > 15
 
 
+@pytest.mark.parametrize("sizes", [(10, 12), (65, 64), (400, 5000)])
+def test_interval_matches_resampling(spark, sizes):
+    rng = np.random.default_rng(8)
+    xs, ys = (np.round(rng.normal(50 + 3 * i, 10, n), 2) for i, n in enumerate(sizes))
+    medians = [np.median(rng.choice(v, (2000, len(v))), axis=1) for v in (xs, ys)]
+    low, high = np.quantile(medians[0] - medians[1], [0.025, 0.975])
+    got = stats.bootstrap_interval(_artist_level(spark, {"all": (xs.tolist(), ys.tolist())})).first()
+    width = high - low
+    assert abs(got.ci_lower - low) < 0.15 * width and abs(got.ci_upper - high) < 0.15 * width
+
+
 def test_empty_group_collapses_interval(spark):
     df = _artist_level(spark, {"all": ([60.0, 70.0, 80.0], [])})
     es = stats.effect_size(df).first()

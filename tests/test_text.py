@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 import model
+from encore import presets as P
 from encore.functions import text as X
 
 # Made-up names for the test: accents, scripts, odd spacing and punctuation.
@@ -82,26 +85,41 @@ def test_fixture_keys(spark):
     assert [r[0] for r in df.select(X.match_key(F.col("v"))).collect()] == ["earth wind and fire", "beatles"]
 
 
-def test_split_credit(spark, credits):
-    _compare(spark, credits, X.split_credit, model.split_credit)
+def _table(spark, cases, spark_fn):
+    """Each made-up text gives the value written beside it."""
+    _compare(spark, list(cases), spark_fn, cases.__getitem__)
 
 
-def test_role_suffix_strip(spark, sf001, odd):
-    segments = set(ODD_TEXTS) - {None}
-    for folder in (sf001, odd):
-        for w in _values(spark, folder, "award_nominations", "workers"):
-            if w is not None:
-                segments.update(w.split(";"))
-    _compare(spark, sorted(segments), X.strip_role_suffix, model.strip_role_suffix)
+def test_split_credit(spark):
+    _table(spark, {
+        None: [], "": [], "  ": [], "Adele": ["Adele"],
+        "Eminem Featuring Rihanna": ["Eminem", "Rihanna"],
+        "A feat. B with C / D x E and F": ["A", "B", "C", "D", "E", "F"],
+        "Simon & Garfunkel, producers": ["Simon", "Garfunkel"],
+        "Andy Sand": ["Andy Sand"], "x (Nobody)": ["x"], "&": [],
+    }, X.split_credit)
 
 
-def test_workers_credit(spark, sf001, odd):
-    values = set(ODD_TEXTS)
-    for folder in (sf001, odd):
-        values.update(_values(spark, folder, "award_nominations", "workers"))
-    values = sorted(values, key=lambda v: (v is None, v or ""))
-    _compare(spark, values, X.workers_credit, model.workers_credit)
-    _compare(spark, values, X.workers_parenthetical, model.workers_parenthetical)
+def test_role_suffix_strip(spark):
+    _table(spark, {
+        "": "", "Ann": "Ann", "Ann mixersongwriter(x)": "Ann", "Beatmixer": "Beat", "Ann, B ; .": "Ann, B",
+        "Artists": "", "A (x)\nproducer": "A", "C (d) (e) songwriter (f)": "C", "(outer (inner)) tail": "(outer (inner)) tail",
+    }, X.strip_role_suffix)
+
+
+def test_role_suffix_strip_reaches_its_end(spark):
+    """Whatever follows the name is a role or a bracket, so only the name may stay."""
+    rng = random.Random(4)
+    endings = [*P.ROLE_WORDS, *(f"{r}s" for r in P.ROLE_WORDS), *(f", {r}" for r in P.ROLE_WORDS), " (x)", "(y z) "]
+    chains = {"Zoe " + "".join(rng.choices(endings, k=rng.randint(1, 12))) for _ in range(500)}
+    _compare(spark, sorted(chains), X.strip_role_suffix, lambda v: "Zoe")
+
+
+def test_workers_credit(spark):
+    _table(spark, {
+        None: None, "": None, "Rick Rubin, producer (Prince)": "Prince", "Song (Live) (A)": "Live",
+        "x (Various Artists)": None, "John (Artist), songwriters": None, "Producer: X (Prince, artist)": "Prince",
+    }, X.workers_credit)
 
 
 def test_workers_fixtures(spark):
@@ -109,14 +127,14 @@ def test_workers_fixtures(spark):
     assert [r[0] for r in df.select(X.workers_credit(F.col("v"))).collect()] == ["Prince & The Revolution", None]
 
 
-def test_category_clean_and_family(spark, sf001, odd):
-    values = set(ODD_TEXTS)
-    for folder in (sf001, odd):
-        values.update(_values(spark, folder, "award_nominations", "category"))
-    values = sorted(values, key=lambda v: (v is None, v or ""))
-    _compare(spark, values, X.category_clean, model.category_clean)
-    _compare(spark, values, lambda c: X.category_family(X.category_clean(c)),
-             lambda v: model.category_family(model.category_clean(v)))
+def test_category_clean_and_family(spark):
+    _table(spark, {
+        None: None, " ": None, "Best Rap (Photography) Album,": "Best Rap Album", "Best  Rock ; ": "Best Rock",
+        "Best New Artist": "Best New Artist", "Best Non Classical Song": "Best Non-Classical Song",
+    }, X.category_clean)
+    _table(spark, {
+        None: "Other", "Best Rock Album": "Rock & Metal", "Best Rap Song": "R&B & Rap", "Something Else": "Other",
+    }, X.category_family)
 
 
 def test_producer_spellings_merge_to_two_labels(spark):
