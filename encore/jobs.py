@@ -310,7 +310,7 @@ def artist_key_collisions(spark, source_dir):
 def batch_log_upsert(spark, source_dir):
     ws = _ws(spark, source_dir)
     store = VersionedStore(spark, _out(ws, "log_store"))
-    return batch.append_log(store, ws.table("batch_log_entries"))
+    return batch.append_log(store, ws.table("batch_log_entries")).drop("logged_at")
 
 
 def _log(ws: Workspace) -> DataFrame:
