@@ -4,8 +4,10 @@ Each register holds the minimum of an exponential hash over a document's shingle
 truncated scale.  Registers of a union are the maxima of the registers, and two registers agree with a
 probability that rises with the Jaccard similarity.  Documents meet where a band of registers agrees.  Within
 such a bucket each member is first compared with one hub only, the member that meets the most others over all
-bands, then with a member of the part that has grown largest; pairs across parts still apart follow.  The similarity
-of a pair is estimated from both sketches by maximum likelihood, and likely pairs are confirmed on their full sets.
+bands, then with a member of the part that has grown largest.  Pairs across parts still apart follow where they can be
+similar at all: such sets share a shingle that few documents use, or both consist mostly of widely used ones.  The
+similarity of a pair is estimated from both sketches by maximum likelihood, and likely pairs are confirmed on their
+full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ BASE, RATE = 1.001, 32.0
 MARGIN = 6.0
 #: Rounds in which bucket members meet one hub each, before all remaining pairs across parts do.
 HUB_ROUNDS = 2
+#: A shingle with more documents than this is widely used.  The value moves work between two searches, never a result.
+FEW_USES = 8
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**32, (2, REGISTERS), dtype=np.uint32) | np.array([[1], [0]], np.uint32)
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -215,8 +219,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         hubs = scratch.materialise(_hubs(parted, turn), f"hubs-{turn}")
         pairs = _ordered(parted.join(hubs, "bucket").filter("part <> hub_part"), "doc_id", "hub")
         links = links.union(scratch.materialise(matcher.links(pairs), f"links-{turn}"))
-    parted = _parted(met, components(links, scratch, "parts"))
-    pairs = _pairs_across(scratch.materialise(parted, "parted"), matcher.sketches, similarity)
+    parted = scratch.materialise(_parted(met, components(links, scratch, "parts")), "parted")
+    pairs = _pairs_across(parted, sets, similarity, scratch)
     links = links.union(scratch.materialise(matcher.links(pairs), "links"))
     joined = components(links, scratch, "groups")
 
@@ -244,22 +248,48 @@ def _hubs(parted: DataFrame, turn: int) -> DataFrame:
     return best.select("bucket", F.col("best.picked.doc_id").alias("hub"), F.col("best.part").alias("hub_part"))
 
 
-def _pairs_across(parted: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of a bucket whose parts differ, each from the first bucket that both share only.
+def _pairs_across(parted: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """Pairs of documents in different parts whose sets can be similar.
 
-    Sets whose sizes differ too much cannot be similar, so they make no pair.
+    Sets of n and m shingles with a similarity of s share at least s / (1 + s) * (n + m) of them.  They cannot share
+    more widely used shingles than either holds, so a pair is left out only where that number and the count of rarer
+    shingles found in both fall short.  Pairs with a rare shingle in common are found by it, and no rare shingle has
+    more than ``FEW_USES`` documents; the others are found in the first bucket that both share.
     """
-    buckets = parted.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
-    rows = parted.join(buckets, "doc_id").join(sketches.select("doc_id", "n_shingles"), "doc_id")
-    other = rows.toDF(*(f"other_{c}" for c in rows.columns))
-    sizes = F.col("n_shingles"), F.col("other_n_shingles")
-    across = (
-        (F.col("bucket") == F.col("other_bucket"))
-        & (F.col("part") < F.col("other_part"))
-        & (F.least(*sizes) >= F.greatest(*sizes) * similarity)
-        & (F.col("bucket") == F.array_min(F.array_intersect("buckets", "other_buckets")))
+    percent = round(similarity * 100)
+    placed = parted.select("doc_id", "part").distinct()
+    found = sets.join(placed, "doc_id").select("doc_id", "part", F.size("shingles").alias("n"), "shingles")
+    postings = found.select("doc_id", F.explode("shingles").alias("shingle"))
+    uses = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"), F.min("doc_id").alias("doc_id"))
+    uses = scratch.materialise(uses.filter(F.col("uses") <= FEW_USES), "uses")
+    rare = scratch.materialise(postings.join(uses.filter("uses > 1").select("shingle"), "shingle"), "rare")
+    narrow = uses.filter("uses = 1").select("doc_id").union(rare.select("doc_id")).groupBy("doc_id").count()
+    wide = F.col("n") - F.coalesce("count", F.lit(0))
+    traits = found.join(narrow, "doc_id", "left").select("doc_id", "part", "n", wide.alias("wide"))
+    traits = scratch.materialise(traits, "traits")
+
+    def reach(rare):
+        """Whether ``rare`` shingles and the widely used ones can make two sets similar."""
+        most = F.least("wide", "other_wide") + rare
+        return most * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+
+    def other(rows: DataFrame, key: str) -> DataFrame:
+        return rows.toDF(*(c if c == key else f"other_{c}" for c in rows.columns))
+
+    rare = rare.join(traits, "doc_id")
+    met = rare.join(other(rare, "shingle"), "shingle").filter("part < other_part")
+    ends = [f"{side}{c}" for side in ("", "other_") for c in ("doc_id", "n", "wide")]
+    by_rare = met.groupBy(*ends).agg(F.count(F.lit(1)).alias("rare")).filter(reach(F.col("rare")))
+
+    # a set that others can reach by widely used shingles alone has at least its share of them
+    rows = parted.select("bucket", "doc_id").join(traits.filter(F.col("wide") * 100 >= F.col("n") * percent), "doc_id")
+    rows = rows.join(rows.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")), "doc_id")
+    first = F.array_min(F.array_intersect("buckets", "other_buckets"))
+    by_wide = rows.join(other(rows, "bucket"), "bucket").filter(
+        (F.col("part") < F.col("other_part")) & reach(F.lit(0)) & (F.col("bucket") == first)
     )
-    return _ordered(rows.join(other, across), "doc_id", "other_doc_id")
+    pairs = by_rare.select("doc_id", "other_doc_id").union(by_wide.select("doc_id", "other_doc_id"))
+    return _ordered(pairs, "doc_id", "other_doc_id")
 
 
 def _ordered(pairs: DataFrame, left: str, right: str) -> DataFrame:

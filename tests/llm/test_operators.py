@@ -96,6 +96,32 @@ def test_near_groups(docs, none):
     assert near_dedup.near_groups(none).count() == 0
 
 
+def _edited(rng: random.Random, words: list[str], edits: int) -> str:
+    words = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(words))
+        words[at : at + 1] = rng.choice([[], [f"w{rng.randrange(10**6)}"], [words[at], f"w{rng.randrange(10**6)}"]])
+    return " ".join(words)
+
+
+def test_near_groups_of_a_family_equal_brute_force(spark):
+    # a made-up family of copies with few to many edits: some are linked, many are similar to most but too little
+    rng = random.Random(8)
+    base = [f"v{rng.randrange(10**6)}" for _ in range(120)]
+    texts = [_edited(rng, base, rng.randrange(9)) for _ in range(130)]
+    texts += [_edited(rng, t.split(), 1) for t in texts[:25]]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20 and Counter(group).most_common(1)[0][1] > 40
+    found = near_dedup.near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_similarity_estimate():
     whole = np.unique(np.random.default_rng(1).integers(0, 2**63, 1500).astype(np.uint64))
     a, b = whole[:1200], whole[300:]
