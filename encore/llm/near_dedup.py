@@ -4,10 +4,9 @@ Each register holds the minimum of an exponential hash over a document's shingle
 truncated scale.  Registers of a union are the maxima of the registers, and two registers agree with a
 probability that rises with the Jaccard similarity.  Documents meet where a band of registers agrees.  Within
 such a bucket each member is first compared with one hub only, the member that meets the most others over all
-bands, then with a member of the part that has grown largest.  Pairs across parts still apart follow where they can be
-similar at all: such sets share a shingle that few documents use, or both consist mostly of widely used ones.  The
-similarity of a pair is estimated from both sketches by maximum likelihood, and likely pairs are confirmed on their
-full sets.
+bands.  Pairs across parts still apart follow where they can be similar at all: such sets share a shingle that few
+documents use, or both consist mostly of widely used ones.  The similarity of a pair is estimated from both sketches
+by maximum likelihood, and likely pairs are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -31,8 +30,6 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE = 1.001, 32.0
 #: Pairs whose estimate is this many standard errors below the threshold are not confirmed.
 MARGIN = 6.0
-#: Rounds in which bucket members meet one hub each, before all remaining pairs across parts do.
-HUB_ROUNDS = 2
 #: A shingle with more documents than this is widely used.  The value moves work between two searches, never a result.
 FEW_USES = 8
 
@@ -212,13 +209,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     weights = met.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     hubs = met.join(weights, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
-    hubs = scratch.materialise(hubs.select("bucket", F.col("hub.doc_id").alias("hub")), "hubs-0")
-    links = scratch.materialise(matcher.links(_ordered(met.join(hubs, "bucket"), "doc_id", "hub")), "links-0")
-    for turn in range(1, HUB_ROUNDS):
-        parted = scratch.materialise(_parted(met, components(links, scratch, f"parts-{turn}")), f"parted-{turn}")
-        hubs = scratch.materialise(_hubs(parted, turn), f"hubs-{turn}")
-        pairs = _ordered(parted.join(hubs, "bucket").filter("part <> hub_part"), "doc_id", "hub")
-        links = links.union(scratch.materialise(matcher.links(pairs), f"links-{turn}"))
+    hubs = scratch.materialise(hubs.select("bucket", F.col("hub.doc_id").alias("hub")), "hubs")
+    links = scratch.materialise(matcher.links(_ordered(met.join(hubs, "bucket"), "doc_id", "hub")), "hub-links")
     parted = scratch.materialise(_parted(met, components(links, scratch, "parts")), "parted")
     pairs = _pairs_across(parted, sets, similarity, scratch)
     links = links.union(scratch.materialise(matcher.links(pairs), "links"))
@@ -240,14 +232,6 @@ def _parted(met: DataFrame, parts: DataFrame) -> DataFrame:
     return placed.join(split.select("bucket"), "bucket", "left_semi")
 
 
-def _hubs(parted: DataFrame, turn: int) -> DataFrame:
-    """A member of each bucket's largest part, another one in each bucket and turn."""
-    picked = F.max(F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)).alias("lot"), "doc_id")).alias("picked")
-    largest = parted.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("rows"), picked)
-    best = largest.groupBy("bucket").agg(F.max(F.struct("rows", "picked", "part")).alias("best"))
-    return best.select("bucket", F.col("best.picked.doc_id").alias("hub"), F.col("best.part").alias("hub_part"))
-
-
 def _pairs_across(parted: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Pairs of documents in different parts whose sets can be similar.
 
