@@ -59,6 +59,15 @@ def raw_awards_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.report_frame(spark, summary["results"])
 
 
+def raw_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source row that fails a raw quality check, with rule and value, so that the source can be repaired."""
+    ws = _ws(spark, source_dir)
+    catalogue = quality.failing_rows(ws.raw_catalogue, quality.raw_catalogue_checks(), "catalogue_listings",
+                                     "source_row_index")
+    return catalogue.unionByName(quality.failing_rows(ws.raw_awards, quality.raw_awards_checks(), "award_nominations",
+                                                      "source_row_number"))
+
+
 def prepared_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
     summaries = batch.run_gates({
@@ -451,6 +460,11 @@ def kpi_top_awarded_all(spark, source_dir):
     return kpis.top_awarded_all(ws.bridge_award_artist, ws.fact_grammy_award, ws.dim_year, ws.dim_artist)
 
 
+def missing_awarded_artists(spark, source_dir):
+    """Awarded artists that the catalogue lacks, to show where it has gaps."""
+    return kpis.missing_awarded_artists(_ws(spark, source_dir).prepared_awards)
+
+
 def kpi_dedupe_impact(spark, source_dir):
     return kpis.dedupe_impact(_ws(spark, source_dir).fact_track_artist)
 

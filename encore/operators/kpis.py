@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import presets as P
+from encore.functions.text import is_placeholder
 
 
 def _whole() -> Window:
@@ -273,6 +274,15 @@ def _award_summary(bridge_rows: DataFrame, fact_award: DataFrame, years: DataFra
     )
 
 
+def _ranked_by_awards(summary: DataFrame) -> DataFrame:
+    """``summary`` with the dense rank of its award count, highest first.
+
+    Only the distinct counts are ranked in one task; there are never more of them than awards one artist can hold.
+    """
+    rank = F.dense_rank().over(Window.orderBy(F.col("awards").desc())).cast("int").alias("rank")
+    return summary.join(summary.select("awards").distinct().select("awards", rank), "awards")
+
+
 def top_awarded_catalogue_artists(bridge_table, fact_award, years, artists, top: int = 10,
                                   placeholders=P.PLACEHOLDER_KEYS) -> DataFrame:
     ab = bridge_table.filter(F.col("recognition_tier").isin("A", "B"))
@@ -280,10 +290,9 @@ def top_awarded_catalogue_artists(bridge_table, fact_award, years, artists, top:
     summary = _award_summary(ab, fact_award, years, ["artist_sk"]).join(
         eligible.select("artist_sk", "artist_display_name", "spotify_track_count"), "artist_sk"
     )
-    ranked = summary.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("awards").desc())))
-    return ranked.filter(F.col("rank") <= top).select(
+    return _ranked_by_awards(summary).filter(F.col("rank") <= top).select(
         "artist_sk", "artist_display_name", "awards", "first_award_year", "last_award_year",
-        "spotify_track_count", F.lit(1).alias("in_spotify"), F.col("rank").cast("int").alias("rank"),
+        "spotify_track_count", F.lit(1).alias("in_spotify"), "rank",
     )
 
 
@@ -293,14 +302,27 @@ def top_awarded_all(bridge_table, fact_award, years, artists, top: int = 20,
     summary = _award_summary(bridge_table, fact_award, years, ["artist_sk", "recognition_tier"]).join(
         eligible.select("artist_sk", "artist_display_name", "spotify_track_count", "from_spotify"), "artist_sk"
     )
-    ranked = summary.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("awards").desc())))
-    return ranked.filter(F.col("rank") <= top).select(
+    return _ranked_by_awards(summary).filter(F.col("rank") <= top).select(
         "artist_sk", "recognition_tier", "artist_display_name", "awards", "first_award_year", "last_award_year",
         "spotify_track_count", F.when(F.col("from_spotify"), F.lit(1)).otherwise(F.lit(0)).alias("in_spotify"),
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
     )
 
 
+def missing_awarded_artists(prepared_awards: DataFrame) -> DataFrame:
+    """Awarded artists without any catalogue listing, ranked by distinct awards (year and raw category)."""
+    key = F.col("artist_key")
+    missing = prepared_awards.filter(
+        (F.col("match_method") == "none") & (F.col("spotify_track_count") == 0) & key.isNotNull() & ~is_placeholder(key)
+    )
+    return _ranked_by_awards(missing.groupBy("artist_key").agg(
+        F.count_distinct("year", "category").alias("awards"),
+        F.count(F.lit(1)).alias("award_rows"),
+        F.min("year").cast("int").alias("first_award_year"),
+        F.max("year").cast("int").alias("last_award_year"),
+    )).select("artist_key", "awards", "award_rows", "first_award_year", "last_award_year", "rank")
+
+
 def dedupe_impact(fact_track: DataFrame) -> DataFrame:
     statuses = F.array(
         F.when(F.col("is_primary_song") == 1, F.lit("with_dedupe")), F.lit("without_dedupe")

@@ -41,7 +41,7 @@ class Check:
     values: tuple = ()
     columns: tuple[str, ...] = ()
     condition: str | None = None
-    dimension: str = "validity"
+    dimension: str = "Validity"
     requirement: str = ""
     extra: dict = field(default_factory=dict)
 
@@ -77,31 +77,52 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _row_exprs(i: int, check: Check) -> list[F.Column]:
+def _evaluated_and_unexpected(check: Check) -> tuple[F.Column, F.Column]:
+    """Whether a row check looks at a row, and whether the row fails it."""
     cond = F.expr(check.condition) if check.condition else F.lit(True)
-    col = F.col(check.column) if check.column else None
+    col = F.col(check.column)
     if check.kind == "not_null":
-        evaluated, unexpected = cond, cond & col.isNull()
-    elif check.kind == "range":
+        return cond, cond & col.isNull()
+    evaluated = cond & col.isNotNull()
+    if check.kind == "range":
         inside = F.lit(True)
         if check.min_value is not None:
             inside = inside & (col >= F.lit(check.min_value))
         if check.max_value is not None:
             inside = inside & (col <= F.lit(check.max_value))
-        evaluated, unexpected = cond & col.isNotNull(), cond & col.isNotNull() & ~inside
-    elif check.kind == "in_set":
-        evaluated = cond & col.isNotNull()
-        unexpected = evaluated & ~col.isin(*[F.lit(v) for v in check.values])
-    elif check.kind == "not_in_set":
-        evaluated = cond & col.isNotNull()
-        unexpected = evaluated & col.isin(*[F.lit(v) for v in check.values])
-    elif check.kind == "mean_range":
-        return [F.count_if(cond & col.isNotNull()).alias(f"e{i}"), F.avg(F.when(cond, col)).alias(f"m{i}")]
-    else:
+        return evaluated, evaluated & ~inside
+    if check.kind not in ("in_set", "not_in_set"):
         raise ValueError(f"not a row check: {check.kind}")
+    listed = col.isin(*[F.lit(v) for v in check.values])
+    return evaluated, evaluated & (listed if check.kind == "not_in_set" else ~listed)
+
+
+def _row_exprs(i: int, check: Check) -> list[F.Column]:
+    if check.kind == "mean_range":
+        cond, col = F.expr(check.condition) if check.condition else F.lit(True), F.col(check.column)
+        return [F.count_if(cond & col.isNotNull()).alias(f"e{i}"), F.avg(F.when(cond, col)).alias(f"m{i}")]
+    evaluated, unexpected = _evaluated_and_unexpected(check)
     return [F.count_if(evaluated).alias(f"e{i}"), F.count_if(unexpected).alias(f"u{i}")]
 
 
+def failing_rows(df: DataFrame, checks: list[Check], source_table: str, row_column: str) -> DataFrame:
+    """One row per source row and row check that it fails, in a single scan.
+
+    ``bad_value`` is the value outside a range and null for other kinds.  Checks of whole tables are left out.
+    """
+    failures = []
+    for check in checks:
+        if check.kind in ("not_null", "range", "in_set", "not_in_set"):
+            value = F.col(check.column).cast("double") if check.kind == "range" else F.lit(None).cast("double")
+            texts = {"rule_id": check.rule_id, "column_name": check.column, "check_kind": check.kind,
+                     "severity": check.severity, "dimension": check.dimension, "requirement": check.requirement}
+            failure = F.struct(*(F.lit(v).alias(k) for k, v in texts.items()), value.alias("bad_value"))
+            failures.append(F.when(_evaluated_and_unexpected(check)[1], failure))
+    failure = F.explode(F.array_compact(F.array(*failures))).alias("failure")
+    rows = df.select(F.lit(source_table).alias("source_table"), F.col(row_column).cast("long").alias("row_number"), failure)
+    return rows.select("source_table", "row_number", "failure.*")
+
+
 def _success(evaluated: int, unexpected: int, mostly: float) -> bool:
     if evaluated == 0:
         return True
@@ -210,43 +231,58 @@ def enforce(summary: dict) -> None:
 
 def raw_catalogue_checks() -> list[Check]:
     return [
-        Check("DQ-S1", "not_null", "track_id", dimension="completeness"),
-        Check("DQ-S2", "not_null", "artists", mostly=0.999, dimension="completeness"),
-        Check("DQ-S6", "not_null", "track_genre", mostly=0.999, dimension="completeness"),
-        Check("DQ-S3", "range", "popularity", min_value=0, max_value=100),
-        Check("DQ-S4", "range", "duration_ms", severity=WARNING, mostly=0.99, min_value=1, max_value=600000),
-        Check("DQ-S5", "range", "danceability", min_value=0, max_value=1),
-        Check("DQ-S5", "range", "energy", min_value=0, max_value=1),
-        Check("DQ-S5", "range", "valence", min_value=0, max_value=1),
-        Check("DQ-S7", "column_set", columns=P.CATALOGUE_COLUMNS, dimension="conformity"),
+        Check("DQ-S1", "not_null", "track_id",
+              dimension="Completeness", requirement="R1,R2,R3"),
+        Check("DQ-S2", "not_null", "artists", mostly=0.999,
+              dimension="Completeness", requirement="R1,R2,R3"),
+        Check("DQ-S6", "not_null", "track_genre", mostly=0.999,
+              dimension="Completeness", requirement="R2"),
+        Check("DQ-S3", "range", "popularity", min_value=0, max_value=100,
+              dimension="Validity", requirement="R1"),
+        Check("DQ-S4", "range", "duration_ms", severity=WARNING, mostly=0.99, min_value=1, max_value=600000,
+              dimension="Validity", requirement="R1"),
+        Check("DQ-S5", "range", "danceability", min_value=0, max_value=1,
+              dimension="Validity", requirement="R3"),
+        Check("DQ-S5", "range", "energy", min_value=0, max_value=1,
+              dimension="Validity", requirement="R3"),
+        Check("DQ-S5", "range", "valence", min_value=0, max_value=1,
+              dimension="Validity", requirement="R3"),
+        Check("DQ-S7", "column_set", columns=P.CATALOGUE_COLUMNS,
+              dimension="Completeness", requirement="R1,R2,R3"),
     ]
 
 
 def raw_awards_checks(max_year: int | None = None) -> list[Check]:
     max_year = max_year or date.today().year
     return [
-        Check("DQ-G1", "not_null", "year", dimension="completeness"),
-        Check("DQ-G1", "range", "year", min_value=1958, max_value=max_year),
-        Check("DQ-G2", "not_null", "category", dimension="completeness"),
-        Check("DQ-G3", "in_set", "winner", values=("True", "False")),
-        Check("DQ-G4", "not_null", "nominee", severity=WARNING, mostly=0.995, dimension="completeness"),
-        Check("DQ-G5", "not_null", "artist", severity=WARNING, mostly=0.60, dimension="completeness"),
+        Check("DQ-G1", "not_null", "year",
+              dimension="Validity", requirement="R3,R4"),
+        Check("DQ-G1", "range", "year", min_value=1958, max_value=max_year,
+              dimension="Validity", requirement="R3,R4"),
+        Check("DQ-G2", "not_null", "category",
+              dimension="Completeness", requirement="R4"),
+        Check("DQ-G3", "in_set", "winner", values=("True", "False"),
+              dimension="Validity", requirement="R3,R4"),
+        Check("DQ-G4", "not_null", "nominee", severity=WARNING, mostly=0.995,
+              dimension="Completeness", requirement="R4"),
+        Check("DQ-G5", "not_null", "artist", severity=WARNING, mostly=0.60,
+              dimension="Completeness", requirement="R1,R2,R3"),
     ]
 
 
 def prepared_track_checks() -> list[Check]:
     return [
-        Check("DQ-P1", "not_null", "track_id", dimension="completeness"),
-        Check("DQ-P2", "not_null", "artist_key", dimension="completeness"),
+        Check("DQ-P1", "not_null", "track_id", dimension="Completeness"),
+        Check("DQ-P2", "not_null", "artist_key", dimension="Completeness"),
         Check("DQ-P3", "range", "popularity", min_value=0, max_value=100),
         Check("DQ-P4", "range", "danceability", min_value=0, max_value=1),
         Check("DQ-P4", "range", "energy", min_value=0, max_value=1),
         Check("DQ-P4", "range", "valence", min_value=0, max_value=1),
         Check("DQ-P5", "in_set", "is_grammy_artist", values=(0, 1)),
-        Check("DQ-G8", "in_set", "genre_family", values=P.GENRE_FAMILIES, dimension="consistency"),
+        Check("DQ-G8", "in_set", "genre_family", values=P.GENRE_FAMILIES, dimension="Consistency"),
         Check("DQ-P13", "mean_range", "is_zero_popularity", severity=WARNING, min_value=0, max_value=0.20),
         Check("DQ-G10", "unique", columns=("song_key", "artist_key"), condition="is_primary_song = 1",
-              dimension="uniqueness"),
+              dimension="Uniqueness"),
     ]
 
 
@@ -254,27 +290,27 @@ def prepared_award_checks(max_year: int | None = None) -> list[Check]:
     max_year = max_year or date.today().year
     return [
         Check("DQ-P6", "range", "year", min_value=1958, max_value=max_year),
-        Check("DQ-P7", "not_null", "category", dimension="completeness"),
+        Check("DQ-P7", "not_null", "category", dimension="Completeness"),
         Check("DQ-P8", "in_set", "winner_flag", values=(0, 1)),
-        Check("DQ-P9", "not_null", "artist_key", severity=WARNING, mostly=0.60, dimension="completeness"),
-        Check("DQ-G6", "in_set", "match_method", values=P.MATCH_METHODS, dimension="consistency"),
-        Check("DQ-G7", "in_set", "artist_source", values=P.ARTIST_SOURCES, dimension="consistency"),
-        Check("DQ-G13", "in_set", "recognition_tier", values=P.RECOGNITION_TIERS, dimension="consistency"),
-        Check("DQ-G9", "not_null", "category_family", dimension="completeness"),
-        Check("DQ-G9", "in_set", "category_family", values=P.CATEGORY_FAMILIES, mostly=0.90, dimension="consistency"),
+        Check("DQ-P9", "not_null", "artist_key", severity=WARNING, mostly=0.60, dimension="Completeness"),
+        Check("DQ-G6", "in_set", "match_method", values=P.MATCH_METHODS, dimension="Consistency"),
+        Check("DQ-G7", "in_set", "artist_source", values=P.ARTIST_SOURCES, dimension="Consistency"),
+        Check("DQ-G13", "in_set", "recognition_tier", values=P.RECOGNITION_TIERS, dimension="Consistency"),
+        Check("DQ-G9", "not_null", "category_family", dimension="Completeness"),
+        Check("DQ-G9", "in_set", "category_family", values=P.CATEGORY_FAMILIES, mostly=0.90, dimension="Consistency"),
         Check("DQ-G14", "in_set", "recognition_tier", values=("none",), condition="match_method = 'none'",
-              dimension="consistency"),
+              dimension="Consistency"),
         Check("DQ-G14", "not_in_set", "recognition_tier", values=("none",), condition="match_method != 'none'",
-              dimension="consistency"),
+              dimension="Consistency"),
     ]
 
 
 def metrics_checks(min_fact_rows: int = 100_000, max_fact_rows: int = 10_000_000) -> list[Check]:
     return [
-        Check("DQ-P10", "range", "duplicate_grain_rows", min_value=0, max_value=0, dimension="uniqueness"),
+        Check("DQ-P10", "range", "duplicate_grain_rows", min_value=0, max_value=0, dimension="Uniqueness"),
         Check("DQ-P11", "range", "grammy_match_rate_pct", severity=WARNING, min_value=25, max_value=100),
         Check("DQ-P12", "range", "fact_track_rows", min_value=min_fact_rows, max_value=max_fact_rows,
-              dimension="volume"),
+              dimension="Volume"),
         Check("DQ-P14", "range", "grammy_match_rate_pct", severity=WARNING, min_value=40, max_value=100),
         Check("DQ-P15", "range", "song_confirmation_rate_pct", severity=INFO, min_value=0, max_value=100),
         Check("DQ-P16", "range", "genre_tie_share_pct", severity=WARNING, min_value=0, max_value=15),
@@ -284,6 +320,6 @@ def metrics_checks(min_fact_rows: int = 100_000, max_fact_rows: int = 10_000_000
 
 def link_checks(placeholders=P.PLACEHOLDER_KEYS) -> list[Check]:
     return [
-        Check("DQ-G11", "unique", columns=("award_bk", "artist_key"), dimension="uniqueness"),
-        Check("DQ-G12", "not_in_set", "artist_key", values=tuple(placeholders), dimension="consistency"),
+        Check("DQ-G11", "unique", columns=("award_bk", "artist_key"), dimension="Uniqueness"),
+        Check("DQ-G12", "not_in_set", "artist_key", values=tuple(placeholders), dimension="Consistency"),
     ]

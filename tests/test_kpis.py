@@ -129,6 +129,19 @@ def test_top_awarded(spark, sf001, star):
     assert {r.artist_sk: (r.awards, r.rank) for r in got.itertuples()} == want
 
 
+def test_missing_awarded_artists(spark, sf001):
+    awards = Workspace.of(spark, sf001).prepared_awards.toPandas()
+    missing = awards[(awards.match_method == "none") & (awards.spotify_track_count == 0) & awards.artist_key.notna()]
+    missing = missing[~missing.artist_key.isin(P.PLACEHOLDER_KEYS)]
+    per = missing.groupby("artist_key").apply(lambda x: len(set(zip(x.year, x.category))), include_groups=False)
+    ranks = per.rank(method="dense", ascending=False)
+    got = _frame(spark, sf001, "missing_awarded_artists")
+    assert {r.artist_key: (r.awards, r.rank) for r in got.itertuples()} == {k: (per[k], ranks[k]) for k in per.index}
+    assert got.award_rows.sum() == len(missing)
+    catalogue = {r[0] for r in Workspace.of(spark, sf001).prepared_tracks.select("artist_key").distinct().collect()}
+    assert len(got) and not catalogue & set(got.artist_key)
+
+
 def test_awards_profile_by_decade(spark, sf001, star):
     fa, y, b, ft = star["fact_grammy_award"], star["dim_year"], star["bridge_award_artist"], star["fact_track_artist"]
     audio = ft[ft.is_primary_song == 1].groupby("artist_sk")[["energy", "valence"]].mean()

@@ -96,3 +96,24 @@ def test_regression_reads_last_successful_batch(spark):
     cur = spark.createDataFrame([(0.59,)], "grammy_match_rate_pct double")
     row = metrics.match_rate_regression(cur, log).first()
     assert row.previous_rate is None and row.severity == "pass"
+
+
+def test_failing_rows_are_those_the_gates_count(spark, odd):
+    from encore import jobs
+
+    found = jobs.raw_check_failures(spark, odd).toPandas()
+    counted = {}
+    for gate, checks in ((jobs.raw_catalogue_gate, quality.raw_catalogue_checks()),
+                         (jobs.raw_awards_gate, quality.raw_awards_checks())):
+        for row, check in zip(gate(spark, odd).collect(), checks, strict=True):
+            if check.kind != "column_set" and row.unexpected_count:
+                counted[check.rule_id, check.column, check.kind] = row.unexpected_count
+    assert counted and found.groupby(["rule_id", "column_name", "check_kind"]).size().to_dict() == counted
+
+
+def test_failing_rows_carry_value_and_requirement(spark):
+    rows = _clean_catalogue(spark, 3).withColumn("energy", F.when(F.col("source_row_index") == 1, 7.5).otherwise(0.5))
+    found = quality.failing_rows(rows, quality.raw_catalogue_checks(), "listings", "source_row_index").collect()
+    assert [tuple(r) for r in found] == [
+        ("listings", 1, "DQ-S5", "energy", "range", "critical", "Validity", "R3", 7.5)
+    ]
