@@ -21,6 +21,8 @@ from encore import presets as P
 
 CRITICAL, WARNING, INFO = "critical", "warning", "info"
 SEVERITY_RANK = {CRITICAL: 3, WARNING: 2, INFO: 1}
+#: The stages of a batch that have a gate.
+STAGES = ("raw_catalogue", "raw_awards", "prepared_tracks", "prepared_grammys", "prepared_metrics", "prepared_bridge")
 
 
 @dataclass(frozen=True)

@@ -168,7 +168,12 @@ def export_kpis(ws: Workspace, kpi_dir: str, fmt: str = "parquet") -> dict:
 
 
 def run_gates(stage_inputs: dict[str, tuple[DataFrame, list[quality.Check]]], report_dir: str) -> list[dict]:
-    """Run every suite of a gate stage concurrently, save each report, return the summaries."""
+    """Run every suite of a gate stage concurrently, save each report, return the summaries.
+
+    A stage that is not in ``quality.STAGES`` is an error, raised before any suite runs.
+    """
+    if unknown := sorted(set(stage_inputs) - set(quality.STAGES)):
+        raise ValueError(f"unknown gate stage: {', '.join(unknown)}")
     results = run_concurrently({stage: (lambda d=df, c=checks: quality.run_suite(d, c))
                                 for stage, (df, checks) in stage_inputs.items()})
     summaries = []

@@ -117,3 +117,8 @@ def test_failing_rows_carry_value_and_requirement(spark):
     assert [tuple(r) for r in found] == [
         ("listings", 1, "DQ-S5", "energy", "range", "critical", "Validity", "R3", 7.5)
     ]
+
+
+def test_unknown_gate_stage_is_named(tmp_path):
+    with pytest.raises(ValueError, match="raw_concerts"):
+        batch.run_gates({"raw_concerts": (None, [])}, str(tmp_path))
