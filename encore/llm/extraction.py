@@ -8,6 +8,7 @@ that a page with little text or a long comment section follows the layout its ne
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -37,26 +38,33 @@ BREAKS = CONTAINERS | frozenset(
     "html head p h1 h2 h3 h4 h5 h6 li dt dd tr th tbody thead tfoot caption blockquote pre hr address figcaption "
     "summary fieldset legend option".split()
 )
-#: Elements, and words in class, id or role names, that mark text beside the article.
-SIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+#: Elements that stand beside the article.
+SIDE_TAGS = frozenset("nav header footer aside menu dialog".split())
+#: Words in class, id or role names that may mark text beside the article; pages also name wrappers by what they hold.
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer header masthead menu modal nav navbar navigation newsletter notice notices notification popup "
     "promo promotion related replies responses share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+#: Elements that hold an article.
+ARTICLE_TAGS = frozenset(["article", "main"])
 #: Containers with less than this share of a page's plain text get no vote.
 MIN_SHARE = 0.3
 
 
 @dataclass
 class Node:
-    """A container: its generalised path, and whether it or one around it stands beside the article."""
+    """A container: its generalised path, and whether it or one around it stands beside the article.
+
+    ``named`` tells that it is a form or has a name with a side word, which alone does not decide.
+    """
 
     tag: str
     path: str
     parent: int
     side: bool
+    named: bool
     depth: int
     chars: int = 0
 
@@ -65,8 +73,51 @@ class Node:
 class Page:
     """Containers and text blocks of one page, in page order."""
 
-    nodes: list[Node] = field(default_factory=lambda: [Node("", "", -1, False, 0)])
+    nodes: list[Node] = field(default_factory=lambda: [Node("", "", -1, False, False, 0)])
     blocks: list[tuple[str, int]] = field(default_factory=list)
+    #: Characters of each block that stand in links.
+    linked: list[int] = field(default_factory=list)
+
+    def _sums(self, lengths: list[int]) -> list[int]:
+        """For each container the sum over the blocks inside that do not stand beside the article."""
+        sums = [0] * len(self.nodes)
+        for (_, at), length in zip(self.blocks, lengths, strict=True):
+            if not self.nodes[at].side:
+                sums[at] += length
+        for i in range(len(self.nodes) - 1, 0, -1):  # children come after their parent
+            sums[self.nodes[i].parent] += sums[i]
+        return sums
+
+    def _wrappers(self) -> set[str]:
+        """Paths of named containers that hold the article: most of the page's text, and more text than links.
+
+        A page's ``article`` or ``main`` elsewhere shows that such a container is a long comment section or the like.
+        """
+        chars, links, tags = Counter(), Counter(), {}
+        texts = self._sums([len(text) for text, _ in self.blocks])
+        for node, held, linked in zip(self.nodes, texts, self._sums(self.linked), strict=True):
+            if node.named:
+                chars[node.path] += held
+                links[node.path] += linked
+                tags[node.path] = node.tag
+        large = [path for path, held in chars.items() if 2 * held > texts[0] and 2 * links[path] <= held]
+        if not large:
+            return set()
+        articles = {n.path + "/" for n in self.nodes if n.tag in ARTICLE_TAGS and not n.named and not n.side}
+
+        def wraps(path: str) -> bool:
+            apart = [a for a in articles if not f"{path}/".startswith(a)]
+            return tags[path] in ARTICLE_TAGS or not apart or any(a.startswith(f"{path}/") for a in apart)
+
+        return {path for path in large if wraps(path)}
+
+    def settle(self) -> None:
+        """Decide which named containers stand beside the article, and count the plain text of all containers."""
+        wrappers = self._wrappers()
+        for node in self.nodes[1:]:  # a parent comes before its children
+            node.side |= self.nodes[node.parent].side or (node.named and node.path not in wrappers)
+        for node, held in zip(self.nodes, self._sums([len(text) for text, _ in self.blocks]), strict=True):
+            node.chars = held
 
     def votes(self) -> list[tuple[str, float]]:
         """Paths with the share of plain text that they hold; deeper containers win between equals."""
@@ -92,19 +143,21 @@ class Page:
 def parse(html: str) -> Page:
     """Read a page leniently: unknown, unclosed and stray tags are allowed."""
     page, open_nodes, held, last = Page(), [0], [], 0
+    in_link, linked = False, 0  # a link ends with its block, so that an unclosed one does not cover the page
 
     def flush() -> None:
+        nonlocal in_link, linked
         text = SPACE.sub(" ", unescape("".join(held))).strip(" ")
         held.clear()
         if text:
-            at = open_nodes[-1]
-            page.blocks.append((text, at))
-            if not page.nodes[at].side:
-                for k in open_nodes:
-                    page.nodes[k].chars += len(text)
+            page.blocks.append((text, open_nodes[-1]))
+            page.linked.append(min(linked, len(text)))
+        in_link, linked = False, 0
 
     for found in MARKUP.finditer(html):
         held.append(html[last : found.start()])
+        if in_link:
+            linked += found.start() - last
         last = found.end()
         name = found[3]
         if name is None:
@@ -113,6 +166,8 @@ def parse(html: str) -> Page:
         if name not in BREAKS:
             if name == "br":
                 held.append(" ")
+            elif name == "a":
+                in_link = not found[2]
             continue
         flush()
         if name not in CONTAINERS:
@@ -125,12 +180,14 @@ def parse(html: str) -> Page:
             continue
         words = " ".join(a or b or c for a, b, c in NAMES.findall(found[4])).lower() if found[4] else ""
         parent = page.nodes[open_nodes[-1]]
-        side = parent.side or name in SIDE_TAGS or not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
-        label = ".".join([name, *sorted(set(re.sub(r"\d+", "0", words).split()))])
-        page.nodes.append(Node(name, f"{parent.path}/{label}", open_nodes[-1], side, parent.depth + 1))
+        side = parent.side or name in SIDE_TAGS
+        named = name == "form" or (name != "body" and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words)))
+        label = ".".join([name, *sorted(set(re.sub(r"[\d/]+", "0", words).split()))])
+        page.nodes.append(Node(name, f"{parent.path}/{label}", open_nodes[-1], side, named, parent.depth + 1))
         open_nodes.append(len(page.nodes) - 1)
     held.append(html[last:])
     flush()
+    page.settle()
     return page
 
 

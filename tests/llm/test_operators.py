@@ -203,6 +203,23 @@ def test_main_texts(spark):
     assert (found[10], found[11]) == ("", "") and len(found) == 8
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<body class="has-sidebar">{}', '<body><div id="content-sidebar-wrap">{}</div>', '<body><form id="page">{}</form>',
+    '<body><article class="post comments-open">{}</article>', '<body><main><div class="no-comments">{}</div></main>',
+])
+def test_wrappers_named_after_side_text_keep_their_article(wrapper):
+    body = '<h1>Title</h1><p>First long paragraph<p>Second one<div class="sidebar"><a href="/">More</a></div>'
+    page = extraction.parse(wrapper.format(body))
+    assert page.votes() and page.text(None) == "Title\nFirst long paragraph\nSecond one"
+
+
+def test_long_side_text_is_no_article():
+    comments = '<div class="comments">' + "<p>A reader says much" * 9 + "</div>"
+    assert extraction.parse(f"<body><article>Short</article>{comments}").text(None) == "Short"
+    links = '<div class="related">' + "<p><a href='/'>Another page</a>" * 9 + "</div>"
+    assert extraction.parse(f"<body><div>Short</div>{links}").text(None) == "Short"
+
+
 def test_archives_round_trip(spark):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None),
