@@ -1,7 +1,8 @@
 """Main text of web pages by consensus among the pages of a host.
 
-Every page scores its containers by the plain text they hold.  The pages of a host vote, with these scores, on
-generalised paths of tags and classes.  The winning path then names the container to take each page's text from, so
+A page's text is all that does not stand in menus, adverts and the like.  Names of classes only hint at those, since
+pages also name wrappers by what they hold.  So every page votes for the innermost container that holds all its plain
+text, as a generalised path of tags and classes.  The path with most votes tells where the articles of a host stand, so
 that a page with little text or a long comment section follows the layout its neighbours show.
 """
 
@@ -49,8 +50,8 @@ SIDE_WORDS = frozenset(
 )
 #: Elements that hold an article.
 ARTICLE_TAGS = frozenset(["article", "main"])
-#: Containers with less than this share of a page's plain text get no vote.
-MIN_SHARE = 0.3
+#: The host's path shows where a page's article stands if it holds this share of the page's text.
+MIN_SHARE = 0.1
 
 
 @dataclass
@@ -65,7 +66,6 @@ class Node:
     parent: int
     side: bool
     named: bool
-    depth: int
     chars: int = 0
 
 
@@ -73,10 +73,10 @@ class Node:
 class Page:
     """Containers and text blocks of one page, in page order."""
 
-    nodes: list[Node] = field(default_factory=lambda: [Node("", "", -1, False, False, 0)])
+    nodes: list[Node] = field(default_factory=lambda: [Node("", "", -1, False, False)])
     blocks: list[tuple[str, int]] = field(default_factory=list)
-    #: Characters of each block that stand in links.
-    linked: list[int] = field(default_factory=list)
+    #: Characters of each block that stand outside links.
+    unlinked: list[int] = field(default_factory=list)
 
     def _sums(self, lengths: list[int]) -> list[int]:
         """For each container the sum over the blocks inside that do not stand beside the article."""
@@ -88,59 +88,52 @@ class Page:
             sums[self.nodes[i].parent] += sums[i]
         return sums
 
-    def _wrappers(self) -> set[str]:
-        """Paths of named containers that hold the article: most of the page's text, and more text than links.
+    def _wrappers(self, host_path: str | None) -> set[str]:
+        """Paths of named containers that hold the article, as most of the page's text outside links is inside.
 
         A page's ``article`` or ``main`` elsewhere shows that such a container is a long comment section or the like.
+        So does text at the host's path, where a name says nothing else.
         """
-        chars, links, tags = Counter(), Counter(), {}
-        texts = self._sums([len(text) for text, _ in self.blocks])
-        for node, held, linked in zip(self.nodes, texts, self._sums(self.linked), strict=True):
+        held, tags = Counter(), {}
+        sums = self._sums(self.unlinked)
+        for node, chars in zip(self.nodes, sums, strict=True):
+            held[node.path] += chars
             if node.named:
-                chars[node.path] += held
-                links[node.path] += linked
                 tags[node.path] = node.tag
-        large = [path for path, held in chars.items() if 2 * held > texts[0] and 2 * links[path] <= held]
-        if not large:
-            return set()
+        large = [path for path in tags if 2 * held[path] > sums[0]]
         articles = {n.path + "/" for n in self.nodes if n.tag in ARTICLE_TAGS and not n.named and not n.side}
+        at_host = {f"{host_path}/"} if host_path and held[host_path] >= MIN_SHARE * sums[0] else set()
 
         def wraps(path: str) -> bool:
-            apart = [a for a in articles if not f"{path}/".startswith(a)]
+            names = [re.findall("[a-z]+", name) for name in path.rsplit("/", 1)[1].split(".")[1:]]
+            only_side = any(words and SIDE_WORDS.issuperset(words) for words in names)
+            apart = [a for a in (articles | at_host if only_side else articles) if not f"{path}/".startswith(a)]
             return tags[path] in ARTICLE_TAGS or not apart or any(a.startswith(f"{path}/") for a in apart)
 
         return {path for path in large if wraps(path)}
 
-    def settle(self) -> None:
+    def settle(self, host_path: str | None) -> None:
         """Decide which named containers stand beside the article, and count the plain text of all containers."""
-        wrappers = self._wrappers()
+        wrappers = self._wrappers(host_path)
         for node in self.nodes[1:]:  # a parent comes before its children
             node.side |= self.nodes[node.parent].side or (node.named and node.path not in wrappers)
         for node, held in zip(self.nodes, self._sums([len(text) for text, _ in self.blocks]), strict=True):
             node.chars = held
 
-    def votes(self) -> list[tuple[str, float]]:
-        """Paths with the share of plain text that they hold; deeper containers win between equals."""
-        total = self.nodes[0].chars
-        if not total:
-            return []
-        shares: dict[str, float] = {}
-        for node in self.nodes[1:]:
-            if not node.side and node.chars >= MIN_SHARE * total:
-                shares[node.path] = max(shares.get(node.path, 0.0), node.chars / total + 0.01 * min(node.depth, 10))
-        return list(shares.items())
-
-    def text(self, path: str | None) -> str:
-        """The blocks in containers with this path, or with the page's own best where it has none."""
-        if path not in {node.path for node in self.nodes[1:]}:
-            path = max(self.votes(), key=lambda v: (v[1], v[0]), default=("", 0))[0]
-        inside = [False] * len(self.nodes)
-        for i, node in enumerate(self.nodes):  # a parent comes before its children
-            inside[i] = node.path == path or (i > 0 and inside[node.parent])
-        return "\n".join(text for text, at in self.blocks if inside[at] and not self.nodes[at].side)
-
-
-def parse(html: str) -> Page:
+    def vote(self) -> str | None:
+        """The path of the innermost containers that hold all plain text; null without any."""
+        held = Counter()
+        for node in self.nodes:
+            if node.chars and not node.side:
+                held[node.path] += node.chars
+        return max((path for path, chars in held.items() if chars == self.nodes[0].chars), key=len, default=None)
+
+    def text(self) -> str:
+        """All blocks that do not stand beside the article."""
+        return "\n".join(text for text, at in self.blocks if not self.nodes[at].side)
+
+
+def parse(html: str, host_path: str | None = None) -> Page:
     """Read a page leniently: unknown, unclosed and stray tags are allowed."""
     page, open_nodes, held, last = Page(), [0], [], 0
     in_link, linked = False, 0  # a link ends with its block, so that an unclosed one does not cover the page
@@ -151,7 +144,7 @@ def parse(html: str) -> Page:
         held.clear()
         if text:
             page.blocks.append((text, open_nodes[-1]))
-            page.linked.append(min(linked, len(text)))
+            page.unlinked.append(max(len(text) - linked, 0))
         in_link, linked = False, 0
 
     for found in MARKUP.finditer(html):
@@ -183,11 +176,11 @@ def parse(html: str) -> Page:
         side = parent.side or name in SIDE_TAGS
         named = name == "form" or (name != "body" and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words)))
         label = ".".join([name, *sorted(set(re.sub(r"[\d/]+", "0", words).split()))])
-        page.nodes.append(Node(name, f"{parent.path}/{label}", open_nodes[-1], side, named, parent.depth + 1))
+        page.nodes.append(Node(name, f"{parent.path}/{label}", open_nodes[-1], side, named))
         open_nodes.append(len(page.nodes) - 1)
     held.append(html[last:])
     flush()
-    page.settle()
+    page.settle(host_path)
     return page
 
 
@@ -200,22 +193,14 @@ def url_host(url: Column) -> Column:
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "html"):
-            hosts, paths, shares = [], [], []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-                for path, share in parse(html.as_py() or "").votes():
-                    hosts.append(host)
-                    paths.append(path)
-                    shares.append(share)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(shares, pa.float64())],
-                names=["host", "path", "share"],
-            )
+            paths = [parse(html.as_py() or "").vote() for html in batch["html"]]
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(paths, pa.string())], names=["host", "path"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "html"):
-            texts = [parse(html.as_py() or "").text(path.as_py()) for html, path in zip(batch["html"], batch["path"], strict=True)]
+            texts = [parse(html.as_py() or "", path.as_py()).text() for html, path in zip(batch["html"], batch["path"], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )
@@ -230,8 +215,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     scratch = Scratch(pages.sparkSession, "extraction")
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     rows = rows.withColumn("host", url_host(F.col("url")))
-    votes = rows.select("host", "html").mapInArrow(_votes, "host string, path string, share double")
-    totals = votes.groupBy("host", "path").agg(F.round(F.sum("share"), 6).alias("votes"))
+    votes = rows.select("host", "html").mapInArrow(_votes, "host string, path string").filter("path is not null")
+    totals = votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
     # stored, so that Spark knows its size and sends it to all tasks only where it is small
     winners = scratch.materialise(
         totals.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best")).select("host", "best.path"), "paths"

@@ -208,16 +208,28 @@ def test_main_texts(spark):
     '<body><article class="post comments-open">{}</article>', '<body><main><div class="no-comments">{}</div></main>',
 ])
 def test_wrappers_named_after_side_text_keep_their_article(wrapper):
-    body = '<h1>Title</h1><p>First long paragraph<p>Second one<div class="sidebar"><a href="/">More</a></div>'
+    body = '<h1>Title</h1><p>First long paragraph<p>Second one<div class="sidebar">' + '<p><a href="/">More</a>' * 30 + "</div>"
     page = extraction.parse(wrapper.format(body))
-    assert page.votes() and page.text(None) == "Title\nFirst long paragraph\nSecond one"
+    assert page.vote() and page.text() == "Title\nFirst long paragraph\nSecond one"
 
 
 def test_long_side_text_is_no_article():
     comments = '<div class="comments">' + "<p>A reader says much" * 9 + "</div>"
-    assert extraction.parse(f"<body><article>Short</article>{comments}").text(None) == "Short"
+    assert extraction.parse(f"<body><article>Short</article>{comments}").text() == "Short"
     links = '<div class="related">' + "<p><a href='/'>Another page</a>" * 9 + "</div>"
-    assert extraction.parse(f"<body><div>Short</div>{links}").text(None) == "Short"
+    assert extraction.parse(f"<body><div>Short</div>{links}").text() == "Short"
+
+
+def test_main_texts_keep_what_stands_outside_the_usual_container(spark):
+    # made-up pages: long ones with nearly all text in an inner container, a short one, and one with many comments
+    page = "<body><div class=post><h1>Title</h1><div class=body>{}</div></div>{}".format
+    comments = "<div id=comments>" + "<p>A reader says much" * 20 + "</div>"
+    rows = [(i, "http://a.example/", page("<p>" + "long " * 2000, "")) for i in range(5)]
+    rows += [(10, "http://a.example/", page("<p>Short", "")), (11, "http://a.example/", page("<p>" + "text " * 20, comments)),
+             (12, "http://a.example/", "<body><div class=post><div class=body>Teaser</div></div><div>" + "<p>Main part" * 9 + "</div>")]
+    found = {r.page_id: r.text for r in extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == "Title\n" + ("long " * 2000).strip() and found[10] == "Title\nShort"
+    assert found[11] == "Title\n" + ("text " * 20).strip() and found[12] == "\n".join(["Teaser"] + ["Main part"] * 9)
 
 
 def test_archives_round_trip(spark):
