@@ -3,7 +3,8 @@
 Pages that lead to each other are aliases: a canonical link or a refresh in a page names another address of the same
 content, and addresses that differ only in scheme, ``www.`` or ``m.``, query, fragment, a final slash or ``.html``
 are one address.  Connected components over these edges form the alias classes.  A page under a rule has that rule's
-verdict.  Any other page takes its class's: an explicit allow anywhere in the class outranks every block.
+verdict.  Any other page takes its class's: an explicit allow anywhere in the class outranks every block.  The rules
+judge the targets of links too, as a blocked address often has no page of its own in the table.
 """
 
 from __future__ import annotations
@@ -50,22 +51,26 @@ def address(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), short)
 
 
-def linked_address(url: Column, html: Column) -> Column:
-    """The target of a page's canonical link, else of its refresh; null where it has neither."""
-    link = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
-    href = F.regexp_extract(link, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(
-        html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1
+def linked_urls(url: Column, html: Column) -> Column:
+    """The targets of all canonical links and refreshes of a page, as an array of full urls."""
+    links = F.regexp_extract_all(html, F.lit(r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""), F.lit(0))
+    refreshes = F.regexp_extract_all(html, F.lit(r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""), F.lit(0))
+    targets = F.concat(
+        F.transform(links, lambda tag: F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)),
+        F.transform(refreshes, lambda tag: F.regexp_extract(tag, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1)),
     )
-    target = F.when(href != "", href).when(refresh != "", refresh)
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
-    full = (
-        F.when(target.contains("://"), target)
-        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
-        .when(target.startswith("/"), F.concat(F.lit("http://"), host, target))
-        .otherwise(F.concat(F.lit("http://"), host, F.regexp_extract(url_path(url), r"^(.*/)?", 0), target))
-    )
-    return F.when(F.lower(html).rlike("canonical|refresh") & target.isNotNull(), address(url_host(full), url_path(full)))
+
+    def full(target: Column) -> Column:
+        return (
+            F.when(target.contains("://"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("/"), F.concat(F.lit("http://"), host, target))
+            .otherwise(F.concat(F.lit("http://"), host, F.regexp_extract(url_path(url), r"^(.*/)?", 0), target))
+        )
+
+    found = F.transform(F.filter(targets, lambda target: target != ""), full)
+    return F.when(F.lower(html).rlike("canonical|refresh"), F.filter(found, lambda x: url_host(x) != ""))
 
 
 def url_verdicts(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -78,14 +83,21 @@ def url_verdicts(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     scratch = Scratch(pages.sparkSession, "url-filter")
     url, html = F.col("url").cast("string"), F.col("html").cast("string")
     rows = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"),
-                        linked_address(url, html).alias("target"))
+                        F.coalesce(linked_urls(url, html), F.array().cast("array<string>")).alias("links"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("host") != "", address(F.col("host"), F.col("path")))
-    rows = scratch.materialise(rows.withColumns({"rule": rule, "own_verdict": verdict, "node": own}), "pages")
-    classes = components(rows.select(F.col("node").alias("a"), F.col("target").alias("b")), scratch)
-    known = rows.join(classes, "node", "left").withColumn("alias_class", F.coalesce("component", "node", "target"))
-    decided = known.filter("own_verdict is not null").groupBy("alias_class").agg(
-        F.when(F.max(F.col("own_verdict") == "allow"), "allow").otherwise("block").alias("class_verdict")
+    rows = rows.select(
+        "page_id", "host", "path", rule.alias("rule"), verdict.alias("own_verdict"), own.alias("own"),
+        F.transform("links", lambda x: address(url_host(x), url_path(x))).alias("targets"),
+        F.transform("links", lambda x: matching_rule(url_host(x), url_path(x), rules)[1]).alias("link_verdicts"),
+    )
+    # a page without an address stands at its first target
+    rows = scratch.materialise(rows.withColumn("node", F.coalesce("own", F.get("targets", F.lit(0)))).drop("own"), "pages")
+    classes = components(rows.select(F.col("node").alias("a"), F.explode("targets").alias("b")), scratch)
+    known = rows.join(classes, "node", "left").withColumn("alias_class", F.coalesce("component", "node"))
+    verdicts = F.filter(F.concat(F.array("own_verdict"), "link_verdicts"), lambda x: x.isNotNull())
+    decided = known.withColumn("verdicts", verdicts).filter("size(verdicts) > 0").groupBy("alias_class").agg(
+        F.when(F.max(F.array_contains("verdicts", "allow")), "allow").otherwise("block").alias("class_verdict")
     )
     return known.join(decided, "alias_class", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("own_verdict", "class_verdict", F.lit("allow")).alias("verdict")

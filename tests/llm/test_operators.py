@@ -262,6 +262,22 @@ def test_url_verdicts_follow_links(spark):
     assert (found[1].host, found[1].path, found[1].rule, found[8].host) == ("bad.example", "/a", "bad.example/", "")
 
 
+def test_url_verdicts_judge_link_targets_without_a_page(spark):
+    rules = [url_filter.Rule("block", "bad.example", "/"), url_filter.Rule("allow", "good.example", "/")]
+    link = '<link href="{}" rel="canonical">'.format
+    refresh = '<meta content="0; url={}" http-equiv="refresh">'.format
+    rows = [
+        (1, "http://a.example/", link("http://bad.example/x")), (2, "http://b.example/", refresh("http://www.bad.example/y")),
+        (3, "http://c.example/", link("http://c.example/own") + refresh("http://bad.example/z")),
+        (4, "http://d.example/", link("http://bad.example/q") + refresh("http://good.example/")),
+        (5, None, link("http://e.example/") + refresh("http://bad.example/w")), (6, "http://e.example/", ""),
+        (7, "http://f.example/", link("/other")),
+    ]
+    found = {r.page_id: r.verdict for r in url_filter.url_verdicts(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
+    assert [found[i] for i in range(1, 8)] == ["block", "block", "block", "allow", "block", "block", "allow"]
+
+
 def test_words_split_at_text_ends():
     from encore.llm.flat import Words
 
