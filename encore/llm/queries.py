@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import byte_bpe, exact_dedup, extraction, language, near_dedup, packing, quality, toxicity, url_filter, warc
+from encore.llm import (byte_bpe, exact_dedup, extraction, language, license_scan, near_dedup, packing, quality,
+                        source_divergence, toxicity, url_filter, warc)
 from encore.llm.shipping import ship_package
 
 #: Hosts and paths to allow or block.
@@ -79,3 +80,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def url_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed, by rules that follow redirects and canonical links."""
     return url_filter.url_verdicts(table(spark, folder, "pages"), URL_RULES)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return license_scan.scan_licenses(table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that each source overuses."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
