@@ -17,7 +17,10 @@ from encore.operators import (audit, dashboards, kpis, metrics, prepare, profile
                               stats)
 from encore.plans import batch
 from encore.plans.workspace import PREPARED_AWARD_COLUMNS, PREPARED_TRACK_COLUMNS, Workspace
+from encore.session import Scratch, run_concurrently
 from encore.sources import extract
+from encore.sources.csv_files import write_csv
+from encore.sources.files import write_json
 from encore.sources.store import VersionedStore
 
 
@@ -70,12 +73,7 @@ def raw_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prepared_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
-    summaries = batch.run_gates({
-        "prepared_tracks": (ws.prepared_tracks, quality.prepared_track_checks()),
-        "prepared_grammys": (ws.prepared_awards, quality.prepared_award_checks()),
-        "prepared_metrics": (batch.integration_metrics(ws), quality.metrics_checks()),
-        "prepared_bridge": (ws.bridge, quality.link_checks()),
-    }, _out(ws, "reports"))
+    summaries = batch.prepared_gates(ws, _out(ws, "reports"))
     frames = [quality.report_frame(spark, s["results"], s["stage"]) for s in summaries]
     out = frames[0]
     for f in frames[1:]:
@@ -290,7 +288,7 @@ def award_catalogue_presence(spark, source_dir):
 def batch_integration_metrics(spark, source_dir):
     ws = _ws(spark, source_dir)
     m = ws.materialise(batch.integration_metrics(ws), "out/prepared_metrics")
-    batch._write_json(_out(ws, "integration_metrics.json"), m.first().asDict())
+    write_json(spark, _out(ws, "integration_metrics.json"), m.first().asDict())
     return m
 
 
@@ -379,7 +377,7 @@ def warehouse_load(spark, source_dir):
     """Load the warehouse on each call; a rerun finds the rows of the load before it."""
     ws = _ws(spark, source_dir)
     store = VersionedStore(spark, _out(ws, "warehouse"))
-    return batch.warehouse_load(ws, store, summary_path=_out(ws, "load_summary.json").removeprefix("file:"))
+    return batch.warehouse_load(ws, store, summary_path=_out(ws, "load_summary.json"))
 
 
 def gated_batch(spark, source_dir):
@@ -389,6 +387,53 @@ def gated_batch(spark, source_dir):
     return outcome
 
 
+def _redelivered(spark: SparkSession, source_dir: str, batch_id: str) -> Workspace:
+    """A fresh workspace over the later delivery of the catalogue."""
+    later = extract.read_table(spark, source_dir, "catalogue_redelivery")
+    return Workspace(spark, source_dir, batch_id, inputs={"catalogue_listings": later})
+
+
+def gated_batch_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the star tables around the second run of one gated batch, which must leave them as they were."""
+    out = Scratch(spark, "rerun").path
+    store = VersionedStore(spark, f"{out}/warehouse")
+
+    def run(number: int) -> DataFrame:
+        ws = _redelivered(spark, source_dir, "redelivery")
+        return batch.gated_batch(ws, store, f"{out}/reports-{number}", f"{out}/kpis", min_fact_rows=1)[0]
+
+    return batch.rerun_batch(run, store)
+
+
+def simultaneous_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two batches that load one warehouse at the same time: their log entries, and the rows that are live."""
+    store = VersionedStore(spark, f"{Scratch(spark, 'simultaneous').path}/warehouse")
+    ids = ("load-a", "load-b")
+    run_concurrently({i: (lambda b=i: batch.warehouse_load(_redelivered(spark, source_dir, b), store)) for i in ids})
+    tables = batch.star_tables(store)
+    live = [tables[name].groupBy("batch_id").agg(F.count(F.lit(1)).alias(rows))
+            for name, rows in (("fact_track_artist", "live_track_rows"), ("fact_grammy_award", "live_award_rows"))]
+    log = store.read(batch.LOG_NAMESPACE, "etl_batch_log")
+    logged = log.groupBy("batch_id").agg(
+        F.max("status").alias("status"), F.count(F.lit(1)).alias("log_rows"),
+        *(F.max(F.get_json_object(f"target_rows_{when}", "$.fact_track_artist").cast("bigint")).alias(f"track_rows_{when}")
+          for when in ("before", "after")),
+    )
+    for rows in live:
+        logged = logged.join(rows, "batch_id", "left")
+    return logged.fillna(0, ["live_track_rows", "live_award_rows"])
+
+
+def kpi_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All KPI reports and statistics of one loaded warehouse, exported as CSV: their row counts and places."""
+    out = Scratch(spark, "kpi-export").path
+    store = VersionedStore(spark, f"{out}/warehouse")
+    batch.warehouse_load(_redelivered(spark, source_dir, "kpi-export"), store)
+    exports = batch.export_kpis(batch.star_tables(store), f"{out}/kpis")["tables"]
+    return spark.createDataFrame([(name, found["rows"], found["path"]) for name, found in exports.items()],
+                                 "kpi_name string, row_count bigint, location string")
+
+
 # ------------------------------------------------------------------ KPIs
 
 def kpi_integration_coverage(spark, source_dir):
@@ -530,14 +575,14 @@ def match_audit_sample(spark, source_dir):
     sample = audit.audit_sample(ws.bridge_award_artist, ws.fact_grammy_award, ws.dim_year, ws.dim_award_category,
                                 ws.dim_artist)
     sample = ws.materialise(sample, "out/match_audit_sample")
-    sample.coalesce(1).write.mode("overwrite").option("header", True).csv(_out(ws, "match_audit_sheet"))
+    write_csv(sample.coalesce(1), _out(ws, "match_audit_sheet"))
     return sample
 
 
 def match_audit_precision(spark, source_dir):
     ws = _ws(spark, source_dir)
     result = ws.materialise(audit.audit_precision(ws.table("match_reviews")), "out/match_audit_precision")
-    batch._write_json(_out(ws, "match_audit_summary.json"),
+    write_json(spark, _out(ws, "match_audit_summary.json"),
                       audit.audit_summary([r.asDict() for r in result.collect()]))
     return result
 

@@ -46,8 +46,9 @@ def batch_metrics(raw_catalogue: DataFrame, raw_awards: DataFrame, deduped: Data
         F.avg("is_zero_popularity").alias("_zero"),
         F.count_if(F.col("is_primary_song") == 1).alias("primary_song_rows"),
     )
+    raw = raw_awards.agg(F.count(F.lit(1)).alias("rows_grammy_raw"))
     awards = prepared_awards.agg(
-        F.count(F.lit(1)).alias("rows_grammy_raw"),
+        F.count(F.lit(1)).alias("_awards"),
         F.count_if(F.col("is_matched_spotify") == 1).alias("_matched"),
         F.count_if(F.col("is_matched_strict") == 1).alias("_strict"),
         F.count_if(F.col("artist_key").isNotNull() & (F.col("is_matched_spotify") == 0)).alias("unmatched_artist_rows"),
@@ -56,13 +57,13 @@ def batch_metrics(raw_catalogue: DataFrame, raw_awards: DataFrame, deduped: Data
     ties = profile.agg(F.count(F.lit(1)).alias("_artists"), F.count_if(F.col("genre_tie")).alias("_ties"))
     links = bridge.agg(F.count(F.lit(1)).alias("bridge_rows"))
     conf = song_confirmation_rate(prepared_awards).select("song_confirmation_rate_pct")
-    row = cat.crossJoin(awards).crossJoin(dup).crossJoin(tracks).crossJoin(grains).crossJoin(ties) \
+    row = cat.crossJoin(raw).crossJoin(awards).crossJoin(dup).crossJoin(tracks).crossJoin(grains).crossJoin(ties) \
         .crossJoin(links).crossJoin(conf)
     return row.select(
         "rows_spotify_raw", "rows_grammy_raw", "rows_dropped_missing_artist", "rows_dropped_duplicate_grain",
         "fact_track_rows", "duplicate_grain_rows",
-        _pct4(F.col("_matched"), F.col("rows_grammy_raw")).alias("grammy_match_rate_pct"),
-        _pct4(F.col("_strict"), F.col("rows_grammy_raw")).alias("grammy_match_rate_strict_pct"),
+        _pct4(F.col("_matched"), F.col("_awards")).alias("grammy_match_rate_pct"),
+        _pct4(F.col("_strict"), F.col("_awards")).alias("grammy_match_rate_strict_pct"),
         "unmatched_artist_rows", "song_confirmation_rate_pct",
         _pct4(F.col("_ties"), F.col("_artists")).alias("genre_tie_share_pct"),
         _pct4(F.col("_tier_c"), F.col("_matched")).alias("tier_c_share_pct"),

@@ -8,9 +8,7 @@ so its size depends on the rule count, never on the data -- reaches the driver.
 
 from __future__ import annotations
 
-import json
-import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import presets as P
+from encore.sources.files import write_json
 
 CRITICAL, WARNING, INFO = "critical", "warning", "info"
 SEVERITY_RANK = {CRITICAL: 3, WARNING: 2, INFO: 1}
 #: The stages of a batch that have a gate.
 STAGES = ("raw_catalogue", "raw_awards", "prepared_tracks", "prepared_grammys", "prepared_metrics", "prepared_bridge")
 
+#: Bad values that a report shows per check, and those that a scan keeps count of to find them.
+BAD_VALUES, TRACKED_VALUES = 5, 500
+
 
 @dataclass(frozen=True)
 class Check:
@@ -43,9 +45,16 @@ class Check:
     values: tuple = ()
     columns: tuple[str, ...] = ()
     condition: str | None = None
-    dimension: str = "Validity"
-    requirement: str = ""
-    extra: dict = field(default_factory=dict)
+
+    @property
+    def dimension(self) -> str:
+        """What the rule measures; validity unless listed."""
+        return P.RULE_PURPOSES.get(self.rule_id, ("Validity", ""))[0]
+
+    @property
+    def requirement(self) -> str:
+        """The analytical requirements the rule serves, comma-joined."""
+        return P.RULE_PURPOSES.get(self.rule_id, ("Validity", ""))[1]
 
     @property
     def column_name(self) -> str | None:
@@ -57,13 +66,13 @@ class Check:
 
 
 class GateBlocked(RuntimeError):
-    """A critical check failed; the batch must stop."""
+    """Critical checks failed; the batch must stop."""
 
-    def __init__(self, stage: str, failures: list[tuple[str, int]]):
-        self.stage = stage
+    def __init__(self, failures: list[tuple[str, str, int]]):
         self.failures = failures
-        detail = ", ".join(f"{rule} ({count} unexpected)" for rule, count in failures)
-        super().__init__(f"{stage}: critical checks failed: {detail}")
+        self.rules = sorted({rule for _, rule, _ in failures})
+        super().__init__("critical checks failed: " + ", ".join(
+            f"{stage} {rule} ({count} unexpected)" for stage, rule, count in failures))
 
 
 REPORT_SCHEMA = T.StructType([
@@ -99,12 +108,25 @@ def _evaluated_and_unexpected(check: Check) -> tuple[F.Column, F.Column]:
     return evaluated, evaluated & (listed if check.kind == "not_in_set" else ~listed)
 
 
+def _frequent(values: F.Column) -> F.Column:
+    """The most frequent values and their rows, nulls included; its state is bounded and merges between partitions."""
+    return F.call_function("approx_top_k", values, F.lit(BAD_VALUES + 1), F.lit(TRACKED_VALUES))
+
+
 def _row_exprs(i: int, check: Check) -> list[F.Column]:
+    cond, col = F.expr(check.condition) if check.condition else F.lit(True), F.col(check.column)
+    missing = F.count_if(cond & col.isNull()).alias(f"n{i}")
     if check.kind == "mean_range":
-        cond, col = F.expr(check.condition) if check.condition else F.lit(True), F.col(check.column)
-        return [F.count_if(cond & col.isNotNull()).alias(f"e{i}"), F.avg(F.when(cond, col)).alias(f"m{i}")]
+        return [missing, F.count_if(cond & col.isNotNull()).alias(f"e{i}"), F.avg(F.when(cond, col)).alias(f"m{i}")]
     evaluated, unexpected = _evaluated_and_unexpected(check)
-    return [F.count_if(evaluated).alias(f"e{i}"), F.count_if(unexpected).alias(f"u{i}")]
+    exprs = [missing, F.count_if(evaluated).alias(f"e{i}"), F.count_if(unexpected).alias(f"u{i}")]
+    if check.kind != "not_null":
+        exprs.append(_frequent(F.when(unexpected, col)).alias(f"b{i}"))
+    return exprs
+
+
+def _bad_values(found: list | None) -> list[dict]:
+    return [{"value": r["item"], "rows": r["count"]} for r in found or [] if r["item"] is not None][:BAD_VALUES]
 
 
 def failing_rows(df: DataFrame, checks: list[Check], source_table: str, row_column: str) -> DataFrame:
@@ -132,61 +154,59 @@ def _success(evaluated: int, unexpected: int, mostly: float) -> bool:
 
 
 def run_suite(df: DataFrame, checks: list[Check]) -> list[dict]:
-    """Evaluate a suite; returns one result dict per check, in suite order."""
-    row_checks = [(i, c) for i, c in enumerate(checks) if c.kind in ("not_null", "range", "in_set", "not_in_set",
-                                                                    "mean_range")]
-    values: dict[str, object] = {}
-    if row_checks:
-        exprs = [e for i, c in row_checks for e in _row_exprs(i, c)]
-        values = df.agg(*exprs).first().asDict()
+    """Evaluate a suite; returns one result dict per check, in suite order.
+
+    All row checks share one scan, which also counts missing values and finds the most frequent bad ones.
+    """
+    exprs = [e for i, c in enumerate(checks) if c.kind not in ("unique", "column_set") for e in _row_exprs(i, c)]
+    values = df.agg(*exprs).first().asDict() if exprs else {}
     results = []
     for i, check in enumerate(checks):
-        if check.kind in ("not_null", "range", "in_set", "not_in_set"):
-            evaluated, unexpected = int(values[f"e{i}"]), int(values[f"u{i}"])
-            success = _success(evaluated, unexpected, check.mostly)
-            observed = None
-        elif check.kind == "mean_range":
-            evaluated = int(values[f"e{i}"])
+        evaluated, unexpected, missing = values.get(f"e{i}", 0), values.get(f"u{i}", 0), values.get(f"n{i}", 0)
+        observed, bad = None, _bad_values(values.get(f"b{i}"))
+        success = _success(evaluated, unexpected, check.mostly)
+        if check.kind == "mean_range":
             observed = values[f"m{i}"]
-            inside = observed is None or (
+            success = observed is None or (
                 (check.min_value is None or observed >= check.min_value)
                 and (check.max_value is None or observed <= check.max_value)
             )
-            unexpected = 0 if inside else 1
-            success = bool(inside)
+            unexpected = int(not success)
         elif check.kind == "unique":
             scope = df.filter(F.expr(check.condition)) if check.condition else df
             counts = scope.groupBy(*check.columns).agg(F.count(F.lit(1)).alias("n"))
+            repeated = F.when(F.col("n") > 1, F.concat_ws("|", *check.columns))
             row = counts.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
                 F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dups"),
+                F.coalesce(F.sum(F.when(F.array_contains(F.array(*(F.col(c).isNull() for c in check.columns)), True),
+                                        F.col("n"))), F.lit(0)).alias("missing"),
+                F.max_by(repeated, "n").alias("most"), F.max("n").alias("times"),
             ).first()
-            evaluated, unexpected = int(row["rows"]), int(row["dups"])
+            evaluated, unexpected, missing = row["rows"], row["dups"], row["missing"]
+            bad = [{"value": row["most"], "rows": row["times"]}] if unexpected else []
             success = _success(evaluated, unexpected, check.mostly)
-            observed = None
         elif check.kind == "column_set":
-            expected = set(check.columns)
-            actual = set(df.columns)
-            evaluated, unexpected = 0, 0
+            expected, actual = set(check.columns), set(df.columns)
             success = actual == expected
             observed = {"missing": sorted(expected - actual), "unexpected": sorted(actual - expected)}
-        else:
-            raise ValueError(f"unknown check kind {check.kind}")
         results.append({
             "rule_id": check.rule_id,
             "column_name": check.column_name,
             "check_kind": check.kind,
             "severity": check.severity,
-            "mostly": float(check.mostly),
-            "evaluated_count": evaluated,
-            "unexpected_count": unexpected,
-            "unexpected_percent": (100.0 * unexpected / evaluated) if evaluated else 0.0,
-            "success": bool(success),
             "dimension": check.dimension,
             "requirement": check.requirement,
+            "mostly": float(check.mostly),
             "min_value": check.min_value,
             "max_value": check.max_value,
+            "evaluated_count": evaluated,
+            "missing_count": missing,
+            "unexpected_count": unexpected,
+            "unexpected_percent": (100.0 * unexpected / evaluated) if evaluated else 0.0,
+            "bad_values": bad,
             "observed": observed,
+            "success": bool(success),
         })
     return results
 
@@ -214,77 +234,59 @@ def stage_summary(stage: str, results: list[dict]) -> dict:
     }
 
 
-def save_report(path: str, summary: dict) -> None:
-    """Save one stage report as JSON (a small file written by the driver)."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(summary, fh, indent=2, default=str)
+def save_report(spark: SparkSession, path: str, summary: dict) -> None:
+    """Save one stage report as JSON."""
+    write_json(spark, path, summary)
 
 
-def enforce(summary: dict) -> None:
-    """Raise ``GateBlocked`` naming failed critical rules and their counts."""
-    failures = [(r["rule_id"], r["unexpected_count"]) for r in summary["results"]
+def enforce(*summaries: dict) -> None:
+    """Raise ``GateBlocked`` if critical checks failed, naming the stages, rules and counts."""
+    failures = [(s["stage"], r["rule_id"], r["unexpected_count"]) for s in summaries for r in s["results"]
                 if not r["success"] and r["severity"] == CRITICAL]
     if failures:
-        raise GateBlocked(summary["stage"], failures)
+        raise GateBlocked(failures)
 
 
 # ------------------------------------------------------------------ suites
 
 def raw_catalogue_checks() -> list[Check]:
     return [
-        Check("DQ-S1", "not_null", "track_id",
-              dimension="Completeness", requirement="R1,R2,R3"),
-        Check("DQ-S2", "not_null", "artists", mostly=0.999,
-              dimension="Completeness", requirement="R1,R2,R3"),
-        Check("DQ-S6", "not_null", "track_genre", mostly=0.999,
-              dimension="Completeness", requirement="R2"),
-        Check("DQ-S3", "range", "popularity", min_value=0, max_value=100,
-              dimension="Validity", requirement="R1"),
-        Check("DQ-S4", "range", "duration_ms", severity=WARNING, mostly=0.99, min_value=1, max_value=600000,
-              dimension="Validity", requirement="R1"),
-        Check("DQ-S5", "range", "danceability", min_value=0, max_value=1,
-              dimension="Validity", requirement="R3"),
-        Check("DQ-S5", "range", "energy", min_value=0, max_value=1,
-              dimension="Validity", requirement="R3"),
-        Check("DQ-S5", "range", "valence", min_value=0, max_value=1,
-              dimension="Validity", requirement="R3"),
-        Check("DQ-S7", "column_set", columns=P.CATALOGUE_COLUMNS,
-              dimension="Completeness", requirement="R1,R2,R3"),
+        Check("DQ-S1", "not_null", "track_id"),
+        Check("DQ-S2", "not_null", "artists", mostly=0.999),
+        Check("DQ-S6", "not_null", "track_genre", mostly=0.999),
+        Check("DQ-S3", "range", "popularity", min_value=0, max_value=100),
+        Check("DQ-S4", "range", "duration_ms", severity=WARNING, mostly=0.99, min_value=1, max_value=600000),
+        Check("DQ-S5", "range", "danceability", min_value=0, max_value=1),
+        Check("DQ-S5", "range", "energy", min_value=0, max_value=1),
+        Check("DQ-S5", "range", "valence", min_value=0, max_value=1),
+        Check("DQ-S7", "column_set", columns=P.CATALOGUE_COLUMNS),
     ]
 
 
 def raw_awards_checks(max_year: int | None = None) -> list[Check]:
     max_year = max_year or date.today().year
     return [
-        Check("DQ-G1", "not_null", "year",
-              dimension="Validity", requirement="R3,R4"),
-        Check("DQ-G1", "range", "year", min_value=1958, max_value=max_year,
-              dimension="Validity", requirement="R3,R4"),
-        Check("DQ-G2", "not_null", "category",
-              dimension="Completeness", requirement="R4"),
-        Check("DQ-G3", "in_set", "winner", values=("True", "False"),
-              dimension="Validity", requirement="R3,R4"),
-        Check("DQ-G4", "not_null", "nominee", severity=WARNING, mostly=0.995,
-              dimension="Completeness", requirement="R4"),
-        Check("DQ-G5", "not_null", "artist", severity=WARNING, mostly=0.60,
-              dimension="Completeness", requirement="R1,R2,R3"),
+        Check("DQ-G1", "not_null", "year"),
+        Check("DQ-G1", "range", "year", min_value=1958, max_value=max_year),
+        Check("DQ-G2", "not_null", "category"),
+        Check("DQ-G3", "in_set", "winner", values=("True", "False")),
+        Check("DQ-G4", "not_null", "nominee", severity=WARNING, mostly=0.995),
+        Check("DQ-G5", "not_null", "artist", severity=WARNING, mostly=0.60),
     ]
 
 
 def prepared_track_checks() -> list[Check]:
     return [
-        Check("DQ-P1", "not_null", "track_id", dimension="Completeness"),
-        Check("DQ-P2", "not_null", "artist_key", dimension="Completeness"),
+        Check("DQ-P1", "not_null", "track_id"),
+        Check("DQ-P2", "not_null", "artist_key"),
         Check("DQ-P3", "range", "popularity", min_value=0, max_value=100),
         Check("DQ-P4", "range", "danceability", min_value=0, max_value=1),
         Check("DQ-P4", "range", "energy", min_value=0, max_value=1),
         Check("DQ-P4", "range", "valence", min_value=0, max_value=1),
         Check("DQ-P5", "in_set", "is_grammy_artist", values=(0, 1)),
-        Check("DQ-G8", "in_set", "genre_family", values=P.GENRE_FAMILIES, dimension="Consistency"),
+        Check("DQ-G8", "in_set", "genre_family", values=P.GENRE_FAMILIES),
         Check("DQ-P13", "mean_range", "is_zero_popularity", severity=WARNING, min_value=0, max_value=0.20),
-        Check("DQ-G10", "unique", columns=("song_key", "artist_key"), condition="is_primary_song = 1",
-              dimension="Uniqueness"),
+        Check("DQ-G10", "unique", columns=("song_key", "artist_key"), condition="is_primary_song = 1"),
     ]
 
 
@@ -292,27 +294,24 @@ def prepared_award_checks(max_year: int | None = None) -> list[Check]:
     max_year = max_year or date.today().year
     return [
         Check("DQ-P6", "range", "year", min_value=1958, max_value=max_year),
-        Check("DQ-P7", "not_null", "category", dimension="Completeness"),
+        Check("DQ-P7", "not_null", "category"),
         Check("DQ-P8", "in_set", "winner_flag", values=(0, 1)),
-        Check("DQ-P9", "not_null", "artist_key", severity=WARNING, mostly=0.60, dimension="Completeness"),
-        Check("DQ-G6", "in_set", "match_method", values=P.MATCH_METHODS, dimension="Consistency"),
-        Check("DQ-G7", "in_set", "artist_source", values=P.ARTIST_SOURCES, dimension="Consistency"),
-        Check("DQ-G13", "in_set", "recognition_tier", values=P.RECOGNITION_TIERS, dimension="Consistency"),
-        Check("DQ-G9", "not_null", "category_family", dimension="Completeness"),
-        Check("DQ-G9", "in_set", "category_family", values=P.CATEGORY_FAMILIES, mostly=0.90, dimension="Consistency"),
-        Check("DQ-G14", "in_set", "recognition_tier", values=("none",), condition="match_method = 'none'",
-              dimension="Consistency"),
-        Check("DQ-G14", "not_in_set", "recognition_tier", values=("none",), condition="match_method != 'none'",
-              dimension="Consistency"),
+        Check("DQ-P9", "not_null", "artist_key", severity=WARNING, mostly=0.60),
+        Check("DQ-G6", "in_set", "match_method", values=P.MATCH_METHODS),
+        Check("DQ-G7", "in_set", "artist_source", values=P.ARTIST_SOURCES),
+        Check("DQ-G13", "in_set", "recognition_tier", values=P.RECOGNITION_TIERS),
+        Check("DQ-G9", "not_null", "category_family"),
+        Check("DQ-G9", "in_set", "category_family", values=P.CATEGORY_FAMILIES, mostly=0.90),
+        Check("DQ-G14", "in_set", "recognition_tier", values=("none",), condition="match_method = 'none'"),
+        Check("DQ-G14", "not_in_set", "recognition_tier", values=("none",), condition="match_method != 'none'"),
     ]
 
 
 def metrics_checks(min_fact_rows: int = 100_000, max_fact_rows: int = 10_000_000) -> list[Check]:
     return [
-        Check("DQ-P10", "range", "duplicate_grain_rows", min_value=0, max_value=0, dimension="Uniqueness"),
+        Check("DQ-P10", "range", "duplicate_grain_rows", min_value=0, max_value=0),
         Check("DQ-P11", "range", "grammy_match_rate_pct", severity=WARNING, min_value=25, max_value=100),
-        Check("DQ-P12", "range", "fact_track_rows", min_value=min_fact_rows, max_value=max_fact_rows,
-              dimension="Volume"),
+        Check("DQ-P12", "range", "fact_track_rows", min_value=min_fact_rows, max_value=max_fact_rows),
         Check("DQ-P14", "range", "grammy_match_rate_pct", severity=WARNING, min_value=40, max_value=100),
         Check("DQ-P15", "range", "song_confirmation_rate_pct", severity=INFO, min_value=0, max_value=100),
         Check("DQ-P16", "range", "genre_tie_share_pct", severity=WARNING, min_value=0, max_value=15),
@@ -322,6 +321,6 @@ def metrics_checks(min_fact_rows: int = 100_000, max_fact_rows: int = 10_000_000
 
 def link_checks(placeholders=P.PLACEHOLDER_KEYS) -> list[Check]:
     return [
-        Check("DQ-G11", "unique", columns=("award_bk", "artist_key"), dimension="Uniqueness"),
-        Check("DQ-G12", "not_in_set", "artist_key", values=tuple(placeholders), dimension="Consistency"),
+        Check("DQ-G11", "unique", columns=("award_bk", "artist_key")),
+        Check("DQ-G12", "not_in_set", "artist_key", values=tuple(placeholders)),
     ]

@@ -66,7 +66,9 @@ class Workspace:
     """Raw, prepared and star tables of one batch over ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, batch_id: str = "batch-1",
-                 enable_fuzzy: bool = False, fuzzy_threshold: float = 95.0):
+                 enable_fuzzy: bool = False, fuzzy_threshold: float = 95.0,
+                 inputs: dict[str, DataFrame] | None = None):
+        self.inputs = inputs or {}  # tables that take the place of those in the folder
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.batch_id = batch_id
@@ -92,6 +94,8 @@ class Workspace:
         return self.scratch.materialise(df, name)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.inputs:
+            return self.inputs[name]
         return extract.read_table(self.spark, self.source_dir, name)
 
     # ------------------------------------------------------------------ raw

@@ -186,3 +186,46 @@ STAR_TABLES: tuple[str, ...] = (
     "dim_artist", "dim_genre", "dim_year", "dim_award_category",
     "fact_track_artist", "fact_grammy_award", "bridge_award_artist",
 )
+
+#: What each quality rule measures, and the analytical requirements it serves: R1 popularity of recognised artists, R2
+#: their genres, R3 their audio profile over time, R4 the most awarded artists and their place in the catalogue.
+RULE_PURPOSES = {
+    "DQ-S1": ("Completeness", "R1,R2,R3"),
+    "DQ-S2": ("Completeness", "R1,R2,R3"),
+    "DQ-S3": ("Validity", "R1"),
+    "DQ-S4": ("Validity", "R1"),
+    "DQ-S5": ("Validity", "R3"),
+    "DQ-S6": ("Completeness", "R2"),
+    "DQ-S7": ("Completeness", "R1,R2,R3"),
+    "DQ-G1": ("Validity", "R3,R4"),
+    "DQ-G2": ("Completeness", "R4"),
+    "DQ-G3": ("Validity", "R3,R4"),
+    "DQ-G4": ("Completeness", "R4"),
+    "DQ-G5": ("Completeness", "R1,R2,R3"),
+    "DQ-G6": ("Validity", "R2,R3,R4"),
+    "DQ-G7": ("Validity", "R4"),
+    "DQ-G8": ("Completeness", "R2"),
+    "DQ-G9": ("Completeness", "R4"),
+    "DQ-G10": ("Uniqueness", "R1"),
+    "DQ-G11": ("Uniqueness", "R1,R2"),
+    "DQ-G12": ("Validity", "R1,R2,R3,R4"),
+    "DQ-G13": ("Validity", "R1,R2,R3,R4"),
+    "DQ-G14": ("Consistency", "R1,R2,R3,R4"),
+    "DQ-P1": ("Uniqueness", "R1"),
+    "DQ-P2": ("Completeness", "R1,R2"),
+    "DQ-P3": ("Validity", "R1"),
+    "DQ-P4": ("Validity", "R3"),
+    "DQ-P5": ("Validity", "R1,R2"),
+    "DQ-P6": ("Validity", "R3,R4"),
+    "DQ-P7": ("Completeness", "R4"),
+    "DQ-P8": ("Validity", "R3"),
+    "DQ-P9": ("Completeness", "R1,R2"),
+    "DQ-P10": ("Uniqueness", "R1"),
+    "DQ-P11": ("Consistency", "R1,R2,R3"),
+    "DQ-P12": ("Completeness", "R1"),
+    "DQ-P13": ("Validity", "R1"),
+    "DQ-P14": ("Consistency", "R1,R2"),
+    "DQ-P15": ("Consistency", "R1"),
+    "DQ-P16": ("Consistency", "R2"),
+    "DQ-P17": ("Validity", "R2"),
+}

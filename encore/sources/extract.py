@@ -1,16 +1,19 @@
 """Source readers and the raw contracts of the catalogue and awards tables.
 
 Readers bind columns by name and never infer types: Parquet inputs are cast to
-the contract types, CSV inputs are read with a schema built from their header.
+the contract types, CSV inputs are read with them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import presets as P
+from encore.sources.csv_files import PLACE, file_headers, number_lines, read_csv
 
 
 class ContractError(ValueError):
@@ -28,25 +31,21 @@ def _require(df: DataFrame, required: tuple[str, ...], source: str) -> None:
         raise ContractError(f"{source} is missing contract columns: {', '.join(missing)}")
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Header CSV read with contract types bound by column name.
+def read_catalogue_csv(spark: SparkSession, path: str, materialise: Callable[[DataFrame, str], DataFrame],
+                       multi_line: bool = True) -> DataFrame:
+    """The catalogue's source columns and ``source_row_index`` from one or many CSV files.
 
-    Only an empty field is null; texts such as 'N/A' or 'NULL' stay text.
-    Columns outside ``schema`` are read as text.
+    The index is the column of that name or the first one if its header is empty; without either in every file, lines
+    are numbered from 0 over all files.  Fails naming every source column that no file has.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    by_name = {f.name: f.dataType for f in schema.fields}
-    bound = T.StructType([T.StructField(c, by_name.get(c, T.StringType())) for c in header])
-    return (
-        spark.read.schema(bound)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    index = T.StructField("source_row_index", T.LongType())
+    lines = read_csv(spark, path, T.StructType([*P.CATALOGUE_SOURCE_SCHEMA.fields, index]), multi_line,
+                     unnamed="source_row_index")
+    _require(lines, P.CATALOGUE_SOURCE_COLUMNS, f"catalogue export {path}")
+    indexed = all("source_row_index" in names or names[:1] == ("",) for names in file_headers(spark, path))
+    if indexed:
+        return lines.drop(*PLACE)
+    return number_lines(lines.drop("source_row_index"), "source_row_index", materialise)
 
 
 def duration_minutes(duration_ms: F.Column) -> F.Column:

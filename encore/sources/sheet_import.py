@@ -6,9 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions import text as X
-from encore.operators.star import dense_keys
+from encore.session import Scratch
+from encore.sources.csv_files import number_lines, read_csv
 from encore.sources.store import VersionedStore
 
 SHEET_COLUMNS = ("year", "title", "published_at", "updated_at", "category", "nominee", "artist", "workers", "img",
@@ -19,58 +21,35 @@ class SheetImportError(RuntimeError):
     """The sheet cannot replace the source table."""
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The sheet as text, numbered 1.. in line order (file, then position in file)."""
-    raw = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("nullValue", "").schema(", ".join(f"`{c}` string" for c in _header(spark, path)))
-        .csv(path)
-    )
-    located = raw.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    return located
+def import_awards_sheet(spark: SparkSession, sheet_path: str, store: VersionedStore, namespace: str = "source",
+                        scratch: Scratch | None = None, multi_line: bool = True) -> DataFrame:
+    """Replace the awards source table with the sheet, once their row counts agree.
 
-
-def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.option("header", True).csv(path).columns
-
-
-def import_awards_sheet(spark: SparkSession, sheet_path: str, store: VersionedStore,
-                        namespace: str = "source", scratch=None) -> DataFrame:
-    """Replace the awards source table with the sheet and reconcile counts.
-
-    ``source_row_number`` is the 1-based line position; ``winner`` is true
-    exactly when its trimmed, lower-cased text is 'true'.  A blank winner
-    fails the import before anything is written; the table and file counts
-    must agree after the replace.
+    ``source_row_number`` is the line's position from 1 over all files; ``winner`` is true exactly when its trimmed,
+    lower-cased text is 'true'.  A blank winner or a lost row fails the import, and the table stays as it was.  Sheets
+    without line breaks inside texts can be split among tasks with ``multi_line=False``.
     """
-    located = read_sheet(spark, sheet_path)
-    materialise = scratch.materialise if scratch is not None else _no_scratch(spark)
-    numbered = dense_keys(located, ["_file", "_block", "_pos"], "source_row_number", materialise, "sheet_rows")
-    stats = numbered.agg(F.count(F.lit(1)).alias("rows"), F.count_if(X.is_blank(F.col("winner"))).alias("blank"))
-    row = stats.first()
-    if row["blank"]:
-        raise SheetImportError(f"{row['blank']} sheet rows have an empty winner; source table left unchanged")
-    table = numbered.select(
+    materialise = (scratch or Scratch(spark, "import")).materialise
+    lines = read_csv(spark, sheet_path, T.StructType([T.StructField(c, T.StringType()) for c in SHEET_COLUMNS]), multi_line)
+    if missing := [c for c in SHEET_COLUMNS if c not in lines.columns]:
+        raise SheetImportError(f"the sheet lacks {', '.join(missing)}")
+    numbered = number_lines(lines, "source_row_number", materialise, first=1)
+    sheet = numbered.agg(F.count(F.lit(1)).alias("rows"), F.count_if(X.is_blank(F.col("winner"))).alias("blank")).first()
+    if sheet["blank"]:
+        raise SheetImportError(f"{sheet['blank']} sheet rows have an empty winner; source table left unchanged")
+    base = store.latest(namespace)
+    version, staged = store.stage(namespace, {"award_nominations": numbered.select(
         "source_row_number", F.col("year").try_cast("int").alias("year"),
         *[c for c in SHEET_COLUMNS if c not in ("year", "winner")],
         (F.lower(X.ws_trim(F.col("winner"))) == "true").alias("winner"),
-    )
-    staged = store.replace(namespace, {"award_nominations": table})["award_nominations"]
-    summary = staged.agg(
+    )})
+    summary = staged["award_nominations"].agg(
         F.count(F.lit(1)).alias("rows_in_table"), F.min("year").alias("min_year"), F.max("year").alias("max_year"),
         F.count_distinct("winner").alias("distinct_winners"),
-    ).select(F.lit(row["rows"]).cast("bigint").alias("rows_in_file"), "rows_in_table", "min_year", "max_year",
+    ).select(F.lit(sheet["rows"]).cast("bigint").alias("rows_in_file"), "rows_in_table", "min_year", "max_year",
              "distinct_winners")
-    check = summary.first()
-    if check["rows_in_file"] != check["rows_in_table"]:
-        raise SheetImportError(f"table has {check['rows_in_table']} rows, file {check['rows_in_file']}")
+    rows = summary.first()["rows_in_table"]
+    if rows != sheet["rows"]:
+        raise SheetImportError(f"table has {rows} rows, file {sheet['rows']}; source table left unchanged")
+    store.publish(namespace, version, base, {"award_nominations": rows})
     return summary
-
-
-def _no_scratch(spark: SparkSession):
-    from encore.session import Scratch
-
-    return Scratch(spark, "import").materialise

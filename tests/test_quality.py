@@ -122,3 +122,39 @@ def test_failing_rows_carry_value_and_requirement(spark):
 def test_unknown_gate_stage_is_named(tmp_path):
     with pytest.raises(ValueError, match="raw_concerts"):
         batch.run_gates({"raw_concerts": (None, [])}, str(tmp_path))
+
+
+def _result(spark, rows, schema, *checks):
+    return quality.run_suite(spark.createDataFrame(rows, schema), list(checks))
+
+
+def test_each_kind_of_check_counts_its_failures(spark):
+    rows = [("x", 1, 0.5), ("y", 2, None), ("y", 2, 3.5), (None, 7, 9.0), ("z", 7, 9.0)]
+    found = _result(
+        spark, rows, "t string, i int, d double",
+        quality.Check("A", "in_set", "t", values=("x", "y")),
+        quality.Check("B", "not_in_set", "t", values=("y",)),
+        quality.Check("C", "unique", columns=("t", "i")),
+        quality.Check("D", "mean_range", "d", min_value=0, max_value=5),
+        quality.Check("E", "range", "d", max_value=5, condition="i = 7"),
+        quality.Check("F", "not_null", "t", mostly=0.8),
+    )
+    columns = ("evaluated_count", "missing_count", "unexpected_count", "success")
+    assert [tuple(r[c] for c in columns) for r in found] == [
+        (4, 1, 1, False), (4, 1, 2, False), (5, 1, 2, False), (4, 1, 1, False), (2, 0, 2, False), (5, 1, 1, True)]
+    assert [r["bad_values"] for r in found] == [
+        [{"value": "z", "rows": 1}], [{"value": "y", "rows": 2}], [{"value": "y|2", "rows": 2}], [],
+        [{"value": 9.0, "rows": 2}], []]
+    assert found[3]["observed"] == 5.5
+
+
+def test_reports_show_the_most_frequent_bad_values(spark):
+    rows = [(v,) for v in range(100, 130) for _ in range(v - 99)]
+    bad = _result(spark, rows, "v int", quality.Check("A", "range", "v", max_value=10))[0]["bad_values"]
+    assert bad == [{"value": v, "rows": v - 99} for v in range(129, 124, -1)]
+
+
+def test_every_rule_states_its_dimension_and_requirements():
+    checks = (quality.raw_catalogue_checks() + quality.raw_awards_checks() + quality.prepared_track_checks()
+              + quality.prepared_award_checks() + quality.metrics_checks() + quality.link_checks())
+    assert {c.rule_id for c in checks} == set(P.RULE_PURPOSES) and all(c.requirement for c in checks)

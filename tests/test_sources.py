@@ -1,12 +1,18 @@
-"""Contract readers and the awards sheet import."""
+"""Contract readers, CSV files, exports, the versioned store and the awards sheet import."""
 
 from __future__ import annotations
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import presets as P
-from encore.sources import extract, sheet_import
-from encore.sources.store import VersionedStore
+from encore.session import Scratch, run_concurrently
+from encore.sources import csv_files, extract, sheet_import
+from encore.sources.export import export_tables
+from encore.sources.store import Conflict, VersionedStore
 
 
 def _write(path, text):
@@ -14,15 +20,68 @@ def _write(path, text):
     return str(path)
 
 
-def test_csv_binds_by_header_and_keeps_text(spark, tmp_path):
-    header = ",".join(reversed(P.CATALOGUE_SOURCE_COLUMNS)) + ",source_row_index,extra"
-    values = ["4", "0.1", "1", "5", "pop", "120.0", "-5.0", "0.1", "0.1", "0.1", "0.5", "0.5", "0.5", "False",
-              "180000", "50", "Song", "Album", "N/A", "id1"]
-    csv = _write(tmp_path / "c.csv", header + "\n" + ",".join(values) + ",0,zzz\n")
-    df = extract.catalogue_extract(extract.read_csv_by_header(spark, csv, P.CATALOGUE_SOURCE_SCHEMA))
-    row = df.first()
-    assert (row.track_id, row.artists, row.popularity, row.duration_min) == ("id1", "N/A", 50, 3.0)
-    assert df.columns == list(P.CATALOGUE_COLUMNS)
+# Made-up listings with what CSV can spoil: quotes, separators, line breaks, outer spaces, empty and null texts.
+TEXTS = ['a "quoted" name', "one, two; three", "line\nbreak", "carriage\r\nreturn", " outer  spaces ", "N/A", "NULL", "\\", '"', "",
+         None, "Ünï 日本"]
+
+
+@pytest.fixture(scope="module")
+def listings(spark):
+    rows = [(f"id{i}", TEXTS[i % 12], TEXTS[(i * 5 + 1) % 12], "Song", i, 1000 * i, i % 2 == 0, 0.1 * i, 0.5, 0.5, 0.1, 0.1, 0.1,
+             -5.0, 120.0, "pop", 1, 1, 0.0, 4, 10 + i) for i in range(40)]
+    schema = T.StructType([*P.CATALOGUE_SOURCE_SCHEMA.fields, T.StructField("source_row_index", T.LongType())])
+    return spark.createDataFrame(rows, schema)
+
+
+def _rows(df, *columns):
+    """Rows in index order, with empty texts as null, since CSV keeps one kind of empty field."""
+    return [tuple(None if v == "" else v for v in r) for r in df.select("source_row_index", *columns)
+            .orderBy("source_row_index").collect()]
+
+
+@pytest.mark.parametrize("files", [1, 20])
+@pytest.mark.parametrize("layout", ["named", "unnamed", "none"])
+def test_catalogue_csv_gives_the_table_back(spark, tmp_path, listings, files, layout):
+    ordered = listings.repartitionByRange(files, "source_row_index").sortWithinPartitions("source_row_index")
+    source = [F.col(c) for c in reversed(P.CATALOGUE_SOURCE_COLUMNS)]
+    index = {"named": [F.col("source_row_index")], "unnamed": [F.col("source_row_index").alias("")], "none": []}[layout]
+    csv_files.write_csv(ordered.select(*index, *source, F.lit("x").alias("extra")), str(tmp_path / "csv"))
+    stored = Scratch(spark, "csv-test").materialise
+    found = extract.catalogue_extract(extract.read_catalogue_csv(spark, str(tmp_path / "csv"), stored))
+    assert found.columns == list(P.CATALOGUE_COLUMNS)
+    expected = listings if layout != "none" else listings.withColumn("source_row_index", F.col("source_row_index") - 10)
+    assert _rows(found, *P.CATALOGUE_SOURCE_COLUMNS) == _rows(expected, *P.CATALOGUE_SOURCE_COLUMNS)
+
+
+def test_files_of_one_export_may_order_their_columns_differently(spark, tmp_path):
+    _write(tmp_path / "1.csv", "a,b\n1,x\n2,\"y\nz\"\n")
+    _write(tmp_path / "2.csv", "\ufeffb,other,a\nw,?,3\n")
+    _write(tmp_path / "3.csv", "")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    lines = csv_files.read_csv(spark, str(tmp_path), schema)
+    numbered = csv_files.number_lines(lines, "n", Scratch(spark, "csv-test").materialise)
+    assert sorted(map(tuple, numbered.select("n", "a", "b").collect())) == [(0, 1, "x"), (1, 2, "y\nz"), (2, 3, "w")]
+
+
+def test_unsplit_and_split_reading_number_lines_alike(spark, tmp_path):
+    _write(tmp_path / "1.csv", "a\n" + "".join(f"{i}\n" for i in range(3000)))
+    _write(tmp_path / "2.csv", "a\n" + "".join(f"{i}\n" for i in range(3000, 5000)))
+    schema = T.StructType([T.StructField("a", T.LongType())])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        for multi_line in (True, False):
+            lines = csv_files.read_csv(spark, str(tmp_path), schema, multi_line)
+            numbered = csv_files.number_lines(lines, "n", Scratch(spark, "csv-test").materialise)
+            assert numbered.filter("n = a").count() == numbered.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_missing_catalogue_columns_are_named(spark, tmp_path):
+    path = _write(tmp_path / "c.csv", "artists,track_id\nA,1\n")
+    with pytest.raises(extract.ContractError, match="album_name, track_name"):
+        extract.read_catalogue_csv(spark, path, Scratch(spark, "csv-test").materialise)
 
 
 def test_sheet_import_numbers_rows_and_reconciles(spark, tmp_path):
@@ -46,13 +105,38 @@ def test_sheet_import_refuses_empty_winner(spark, tmp_path):
     assert store.current_version("source") is None
 
 
-def test_export_tables_writes_files_and_summary(spark, tmp_path):
-    import json
+def test_exports_read_back_with_their_values(spark, tmp_path, listings):
+    tables = {"listings": listings.fillna("-").replace("", "-"), "numbers": spark.range(12).toDF("x"),
+              "nothing": spark.createDataFrame([], "k string, v int")}
+    summary = export_tables(tables, str(tmp_path))
+    assert {name: found["rows"] for name, found in summary["tables"].items()} == {"listings": 40, "numbers": 12, "nothing": 0}
+    saved = json.loads((tmp_path / "summary.json").read_text())
+    assert len(saved["tables"]["numbers"]["preview"]) == 5 and saved["tables"]["nothing"]["preview"] == []
+    for name, table in tables.items():
+        read = spark.read.schema(table.schema).options(header=True, escape='"', multiLine=True).csv(str(tmp_path / name))
+        assert sorted(map(tuple, read.collect())) == sorted(map(tuple, table.collect()))
+    header = spark.read.option("header", True).csv(str(tmp_path / "nothing"))
+    assert header.columns == ["k", "v"]
+
+
+def test_a_writer_that_was_overtaken_must_look_again(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path))
+    base = store.latest("n")
+    (first, _), (second, _) = (store.stage("n", {"t": spark.range(k)}) for k in (1, 2))
+    store.publish("n", first, base, {"t": 1})
+    with pytest.raises(Conflict):
+        store.publish("n", second, base)
+    assert store.latest("n").rows == {"t": 1} and store.read("n", "t").count() == 1
+    store.publish("n", second, store.latest("n"))
+    assert store.read("n", "t").count() == 2
+
+
+def test_updates_at_the_same_time_all_count(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path))
 
-    from encore.sources.export import export_tables
+    def add(value):
+        row = spark.createDataFrame([(value,)], "v int")
+        store.update("n", lambda base: {"t": row if base.version is None else store.read("n", "t", base).union(row)})
 
-    tables = {"a": spark.range(12).toDF("x"), "b": spark.createDataFrame([("p", 1)], "k string, v int")}
-    summary = export_tables(tables, str(tmp_path), fmt="csv")
-    assert summary["tables"]["a"]["rows"] == 12 and len(summary["tables"]["a"]["preview"]) == 5
-    assert json.loads((tmp_path / "summary.json").read_text())["tables"]["b"]["rows"] == 1
-    assert spark.read.option("header", True).csv(str(tmp_path / "b")).first().k == "p"
+    run_concurrently({i: (lambda v=i: add(v)) for i in range(5)})
+    assert sorted(r.v for r in store.read("n", "t").collect()) == list(range(5))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from encore import presets as P
-from encore.operators import star
+from encore.operators import quality, star
 from encore.plans import batch
 from encore.plans.workspace import Workspace
 from encore.session import Scratch
@@ -82,7 +83,9 @@ def test_gated_batch_blocks_without_publishing(spark, sf001, tmp_path):
     assert (row.track_fact_rows, row.award_fact_rows, row.bridge_rows) == (0, 0, 0)
     assert store.current_version(batch.STAR_NAMESPACE) is None
     assert not os.path.exists(tmp_path / "kpis")
-    assert len(os.listdir(tmp_path / "reports")) == 6
+    saved = {p.stem for p in (tmp_path / "reports").glob("*.json")}
+    assert saved == {*quality.STAGES, "blocked"}
+    assert "prepared_metrics DQ-P12 (1 unexpected)" in details["blocked"]
 
 
 def _clean_folder(spark, source, target):
@@ -108,7 +111,7 @@ def test_gated_batch_success_and_rerun(spark, sf001, tmp_path):
     first = batch.gated_batch(ws, store, str(tmp_path / "reports"), kpi_dir, min_fact_rows=1)[0].first()
     assert first.status == "success" and first.blocked_rules == []
     assert first.track_fact_rows == ws.fact_track_artist.count()
-    assert len([p for p in os.listdir(kpi_dir) if not p.endswith(".json")]) == 15
+    assert len([p for p in os.listdir(kpi_dir) if not p.endswith((".json", ".crc"))]) == 16
     assert os.path.exists(os.path.join(kpi_dir, "kpi_summary.json"))
     rerun, details = batch.gated_batch(ws, store, str(tmp_path / "reports"), kpi_dir, min_fact_rows=1)
     assert rerun.first() == first
@@ -127,3 +130,38 @@ def test_plans_have_no_cartesian_products(spark, sf001):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_a_failed_raw_gate_ends_the_batch_before_integration(spark, sf001, tmp_path):
+    listings = spark.read.parquet(f"{sf001}/catalogue_redelivery.parquet").withColumn("popularity", F.lit(101))
+    ws = Workspace(spark, sf001, "faulty", inputs={"catalogue_listings": listings})
+    store = VersionedStore(spark, str(tmp_path / "wh"))
+    outcome, details = batch.gated_batch(ws, store, str(tmp_path / "reports"), str(tmp_path / "kpis"), min_fact_rows=1)
+    assert outcome.first().blocked_rules == ["DQ-S3"] and "cascade" not in ws._built
+    assert not (tmp_path / "kpis").exists() and store.read(batch.LOG_NAMESPACE, "etl_batch_log") is None
+    report = json.loads((tmp_path / "reports" / "raw_catalogue.json").read_text())
+    failed = next(r for r in report["results"] if r["rule_id"] == "DQ-S3")
+    assert failed["bad_values"] == [{"value": 101, "rows": listings.count()}]
+
+
+def test_fingerprints_ignore_order_and_notice_a_changed_value(spark):
+    rows = [(i, f"n{i % 3}", None if i % 4 else 0.5) for i in range(50)]
+    table = spark.createDataFrame(rows, "a int, b string, c double")
+    changed = spark.createDataFrame([*rows[:-1], (49, "n1", 0.25)], "a int, b string, c double")
+    assert batch.fingerprint(table) == batch.fingerprint(table.orderBy(F.desc("a")).repartition(5))
+    assert batch.fingerprint(table) != batch.fingerprint(changed) and batch.fingerprint(table)[0] == 50
+
+
+def test_a_rerun_that_changes_a_table_is_an_error(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path))
+
+    def run(number):
+        """A made-up load whose second run changes one value."""
+        tables = {name: spark.createDataFrame([(number if name == "dim_year" else 1,)], "v int") for name in P.STAR_TABLES}
+        version, _ = store.stage(batch.STAR_NAMESPACE, tables)
+        store.publish(batch.STAR_NAMESPACE, version, store.latest(batch.STAR_NAMESPACE), dict.fromkeys(P.STAR_TABLES, 1))
+        return spark.createDataFrame([("success",)], "status string")
+
+    with pytest.raises(star.LoadError, match="dim_year"):
+        batch.rerun_batch(run, store)
+    assert {tuple(r)[1:] for r in batch.rerun_batch(lambda number: run(1), store).collect()} == {("success", 1, 1, 1)}
