@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore import presets as P
 from encore.functions import text as X
-from encore.operators import (audit, dashboards, kpis, metrics, prepare, profile, quality, reconcile, resolve, star,
+from encore.operators import (audit, dashboards, fuzzy, kpis, metrics, prepare, profile, quality, reconcile, resolve, star,
                               stats)
 from encore.plans import batch
 from encore.plans.workspace import PREPARED_AWARD_COLUMNS, PREPARED_TRACK_COLUMNS, Workspace
@@ -249,12 +249,24 @@ def nominee_fallback_match(spark, source_dir):
 
 
 def fuzzy_artist_match(spark, source_dir):
-    from encore.operators import fuzzy
-
     ws = _ws(spark, source_dir)
     return fuzzy.best_fuzzy_match(fuzzy.fuzzy_candidates(ws.cascade), ws.index)
 
 
+def fuzzy_recognition_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue artists who gain award recognition when fuzzy matching is switched on.
+
+    Fuzzy matching only links awards that the other steps leave unmatched, so the links it adds are all that differs
+    from a batch without it.
+    """
+    ws = _ws(spark, source_dir)
+    links = fuzzy.best_fuzzy_match(fuzzy.fuzzy_candidates(ws.cascade), ws.index)
+    tier = X.recognition_tier(F.lit("fuzzy"), F.col("artist_source"), F.col("category"), F.col("category_family"))
+    added = ws.matched_awards.join(links, "source_row_number").select(
+        F.col("fuzzy_key").alias("artist_key"), "award_bk", tier.alias("recognition_tier"))
+    return resolve.recognition_change(ws.bridge, added, ws.prepared_tracks)
+
+
 def award_match_cascade(spark, source_dir):
     return _ws(spark, source_dir).cascade.select(
         "source_row_number", "artist_key", "matched_keys", "match_method", "artist_source", "credit_artist_count",

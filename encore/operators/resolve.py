@@ -349,3 +349,21 @@ def catalogue_presence(awards_keys: DataFrame, tracks: DataFrame) -> DataFrame:
         "source_row_number", "artist_key",
         F.coalesce(F.col("spotify_track_count"), F.lit(0)).cast("bigint").alias("spotify_track_count"),
     )
+
+
+def recognition_change(bridge_rows: DataFrame, new_links: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Artists whose award count grows when ``new_links`` join the links of ``bridge_rows``.
+
+    Returns count and flags before (``_off``) and after (``_on``) and the artist's rows in ``tracks``.  Only artists with
+    a new tier A or B link are looked up, so the work grows with the new links and not with the catalogue.
+    """
+    columns = ("artist_key", "award_bk", "recognition_tier")
+    gained = new_links.filter(F.col("recognition_tier").isin("A", "B")).select(*columns)
+    artists = gained.select("artist_key").distinct()
+    before = bridge_rows.select(*columns).join(artists, "artist_key", "left_semi")
+    names = {"artist_grammy_awards": "awards", "is_grammy_artist": "recognised", "is_grammy_artist_strict": "strict"}
+    off, on = (recognition_by_artist(links).select("artist_key", *(F.col(c).alias(f"{n}_{state}") for c, n in names.items()))
+               for links, state in ((before, "off"), (before.unionByName(gained), "on")))
+    rows = tracks.join(artists, "artist_key", "left_semi").groupBy("artist_key").agg(F.count(F.lit(1)).alias("track_rows"))
+    changed = on.join(off, "artist_key", "left").fillna(0).join(rows, "artist_key").filter("awards_on > awards_off")
+    return changed.select("artist_key", *(f"{n}_{state}" for n in names.values() for state in ("off", "on")), "track_rows")

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 
 import model
+import pytest
+
 from encore.operators import fuzzy
+from encore.plans.workspace import Workspace
 
 
 def test_lcs_matches_dynamic_programming():
@@ -23,7 +26,9 @@ def test_documented_score(spark):
     assert row.fuzzy_key == "billie eilish" and abs(row.fuzzy_score - 96.296296) < 1e-4
 
 
-def test_blocked_join_equals_brute_force(spark):
+@pytest.mark.parametrize("common", [200, 2])
+def test_blocked_join_equals_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(fuzzy, "COMMON", common)
     rnd = random.Random(11)
     syllables = ["ka", "lo", "mi", "ra", "th", "el", "on", "dr", "qu", "ax", "ve", "ni"]
 
@@ -64,3 +69,38 @@ def test_blocked_join_equals_brute_force(spark):
             want[i] = (best[1], round(best[0], 9))
     assert got == want
     assert want, "the comparison needs some fuzzy hits"
+
+
+def test_a_name_part_that_all_share_makes_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "COMMON", 20)
+    # Made-up names with one common part each.
+    rnd = random.Random(4)
+    keys = sorted({"orchestra of " + "".join(rnd.choices("abcdefghijklmnop", k=9)) for _ in range(1500)})
+    index = spark.createDataFrame([(k, k) for k in keys], "match_key string, artist_key string")
+    cands = spark.createDataFrame([(i, " ".join(sorted((k[:-1] + "z").split()))) for i, k in enumerate(keys)],
+                                  "source_row_number long, c_text string")
+    pairs = fuzzy.sharing_pairs(cands, index, 95.0)
+    assert pairs.count() < 40 * len(keys)
+    assert fuzzy.best_fuzzy_match(cands, index).count() == len(keys)
+
+
+def test_equal_short_keys_are_found_however_many(spark):
+    index = spark.createDataFrame([("abba", f"abba {i}") for i in range(300)], "match_key string, artist_key string")
+    cands = spark.createDataFrame([(1, "abba")], "source_row_number long, c_text string")
+    assert fuzzy.similar_keys(cands, index).count() == 300
+
+
+def test_recognition_change_equals_two_full_batches(spark, sf001):
+    from encore import jobs
+
+    found = {tuple(r) for r in jobs.fuzzy_recognition_change(spark, sf001).collect()}
+    columns = ("artist_key", "artist_grammy_awards", "is_grammy_artist", "is_grammy_artist_strict")
+    off, on = (Workspace.of(spark, sf001, enable_fuzzy=switch).prepared_tracks.select(*columns).toPandas()
+               for switch in (False, True))
+    rows = off.groupby("artist_key").size()
+    flags = [t.drop_duplicates().set_index("artist_key") for t in (off, on)]
+    both = flags[0].join(flags[1], lsuffix="_off", rsuffix="_on")
+    changed = both[both.artist_grammy_awards_off != both.artist_grammy_awards_on]
+    assert len(changed) and found == {
+        (key, *(int(r[f"{c}_{state}"]) for c in columns[1:] for state in ("off", "on")), int(rows[key]))
+        for key, r in changed.iterrows()}
