@@ -2,13 +2,14 @@
 value distributions, numeric summaries, validity, temporal coverage,
 cross-source overlap, spelling variants and classifier coverage.
 
-Per-column statistics are computed by unpivoting the columns into
-(column, value) rows and grouping once, so adding a column never adds a scan.
+Exact distinct counts scan one column each, all at the same time; other
+statistics of all columns share a scan.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,26 +33,29 @@ def _as_text(df: DataFrame, cols: list[str]) -> F.Column:
     return F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
 
 
+def _distinct_counts(df: DataFrame, approximate: bool) -> DataFrame:
+    """Column number, rows, filled rows and distinct values of every column."""
+    if approximate:
+        columns = [F.struct(F.lit(i).alias("i"), F.count(F.lit(1)).alias("_rows"), F.count(c).alias("non_null"),
+                            F.approx_count_distinct(c, 0.01).alias("distinct_values")) for i, c in enumerate(df.columns)]
+        return df.agg(F.array(*columns).alias("s")).select(F.inline("s"))
+    counts = [df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.lit(i).alias("i"), F.coalesce(F.sum("n"), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+        F.count("v").alias("distinct_values")) for i, c in enumerate(df.columns)]
+    return reduce(DataFrame.unionAll, counts)
+
+
 def column_structure(df: DataFrame, table_name: str, contract: tuple[str, ...], approximate: bool = False) -> DataFrame:
-    """Type, filled and null counts, distinct count, null share, contract membership."""
-    spark = df.sparkSession
-    cols = df.columns
-    distinct = (lambda c: F.approx_count_distinct(c, 0.01)) if approximate else F.count_distinct
-    stats = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)],
-        *[distinct(F.col(c)).alias(f"d_{i}") for i, c in enumerate(cols)],
-    )
-    types = spark.createDataFrame(
+    """Type, filled and null counts, distinct count, null share, contract membership.
+
+    The exact count reads each column by itself and groups its values, so no row is copied per column.
+    """
+    types = df.sparkSession.createDataFrame(
         [(i, c, t, c in contract) for i, (c, t) in enumerate(df.dtypes)],
         "i int, column_name string, data_type string, in_contract boolean",
     )
-    unpivoted = stats.select(
-        "_rows",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"n_{i}").alias("non_null"),
-                                     F.col(f"d_{i}").alias("distinct_values")) for i in range(len(cols))])).alias("s"),
-    ).select("_rows", "s.*")
-    joined = unpivoted.join(F.broadcast(types), "i")
+    joined = _distinct_counts(df, approximate).join(F.broadcast(types), "i")
     return joined.select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.col("non_null").cast("bigint").alias("non_null"),
@@ -114,37 +118,49 @@ def categorical(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
     )
 
 
+#: Rank error of the sketch that brackets a median, as a share of the rows: one in so many.
+SKETCH_ACCURACY = 20_000
+
+
 def numeric(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
-    """Count, extremes, mean, exact median and sample standard deviation per column.
+    """Count, extremes, mean, exact median and sample standard deviation per column; nulls are ignored.
 
-    The median comes from a value histogram: counts per (column, value) are
-    aggregated across the cluster, a running count over each column's sorted
-    distinct values finds the middle rank(s), and their values are averaged.
-    No task ever holds more than one column's distinct values.
+    The median is selected in two scans.  The first one brackets it between two quantiles of a sketch, whose rank error
+    is bounded.  The second one counts the values below the bracket and those of each value inside, which hold about one
+    in 5,000 rows; the middle ranks are read off these.
     """
-    values = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols
-    ])).alias("s")).select("s.*")
-    v = F.col("value")
-    moments = values.groupBy("column_name").agg(
-        F.count(v).alias("count"), F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("stddev"),
-    )
-    hist = values.filter(v.isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.withColumn("upto", F.sum("c").over(running)).join(moments.select("column_name", "count"), "column_name")
-    lo_rank = F.floor((F.col("count") + 1) / 2)
-    hi_rank = F.ceil((F.col("count") + 1) / 2)
-
-    def covers(rank: F.Column) -> F.Column:
-        return (F.col("upto") - F.col("c") < rank) & (F.col("upto") >= rank)
-
-    middle = cum.filter(covers(lo_rank) | covers(hi_rank)).groupBy("column_name").agg(
-        F.avg(F.when(covers(lo_rank), v)).alias("_lo"), F.avg(F.when(covers(hi_rank), v)).alias("_hi")
-    ).select("column_name", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
-    return moments.join(middle, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"), "column_name", "count", "min", "max", "mean", "median", "stddev"
-    )
+    value = {c: F.col(c).cast("double") for c in cols}
+    around = F.array(*(F.lit(0.5 + side * 2 / SKETCH_ACCURACY) for side in (-1, 1)))
+    stats = df.agg(F.array(*(F.struct(
+        F.lit(c).alias("column_name"), F.count(v).alias("count"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+        F.percentile_approx(v, around, SKETCH_ACCURACY).alias("bracket"),
+    ) for c, v in value.items())).alias("s")).select(F.inline("s")).collect()
+    inside, below = [], []
+    for row in stats:
+        if row["count"]:
+            v, (low, high) = value[row["column_name"]], row["bracket"]
+            name = F.lit(row["column_name"]).alias("column_name")
+            inside.append(F.when(v.between(low, high), F.struct(name, v.alias("value"))))
+            below.append(F.struct(name, F.count_if(v < low).alias("below")))
+    moments = df.sparkSession.createDataFrame(
+        [(r["column_name"], r["count"], r["min"], r["max"], r["mean"], r["stddev"]) for r in stats],
+        "column_name string, count bigint, min double, max double, mean double, stddev double")
+    columns = (F.lit(table_name).alias("table_name"), "column_name", "count", "min", "max", "mean", "median", "stddev")
+    if not inside:
+        return moments.withColumn("median", F.lit(None).cast("double")).select(*columns)
+    counts = df.select(F.explode(F.array_compact(F.array(*inside))).alias("s")).groupBy("s.column_name", "s.value").agg(
+        F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("column_name").orderBy("value")) + F.col("below")
+    ranked = counts.join(df.agg(F.array(*below).alias("s")).select(F.inline("s")), "column_name").join(
+        moments.select("column_name", "count"), "column_name").withColumn("upto", upto)
+
+    def at(rank: F.Column) -> F.Column:
+        return F.min(F.when(F.col("upto") >= rank, F.col("value")))
+
+    middle = ranked.groupBy("column_name").agg(
+        ((at(F.floor((F.col("count") + 1) / 2)) + at(F.ceil((F.col("count") + 1) / 2))) / 2).alias("median"))
+    return moments.join(middle, "column_name", "left").select(*columns)
 
 
 def validity(df: DataFrame, table_name: str, predicates: dict[str, F.Column]) -> DataFrame:
