@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from encore import presets as P
 from encore.functions import text as X
-from encore.operators import (audit, dashboards, fuzzy, kpis, metrics, prepare, profile, quality, reconcile, resolve, star,
-                              stats)
+from encore.operators import (audit, compare, dashboards, fuzzy, kpis, metrics, prepare, profile, quality, reconcile,
+                              resolve, similar, star, stats)
 from encore.plans import batch
 from encore.plans.workspace import PREPARED_AWARD_COLUMNS, PREPARED_TRACK_COLUMNS, Workspace
 from encore.session import Scratch, run_concurrently
@@ -82,6 +82,21 @@ def prepared_gate(spark: SparkSession, source_dir: str) -> DataFrame:
                       "unexpected_count", "success")
 
 
+def requirement_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the data supports each analytical requirement, by all checks of all gates."""
+    ws = _ws(spark, source_dir)
+    reports = _out(ws, "reports")
+    return quality.requirement_readiness(spark, batch.raw_gates(ws, reports) + batch.prepared_gates(ws, reports))
+
+
+def delivery_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the listings of a later catalogue delivery differ from the ones before, column by column."""
+    ws = _ws(spark, source_dir)
+    before, after = (prepare.keep_first(prepare.drop_keyless(ws.table(name))).drop("dropped_duplicates")
+                     for name in ("catalogue_listings", "catalogue_redelivery"))
+    return compare.compare_deliveries(before, after, ("track_id", "track_genre"))
+
+
 # ------------------------------------------------------------ preparation
 
 def keyless_listing_drop(spark, source_dir):
@@ -267,6 +282,12 @@ def fuzzy_recognition_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolve.recognition_change(ws.bridge, added, ws.prepared_tracks)
 
 
+def similar_artist_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artists that the catalogue may spell in several ways."""
+    ws = _ws(spark, source_dir)
+    return similar.similar_artists(ws.prepared_tracks, Scratch(spark, "similar").materialise)
+
+
 def award_match_cascade(spark, source_dir):
     return _ws(spark, source_dir).cascade.select(
         "source_row_number", "artist_key", "matched_keys", "match_method", "artist_source", "credit_artist_count",

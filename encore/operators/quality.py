@@ -234,6 +234,20 @@ def stage_summary(stage: str, results: list[dict]) -> dict:
     }
 
 
+def requirement_readiness(spark: SparkSession, summaries: list[dict]) -> DataFrame:
+    """Per analytical requirement, the number of rules that serve it and which of them failed, by severity."""
+    checks = spark.createDataFrame(
+        [(r["rule_id"], r["requirement"], r["severity"], r["success"]) for s in summaries for r in s["results"]],
+        "rule_id string, requirements string, severity string, success boolean",
+    ).withColumn("requirement", F.explode(F.split("requirements", ",")))
+    failed = {s: F.sort_array(F.collect_set(F.when(~F.col("success") & (F.col("severity") == s), F.col("rule_id"))))
+              for s in SEVERITY_RANK}
+    worst = F.coalesce(*(F.when(F.size(f"failed_{s}") > 0, F.lit(s)) for s in SEVERITY_RANK))
+    return checks.groupBy("requirement").agg(
+        F.count_distinct("rule_id").alias("rules"), *(rules.alias(f"failed_{s}") for s, rules in failed.items())
+    ).withColumn("worst_severity", worst)
+
+
 def save_report(spark: SparkSession, path: str, summary: dict) -> None:
     """Save one stage report as JSON."""
     write_json(spark, path, summary)
