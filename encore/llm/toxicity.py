@@ -2,7 +2,9 @@
 
 Terms are words and word beginnings, hashed to 64 bits.  Besides a weight each term has a short factor vector, and
 the products of the vectors score pairs: an insult next to a group's name can count for more than both alone.
-Terms whose link to the label is weaker than chance would explain get no weights, so long texts gather no noise.
+Terms are learned in two steps.  Those linked to the label on their own come first.  What they leave unexplained is then
+tested for every two terms together, so that words which are neutral alone are found by their company.  Links that chance
+would explain count in neither step, so long texts gather no noise.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ STEMS = (5, 7)
 FACTORS, ROUNDS, RATE, DECAY = 4, 200, 0.05, 2e-3
 #: Terms need this many documents, and this many standard errors between the label and its mean.
 MIN_DOCS, MIN_ERRORS = 4, 4.5
-#: The model's size: the terms with the clearest link.
-MAX_TERMS = 400
+#: How many standard errors a pair's link must exceed the links of both its terms alone.
+PAIR_MARGIN = 3
+#: Terms whose pairs are counted at once.
+BLOCK_TERMS = 1024
 THRESHOLD = 0.3
 
 
@@ -53,6 +57,13 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def logits(self, rows: np.ndarray, at: np.ndarray, n_rows: int) -> np.ndarray:
+        """The log odds of each row from distinct pairs of a row and a place in ``terms``."""
+        found = self.bias + np.bincount(rows, self.weights[at], n_rows)
+        for factor in self.factors.T:
+            found += (np.bincount(rows, factor[at], n_rows) ** 2 - np.bincount(rows, factor[at] ** 2, n_rows)) / 2
+        return found
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance of the label for each text."""
         terms, rows = hashed_terms(texts)
@@ -61,11 +72,7 @@ class FactorizationMachine:
             at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
             known = self.terms[at] == terms
             pairs = np.unique(rows[known] * len(self.terms) + at[known])
-            rows, at = np.divmod(pairs, len(self.terms))
-            logits += np.bincount(rows, self.weights[at], len(texts))
-            for factor in self.factors.T:
-                sums = np.bincount(rows, factor[at], len(texts))
-                logits += (sums**2 - np.bincount(rows, factor[at] ** 2, len(texts))) / 2
+            logits = self.logits(*np.divmod(pairs, len(self.terms)), len(texts))
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
@@ -81,10 +88,68 @@ def fit(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, prior: float) -
     errors = (np.bincount(at, labels[rows]) - docs * mean) / np.sqrt(docs * mean * (1 - mean))
     chosen = (docs >= MIN_DOCS) & (errors >= min(MIN_ERRORS, 0.9 * errors[docs >= MIN_DOCS].max(initial=0)))
     chosen &= errors > 2
-    if chosen.sum() > MAX_TERMS:
-        chosen &= errors >= np.sort(errors[chosen])[-MAX_TERMS]
-    if not chosen.any():
-        return none
+    model = _descend(distinct, at, rows, labels, chosen, prior) if chosen.any() else none
+    company = paired_terms(at, rows, docs, labels, _seen(model, distinct, at, rows, labels, prior))
+    if company.any():
+        chosen |= company
+        model = _descend(distinct, at, rows, labels, chosen, prior)
+    return model
+
+
+def _seen(model: FactorizationMachine, distinct: np.ndarray, at: np.ndarray, rows: np.ndarray, labels: np.ndarray,
+          prior: float) -> np.ndarray:
+    """The model's score of each row, moved from the label's share in all data to that among the rows."""
+    place = np.full(len(distinct), -1)
+    place[np.searchsorted(distinct, model.terms)] = np.arange(len(model.terms))
+    held = place[at] >= 0
+    logits = model.logits(rows[held], place[at[held]], len(labels))
+    return 1 / (1 + np.exp(-np.clip(logits - _logit(prior) + _logit(labels.mean()), -30, 30)))
+
+
+def paired_terms(at: np.ndarray, rows: np.ndarray, docs: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Whether each term belongs to a pair that goes with the label more than chance and both its terms alone explain.
+
+    The link of a pair is the sum of what ``scores`` leave unexplained in rows with both terms, in standard errors.
+    """
+    left = (labels - scores).astype(np.float32)
+    spread = np.maximum(scores * (1 - scores), 0.01).astype(np.float32)
+    found = np.zeros(len(docs), bool)
+    # A pair needs as many rows as could reach the least link that counts, if all had the label.
+    mean = labels.mean()
+    able = np.flatnonzero(np.bincount(at, labels[rows], len(docs)) >= max(MIN_DOCS, MIN_ERRORS**2 * mean / (1 - mean)))
+    least = np.sqrt(2 * np.log(max(len(able), 2) ** 2 / 0.02))
+    place = np.full(len(docs), -1)
+    place[able] = np.arange(len(able))
+    order = np.argsort(place[at], kind="stable")
+    places, owners = place[at][order], rows[order]
+
+    def block(start: int) -> np.ndarray:
+        first, last = np.searchsorted(places, [start, start + BLOCK_TERMS])
+        x = np.zeros((len(labels), min(BLOCK_TERMS, len(able) - start)), np.float32)
+        x[owners[first:last], places[first:last] - start] = 1
+        return x
+
+    def links(x: np.ndarray, y: np.ndarray | None = None) -> np.ndarray:
+        if y is None:
+            return (left @ x) / np.sqrt(np.maximum(spread @ x, 1e-6))
+        return (x.T @ (left[:, None] * y)) / np.sqrt(np.maximum(x.T @ (spread[:, None] * y), 0.5))
+
+    starts = range(0, len(able), BLOCK_TERMS)
+    for one in starts:
+        x = block(one)
+        for other in starts[one // BLOCK_TERMS :]:
+            y = block(other)
+            alone = np.maximum(np.maximum(links(x), 0)[:, None], np.maximum(links(y), 0)[None, :])
+            strong = links(x, y) >= np.maximum(least, alone + PAIR_MARGIN)
+            found[able[one : one + x.shape[1]][strong.any(axis=1)]] = True
+            found[able[other : other + y.shape[1]][strong.any(axis=0)]] = True
+    return found
+
+
+def _descend(distinct: np.ndarray, at: np.ndarray, rows: np.ndarray, labels: np.ndarray, chosen: np.ndarray,
+             prior: float) -> FactorizationMachine:
+    """Fit weights and factors of the ``chosen`` terms."""
+    mean = labels.mean()
     place = np.cumsum(chosen) - 1
     held = chosen[at]
     x = np.zeros((len(labels), int(chosen.sum())), np.float32)

@@ -172,6 +172,21 @@ def test_toxicity_on_held_out_rows(spark, none):
     assert toxicity.toxicity_scores(none, labels).count() == 0
 
 
+def test_toxicity_of_two_words_that_are_neutral_alone(spark):
+    rng = random.Random(2)  # made-up words: a text is toxic with both or neither
+    words, rows = [a + b for a in WORDS for b in WORDS], []
+    for i in range(2000):
+        one, other = rng.random() < 0.5, rng.random() < 0.5
+        text = rng.choices(words, k=40) + ["gorvan"] * one + ["plimtex"] * other
+        rows.append((i, " ".join(rng.sample(text, len(text))), int(one == other)))
+    found = {r.doc_id: r for r in toxicity.toxicity_scores(
+        spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"),
+        spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")).collect()}
+    scores = {y: [found[i].score for i, _, label in rows if label == y and found[i].held_out] for y in (0, 1)}
+    won = np.mean([a > b for a in scores[1] for b in scores[0]])
+    assert won > 0.9
+
+
 def test_languages_of_held_out_rows(spark, none):
     rng = random.Random(7)
     other = ["".join(reversed(w)) + "ó" for w in WORDS]
@@ -232,6 +247,20 @@ def test_main_texts_keep_what_stands_outside_the_usual_container(spark):
     assert found[11] == "Title\n" + ("text " * 20).strip() and found[12] == "\n".join(["Teaser"] + ["Main part"] * 9)
 
 
+def test_pages_of_a_host_tell_menus_and_footers_without_names(spark):
+    # made-up pages with class names that say nothing, copies of one page, and a host with too few pages to tell
+    page = ("<body><div class=x1><a href=/>Home</a> <a href=/n>News</a></div><div class=x2><h1>Title {0}</h1><p>Lead {0}"
+            "<ul><li>Point</ul></div><div class=x3>All rights reserved</div>").format
+    rows = [(i, "http://a.example/", page(i)) for i in range(20)] + [(i, "http://a.example/", page("copy")) for i in range(20, 60)]
+    rows += [(100, "http://b.example/", page("few")), (101, "http://c.example/", None)]
+    found = {r.page_id: r.text for r in extraction.main_texts(
+        spark.createDataFrame([(*r, "p", 0) for r in rows], "page_id long, url string, html string, path string, repeated int")).collect()}
+    assert all(found[i].split("\n")[:2] == [f"Title {i}", f"Lead {i}"] for i in range(20))
+    assert all(found[i].startswith("Title copy\nLead copy") and "rights" not in found[i] for i in range(20, 60))
+    assert "Home News" not in found[3] and "Home News" in found[100] and found[101] == ""
+    assert extraction.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_archives_round_trip(spark):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None),
