@@ -12,14 +12,16 @@ from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from encore.session import Scratch
 
 MIN_WORDS = 50
-#: Least number of rows for estimates of a group's own; smaller groups are pooled, by language, then overall.
+#: Least number of rows for estimates of a group's own.  Smaller sources of a language are pooled; where that is not
+#: enough either, documents are measured against all others.
 MIN_ROWS = 100
+#: Estimates of n rows count as wider by the factor 1 + this / n.
+UNCERTAIN_ROWS = 10
 #: Share of rows in a concentration step, and the number of steps.
 CORE_SHARE, STEPS = 0.75, 3
 #: The median of a chi-squared variable with four degrees of freedom, which the distances are scaled to.
@@ -31,8 +33,8 @@ CUTOFF = 40.0
 VECTOR = {
     "word_length": ("ln(word_chars / n_words)", 0.05),
     "symbols": ("sqrt(n_symbols / n_words)", 0.08),
-    "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.15),
-    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.15),
+    "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.14),
+    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.14),
 }
 NAMES = list(VECTOR)
 
@@ -107,7 +109,8 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 def covariance_estimates(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Centre and scatter of each ``group`` by minimum covariance determinant; ``rows`` holds the vectors.
 
-    ``scale`` brings the median squared distance of the group to that of a normal sample.
+    ``scale`` brings the median squared distance of the group to that of a normal sample, and lowers distances that rest
+    on few rows.
     """
     floors = [floor for _, floor in VECTOR.values()]
     middle = rows.groupBy("group").agg(
@@ -134,24 +137,22 @@ def covariance_estimates(rows: DataFrame, scratch: Scratch) -> DataFrame:
         )
         estimates = scratch.materialise(_factor_columns(core), f"step-{step}")
     middle = _distances(rows, estimates).groupBy("group").agg(
-        F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("median")
+        F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("median"), F.count(F.lit(1)).alias("n")
     )
-    return estimates.join(middle.select("group", (F.lit(CHI2_MEDIAN) / F.greatest("median", F.lit(CHI2_MEDIAN)))
-                                        .alias("scale")), "group")
+    scale = F.lit(CHI2_MEDIAN) / F.greatest("median", F.lit(CHI2_MEDIAN)) / F.pow(1 + UNCERTAIN_ROWS / F.col("n"), 2)
+    return estimates.join(middle.select("group", scale.alias("scale")), "group")
 
 
 def _groups(rows: DataFrame) -> DataFrame:
-    """The group of each language and source; null where too few rows remain even when pooled."""
+    """The group that each language and source is measured against; "all" where its language has too few rows."""
     pairs = rows.groupBy("lang", "source").count()
     pairs = pairs.withColumn("own", F.col("count") >= MIN_ROWS)
     pooled = pairs.filter(~F.col("own")).groupBy("lang").agg(F.sum("count").alias("pooled"))
     pairs = pairs.join(pooled.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")), "left")
     name = F.when(F.col("own"), F.to_json(F.struct("lang", "source"))).when(
         F.col("pooled") >= MIN_ROWS, F.to_json(F.struct("lang"))
-    ).otherwise("rest")
-    named = pairs.select("lang", "source", "count", name.alias("group"))
-    total = F.sum("count").over(W.partitionBy("group"))
-    return named.select("lang", "source", F.when(total >= MIN_ROWS, F.col("group")).alias("group"))
+    ).otherwise("all")
+    return pairs.select("lang", "source", name.alias("group"))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -159,7 +160,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Text statistics of every document and whether it stays.
 
     Returns a row per input row: ``doc_id``, the counts of ``text_statistics``, ``base_failed``, ``distance`` (null
-    where the fixed rules fail or the pooled group is too small to judge) and ``kept``.  Null languages or sources
+    where the fixed rules fail) and ``kept``.  Null languages or sources
     form groups of their own.  Repeated rows are judged alike; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "quality")
@@ -169,10 +170,11 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     passed = counted.filter(~F.col("base_failed"))
     groups = scratch.materialise(_groups(passed), "groups").toDF("_lang", "_source", "group")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    vectors = passed.join(groups, same).select(
-        "group", *(F.expr(expression).alias(name) for name, (expression, _) in VECTOR.items())
-    )
-    estimates = scratch.materialise(covariance_estimates(vectors.filter("group is not null"), scratch), "estimates")
+    vector = [F.expr(expression).alias(name) for name, (expression, _) in VECTOR.items()]
+    vectors = passed.join(groups, same).filter("group <> 'all'").select("group", *vector)
+    if not groups.filter("group = 'all'").isEmpty():
+        vectors = vectors.union(passed.select(F.lit("all"), *vector))
+    estimates = scratch.materialise(covariance_estimates(vectors, scratch), "estimates")
     kept = [c for c in estimates.columns if c[:2] in ("m_", "r_")] + ["scale"]
     judged = counted.join(groups, same, "left").join(estimates.select("group", *kept), "group", "left")
     for name, (expression, _) in VECTOR.items():

@@ -1,8 +1,7 @@
 """URL rules whose decisions follow redirects and canonical links.
 
 Pages that lead to each other are aliases: a canonical link or a refresh in a page names another address of the same
-content, and addresses that differ only in scheme, ``www.`` or ``m.``, query, fragment, a final slash or ``.html``
-are one address.  Connected components over these edges form the alias classes.  A page under a rule has that rule's
+content.  Only such links count; similar addresses are independent without one.  Connected components over these edges form the alias classes.  A page under a rule has that rule's
 verdict.  Any other page takes its class's: an explicit allow anywhere in the class outranks every block.  The rules
 judge the targets of links too, as a blocked address often has no page of its own in the table.
 """
@@ -45,10 +44,11 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column
     return name, verdict
 
 
-def address(host: Column, path: Column) -> Column:
-    """One name for addresses that servers redirect to each other."""
-    short = F.regexp_replace(path, r"(/index)?(\.html?)?/*$", "")
-    return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), short)
+def address(url: Column) -> Column:
+    """The url without scheme and fragment, its host in lower case; null without a host."""
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    host = url_host(url)
+    return F.when(host != "", F.concat(host, F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest))))
 
 
 def linked_urls(url: Column, html: Column) -> Column:
@@ -78,17 +78,17 @@ def url_verdicts(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     Returns a row per page: ``page_id``, ``host``, ``path``, ``rule`` (host and path of the rule that decides the
     page itself, else null) and ``verdict``.  A null url, or one without ``://``, has an empty host and path, fits no
-    rule and has aliases only through its own links.  Without any rule in its class a page is allowed.
+    rule and has aliases only through its own links.  Without any rule in its class a page is allowed.  Repeated rows
+    are judged alike, an empty table gives an empty result, and other columns are left aside.
     """
     scratch = Scratch(pages.sparkSession, "url-filter")
     url, html = F.col("url").cast("string"), F.col("html").cast("string")
     rows = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"),
-                        F.coalesce(linked_urls(url, html), F.array().cast("array<string>")).alias("links"))
+                        address(url).alias("own"), F.coalesce(linked_urls(url, html), F.array().cast("array<string>")).alias("links"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    own = F.when(F.col("host") != "", address(F.col("host"), F.col("path")))
     rows = rows.select(
-        "page_id", "host", "path", rule.alias("rule"), verdict.alias("own_verdict"), own.alias("own"),
-        F.transform("links", lambda x: address(url_host(x), url_path(x))).alias("targets"),
+        "page_id", "host", "path", rule.alias("rule"), verdict.alias("own_verdict"), "own",
+        F.transform("links", address).alias("targets"),
         F.transform("links", lambda x: matching_rule(url_host(x), url_path(x), rules)[1]).alias("link_verdicts"),
     )
     # a page without an address stands at its first target

@@ -159,6 +159,32 @@ def test_quality_rejects_what_differs(spark, none):
     assert quality.quality_verdicts(none).count() == 0
 
 
+def _lines(seed: int) -> list[str]:
+    """Made-up lines of 15 words that no other text has."""
+    return [" ".join(f"{w}{random.Random(seed * 99 + k * 9 + j).randint(0, 999)}" for k, w in enumerate(WORDS)) for j in range(8)]
+
+
+def _kept(spark, texts: list[str]) -> list[bool]:
+    table = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)],
+                                  "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in quality.quality_verdicts(table).collect()}
+    assert not any(r.base_failed for r in found.values())
+    return [found[i].kept for i in range(len(texts))]
+
+
+@pytest.mark.parametrize("rows", [30, 90, 120])
+def test_quality_judges_small_tables_alike(spark, rows):
+    clean = ["\n".join(_lines(i)) for i in range(rows)]
+    assert _kept(spark, [*clean, clean[1].replace(" ", " ### ")]) == [True] * rows + [False]
+
+
+def test_quality_rejects_repetition_that_passes_the_fixed_rules(spark):
+    clean = ["\n".join(_lines(i)) for i in range(400)]
+    lines = [*_lines(1000), _lines(1001)[0]]
+    junk = "\n".join([*lines, *lines[:2] * 2, *["Read more"] * 3])
+    assert _kept(spark, [*clean, junk]) == [True] * 400 + [False]
+
+
 def test_toxicity_on_held_out_rows(spark, none):
     rng = random.Random(6)  # made-up insults stand for real ones
     rows = [(i, " ".join(rng.choices(WORDS, k=40) + rng.choices(["zornik", "blugfas"], k=2 * (i % 5 == 0))), i % 5 == 0)
@@ -281,7 +307,7 @@ def test_url_verdicts_follow_links(spark):
     link = '<link rel="canonical" href="{}">'.format
     rows = [
         (1, "http://BAD.example/a?x", ""), (2, "http://www.bad.example/ok", ""), (3, "http://c.example/1", link("https://bad.example/a")),
-        (4, "http://d.example/", '<meta http-equiv="refresh" content="0; url=http://c.example/1/">'),
+        (4, "http://d.example/", '<meta http-equiv="refresh" content="0; url=http://C.example/1#top">'),
         (5, "http://e.example/x", link("http://good.example/y")), (6, "http://good.example/y", link("http://bad.example/a2")),
         (7, "http://f.example/", None), (8, None, None), (9, "no host", ""),
     ]
@@ -291,6 +317,17 @@ def test_url_verdicts_follow_links(spark):
     assert (found[1].host, found[1].path, found[1].rule, found[8].host) == ("bad.example", "/a", "bad.example/", "")
 
 
+def test_similar_addresses_are_independent_without_a_link(spark):
+    rules = [url_filter.Rule("block", "m.de", "/")]
+    link = '<link rel="canonical" href="http://m.de/x">'
+    rows = [(1, "http://m.de/x", "", "h"), (2, "http://www.de/x", "", "h"), (3, "http://n.de/x", link, "h"), (4, "http://n.de/x?q", "", "h"),
+            (3, "http://n.de/x", link, "h")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    found = url_filter.url_verdicts(table, rules).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(1, "block"), (2, "allow"), (3, "block"), (3, "block"), (4, "allow")]
+    assert url_filter.url_verdicts(table.limit(0), rules).count() == 0
+
+
 def test_url_verdicts_judge_link_targets_without_a_page(spark):
     rules = [url_filter.Rule("block", "bad.example", "/"), url_filter.Rule("allow", "good.example", "/")]
     link = '<link href="{}" rel="canonical">'.format
