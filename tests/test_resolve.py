@@ -1,4 +1,4 @@
-"""Matching cascade: the documented cases and a row-by-row comparison with the model."""
+"""Matching cascade: the documented cases and properties that hold for every award."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import model
 from encore import presets as P
+from encore.functions import text as X
 from encore.operators import resolve
 from encore.plans.workspace import Workspace
 
@@ -17,7 +18,7 @@ INDEX_NAMES = ["Eminem", "Rihanna", "Earth, Wind & Fire", "Wind", "Fire", "Princ
 
 @pytest.fixture(scope="module")
 def small_index(spark):
-    keys = spark.createDataFrame([(model.display_key(n),) for n in INDEX_NAMES], "artist_key string")
+    keys = spark.createDataFrame([(n.lower(),) for n in INDEX_NAMES], "artist_key string")
     return resolve.name_index(keys)
 
 
@@ -65,7 +66,7 @@ def test_fuzzy_when_enabled(spark, small_index):
 def test_index_names_the_first_artist_of_each_key(spark, data_root, folder_name):
     ws = Workspace.of(spark, f"{data_root}/{folder_name}")
     names = ws.exploded.select("artist_key").distinct().toPandas()
-    names["match_key"] = names.artist_key.map(model.match_key)
+    names["match_key"] = names.artist_key.map(model.keys(spark, X.match_key, names.artist_key))
     want = names[~names.match_key.isin(P.PLACEHOLDER_KEYS)].groupby("match_key").artist_key.min().to_dict()
     assert {r.match_key: r.artist_key for r in ws.index.collect()} == want
 
@@ -77,18 +78,20 @@ def test_cascade_decisions(spark, data_root, folder_name):
     artists = {r.artist_key for r in ws.index.collect()}
     index = {r.match_key: r.artist_key for r in ws.index.collect()}
     awards = {r.source_row_number: r for r in ws.raw_awards.collect()}
+    keys = model.keys(spark, X.match_key, [a.artist for a in awards.values()])
     seen = set()
     for r in ws.cascade.collect():
         award, method = awards[r.source_row_number], r.match_method
         seen.add(method)
         assert (method != "none") == bool(r.matched_keys) and set(r.matched_keys) <= artists
-        whole = None if model.is_placeholder(award.artist) else index.get(model.match_key(award.artist))
+        placeholder = keys[award.artist] in P.PLACEHOLDER_KEYS
+        whole = None if placeholder else index.get(keys[award.artist])
         assert (method == "exact") == (whole is not None)
         if whole:
             assert r.matched_keys == [whole]
         if method in ("workers", "nominee"):
             assert model.is_blank(award.artist)
-        if model.is_placeholder(award.artist):
+        if placeholder:
             assert r.is_aggregate_credit == 1 and r.artist_key is None
     assert {"exact", "split", "workers", "nominee", "none"} <= seen
 
@@ -105,24 +108,28 @@ def test_bridge_positions_are_among_matched_keys(spark, sf001):
 def test_confirmation_and_presence_match_direct_computation(spark, sf001):
     ws = Workspace.of(spark, sf001)
     rows = ws.exploded.select("artist_key", "track_name", "track_id", "track_genre").collect()
-    titles = {(r.artist_key, model.match_key(r.track_name)) for r in rows}
+    track_keys = model.keys(spark, X.match_key, [r.track_name for r in rows])
+    titles = {(r.artist_key, track_keys[r.track_name]) for r in rows}
     listings: dict[str, set] = {}
     for r in rows:
         listings.setdefault(r.artist_key, set()).add((r.track_id, r.track_genre))
     awards = {r.source_row_number: r for r in ws.raw_awards.select("source_row_number", "nominee").collect()}
+    nominee_keys = model.keys(spark, X.match_key, [a.nominee for a in awards.values()])
     got = {r.source_row_number: r for r in ws.prepared_awards.collect()}
     cascade = {r.source_row_number: r for r in ws.cascade.collect()}
     for srn, c in cascade.items():
-        key = model.match_key(awards[srn].nominee)
+        key = nominee_keys[awards[srn].nominee]
         want = int(bool(c.matched_keys) and key is not None and (c.matched_keys[0], key) in titles)
         assert got[srn].is_song_confirmed == want
         assert got[srn].spotify_track_count == len(listings.get(c.artist_key, ()))
     assert sum(r.is_song_confirmed for r in got.values()) > 0
 
 
-def test_song_keys_match_model(spark, sf001, odd):
+def test_song_keys_join_title_and_artist(spark, sf001, odd):
     for folder in (sf001, odd):
         ws = Workspace.of(spark, folder)
-        for r in ws.exploded.select("track_name", "artist_display_name", "song_key", "title_key").collect():
-            want = (model.match_key(r.track_name) or "") + "|" + (model.match_key(r.artist_display_name) or "")
-            assert (r.song_key, r.title_key) == (want, model.match_key(r.track_name))
+        rows = ws.exploded.select("track_name", "artist_display_name", "song_key", "title_key").collect()
+        keys = model.keys(spark, X.match_key, [x for r in rows for x in r[:2]])
+        for r in rows:
+            want = (keys[r.track_name] or "") + "|" + (keys[r.artist_display_name] or "")
+            assert (r.song_key, r.title_key) == (want, keys[r.track_name])

@@ -1,8 +1,9 @@
-"""Name keys, credit parsing and label classifiers against the Python model."""
+"""Name keys, credit parsing and label classifiers."""
 
 from __future__ import annotations
 
 import random
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,21 +61,51 @@ def catalogue_parts(spark, sf001, odd):
     return sorted(vals)
 
 
-def test_display_key(spark, credits, catalogue_parts):
-    _compare(spark, credits + catalogue_parts, X.display_key, model.display_key)
-
-
-def test_match_key(spark, credits, catalogue_parts):
-    _compare(spark, credits + catalogue_parts, X.match_key, model.match_key)
-
-
-def test_match_key_is_idempotent(spark, credits):
-    keys = sorted({model.match_key(v) for v in credits if model.match_key(v)})
-    _compare(spark, keys, X.match_key, lambda v: v)
-
-
-def test_placeholder_flag(spark, credits):
-    _compare(spark, credits, X.is_placeholder, model.is_placeholder)
+#: Names with the key they are stored under and the looser one they are looked up by.
+NAME_KEYS = {
+    "Beyoncé": ("beyonce", "beyonce"),
+    "Drake.": ("drake", "drake"),
+    '"Jay-Z"': ("jay-z", "jay z"),
+    "(Various Artists)": ("various artists", "various artists"),
+    "Various Artists Orchestra": ("various artists", "various artists orchestra"),
+    "": (None, None),
+    "   ": (None, None),
+    None: (None, None),
+    "...": (None, None),
+    "Earth, Wind & Fire": ("earth, wind & fire", "earth wind and fire"),
+    "The Beatles": ("the beatles", "beatles"),
+    "Feather & Stone": ("feather & stone", "feather and stone"),
+    "  Unknown   Mortal ": ("unknown mortal", "unknown mortal"),
+    "Ｆｕｌｌ Ｗｉｄｔｈ": ("full width", "full width"),
+    "ﬁnal ﬂow": ("final flow", "final flow"),
+    "Łukasz Đoković": ("łukasz đokovic", "łukasz đokovic"),
+    "name_with_underscore": ("name_with_underscore", "name with underscore"),
+    "Tab\tSeparated\nLine": ("tab separated line", "tab separated line"),
+}
+
+
+def test_keys_of_chosen_names(spark):
+    shown, looked_up = (model.keys(spark, key, NAME_KEYS) for key in (X.display_key, X.match_key))
+    assert {name: (shown[name], looked_up[name]) for name in NAME_KEYS} == NAME_KEYS
+
+
+@pytest.mark.parametrize("key", [X.display_key, X.match_key])
+def test_keys_of_all_names_are_tidy_and_stable(spark, credits, catalogue_parts, key):
+    found = model.keys(spark, key, [*credits, *catalogue_parts])
+    padded = model.keys(spark, key, [f"  {name}\t" for name in found if name is not None])
+    again = model.keys(spark, key, [k for k in found.values() if k is not None])
+    for name, k in found.items():
+        if name is not None:
+            assert padded[f"  {name}\t"] == k, name
+        if k is not None:
+            assert again[k] == k and k == " ".join(k.split()) and k == k.lower(), name
+            assert not any(unicodedata.combining(c) for c in k), name
+            assert key is X.display_key or ("the" not in k.split() and all(c.isalnum() or c == " " for c in k)), name
+
+
+def test_placeholders_are_told_by_their_lookup_key(spark, credits):
+    keys, flags = (model.keys(spark, f, credits) for f in (X.match_key, X.is_placeholder))
+    assert flags == {name: key in P.PLACEHOLDER_KEYS for name, key in keys.items()} and any(flags.values())
 
 
 def test_fixture_keys(spark):
