@@ -90,7 +90,7 @@ def fit(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, prior: float) -
     chosen &= errors > 2
     model = _descend(distinct, at, rows, labels, chosen, prior) if chosen.any() else none
     company = paired_terms(at, rows, docs, labels, _seen(model, distinct, at, rows, labels, prior))
-    if company.any():
+    if (company & ~chosen).any():
         chosen |= company
         model = _descend(distinct, at, rows, labels, chosen, prior)
     return model
@@ -114,10 +114,10 @@ def paired_terms(at: np.ndarray, rows: np.ndarray, docs: np.ndarray, labels: np.
     left = (labels - scores).astype(np.float32)
     spread = np.maximum(scores * (1 - scores), 0.01).astype(np.float32)
     found = np.zeros(len(docs), bool)
-    # A pair needs as many rows as could reach the least link that counts, if all had the label.
-    mean = labels.mean()
-    able = np.flatnonzero(np.bincount(at, labels[rows], len(docs)) >= max(MIN_DOCS, MIN_ERRORS**2 * mean / (1 - mean)))
-    least = np.sqrt(2 * np.log(max(len(able), 2) ** 2 / 0.02))
+    toxic, mean = np.bincount(at, labels[rows], len(docs)), labels.mean()
+    # The more pairs there are, the stronger a link chance can make; a pair then needs enough rows to reach that at all.
+    least = np.sqrt(2 * np.log(max((toxic >= MIN_DOCS).sum(), 2) ** 2 / 0.02))
+    able = np.flatnonzero(toxic >= max(MIN_DOCS, least**2 * mean / (1 - mean)))
     place = np.full(len(docs), -1)
     place[able] = np.arange(len(able))
     order = np.argsort(place[at], kind="stable")
