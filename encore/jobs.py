@@ -130,7 +130,7 @@ def primary_song_flag(spark, source_dir):
 
 
 def award_business_key(spark, source_dir):
-    return _ws(spark, source_dir).awards_keyed.select("source_row_number", "award_bk", "winner_flag")
+    return prepare.award_business_key(_ws(spark, source_dir).raw_awards).select("source_row_number", "award_bk", "winner_flag")
 
 
 def artist_dominant_genre(spark, source_dir):

@@ -132,24 +132,25 @@ def recognition_variants(primary_facts: DataFrame) -> DataFrame:
 
 
 def popularity_by_recognition(fact_track: DataFrame) -> DataFrame:
-    primary = fact_track.filter(F.col("is_primary_song") == 1)
-    v = recognition_variants(primary)
-    pop = F.col("popularity")
-    grouped = v.groupBy("recognition", "basis", "flag").agg(
+    """Popularity and audio profile of recognised and other artists' primary songs, per recognition and basis.
+
+    Artists are counted apart: next to a distinct count, each percentile state would be kept per artist.
+    """
+    v = recognition_variants(fact_track.filter(F.col("is_primary_song") == 1))
+    pop, group = F.col("popularity"), ("recognition", "basis", "flag")
+    artists = v.select(*group, "artist_sk").distinct().groupBy(*group).agg(F.count("artist_sk").alias("n_artists"))
+    grouped = v.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_tracks"),
-        F.count_distinct("artist_sk").alias("n_artists"),
         F.avg(pop).alias("_mean"),
-        F.percentile(pop, 0.5).alias("_median"),
-        F.percentile(pop, 0.25).alias("_p25"),
-        F.percentile(pop, 0.75).alias("_p75"),
+        F.percentile(pop, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_quartiles"),
         F.stddev_samp(pop).alias("_sd"),
         *[F.avg(c).alias(f"_m_{c}") for c in P.AUDIO_FEATURES],
-    )
+    ).join(artists, list(group))
     return grouped.select(
         "recognition", "basis", group_label(F.col("flag")).alias("artist_group"),
         F.col("flag").alias("is_grammy_artist"), "n_tracks", "n_artists",
-        r(F.col("_mean"), 2).alias("mean_popularity"), r(F.col("_median"), 2).alias("median_popularity"),
-        r(F.col("_p25"), 2).alias("p25_popularity"), r(F.col("_p75"), 2).alias("p75_popularity"),
+        r(F.col("_mean"), 2).alias("mean_popularity"), r(F.col("_quartiles")[1], 2).alias("median_popularity"),
+        r(F.col("_quartiles")[0], 2).alias("p25_popularity"), r(F.col("_quartiles")[2], 2).alias("p75_popularity"),
         r(F.col("_sd"), 2).alias("stddev_popularity"),
         *[r(F.col(f"_m_{c}"), 4).alias(f"mean_{c}") for c in P.AUDIO_FEATURES],
     )

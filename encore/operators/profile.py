@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from encore import presets as P
 from encore.functions import text as X
+from encore.functions.fold import fold_lower_array
 
 AWARD_CONTRACT = P.AWARDS_COLUMNS
 
@@ -256,35 +257,36 @@ def cross_source_overlap(exploded: DataFrame, awards: DataFrame) -> DataFrame:
 def spelling_variants(listings: DataFrame) -> DataFrame:
     """Raw spellings behind each display key that has more than one.
 
-    ``n_lines`` counts lines holding the key: each line contributes each of
-    its keys once, so no line identity is needed.
+    ``n_lines`` counts lines holding the key.  Repeats are removed inside each line's own array, where the first
+    spelling of a key stands for the line, so lines are never regrouped.
     """
-    lines = listings.filter(~X.is_blank(F.col("artists"))).select(
-        F.monotonically_increasing_id().alias("_line"), F.split(F.col("artists"), ";", -1).alias("_parts")
-    )
-    parts = lines.select("_line", F.explode("_parts").alias("part")).select(
-        "_line", X.ws_trim(F.col("part")).alias("spelling")
-    )
-    keyed = parts.withColumn("artist_key", X.display_key(F.col("spelling"))).filter(F.col("artist_key").isNotNull())
-    spellings = keyed.select("artist_key", "spelling").distinct().groupBy("artist_key").agg(
-        F.count(F.lit(1)).alias("n_variants"), F.array_sort(F.collect_list("spelling")).alias("variants")
+    credit = F.col("artists")
+    lines = listings.filter(~X.is_blank(credit)).select(
+        credit, F.transform(F.split(credit, ";", -1), lambda p: X.ws_trim(p)).alias("_parts")
+    ).withColumn("_folded", fold_lower_array(F.col("_parts"), credit))
+    named = F.transform("_parts", lambda p, i: F.struct(
+        X.display_key_of_folded(p, F.try_element_at(F.col("_folded"), i + 1)).alias("artist_key"), p.alias("spelling")))
+    pairs = lines.select(F.array_distinct(F.filter(named, lambda s: s["artist_key"].isNotNull())).alias("_pairs"))
+    keyed = pairs.select(F.transform("_pairs", lambda s: s["artist_key"]).alias("_keys"),
+                         F.posexplode("_pairs").alias("_pos", "_pair"))
+    first = F.array_position("_keys", F.col("_pair.artist_key")) == F.col("_pos") + 1
+    spellings = keyed.groupBy("_pair.artist_key", "_pair.spelling").agg(F.count_if(first).alias("n_lines"))
+    return spellings.groupBy("artist_key").agg(
+        F.count(F.lit(1)).alias("n_variants"), F.array_sort(F.collect_list("spelling")).alias("variants"),
+        F.sum("n_lines").alias("n_lines"),
     ).filter(F.col("n_variants") >= 2)
-    per_line = keyed.groupBy("_line").agg(F.collect_set("artist_key").alias("_keys"))
-    line_counts = per_line.select(F.explode("_keys").alias("artist_key")).groupBy("artist_key").agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
-    return spellings.join(line_counts, "artist_key").select("artist_key", "n_variants", "variants", "n_lines")
 
 
 def mapping_coverage(awards: DataFrame, listings: DataFrame) -> DataFrame:
     """Share of labels the category and genre classifiers cover, zero-popularity share."""
-    cleaned = awards.select("category", X.category_clean(F.col("category")).alias("_clean"))
-    cats = cleaned.select("category", X.category_family(F.col("_clean")).alias("fam"))
-    distinct_cats = cats.filter(F.col("category").isNotNull()).select("category", "fam").distinct().agg(
-        F.count(F.lit(1)).alias("distinct_categories"),
-        F.count_if(F.col("fam") != "Other").alias("_classified"),
+    labels = awards.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
+    cats = labels.withColumn("_clean", X.category_clean(F.col("category"))).withColumn("fam", X.category_family(F.col("_clean")))
+    categories = cats.agg(
+        F.count("category").alias("distinct_categories"),
+        F.count_if(F.col("category").isNotNull() & (F.col("fam") != "Other")).alias("_classified"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("_award_rows"),
+        F.coalesce(F.sum(F.when(F.col("fam") == "Other", F.col("rows"))), F.lit(0)).alias("_other"),
     )
-    rows_other = cats.agg(F.count(F.lit(1)).alias("_award_rows"), F.count_if(F.col("fam") == "Other").alias("_other"))
     genres = listings.select("track_genre").filter(F.col("track_genre").isNotNull()).distinct().agg(
         F.count(F.lit(1)).alias("distinct_genres"),
         F.count_if(X.genre_family(F.col("track_genre")) != "Other").alias("_mapped"),
@@ -292,7 +294,7 @@ def mapping_coverage(awards: DataFrame, listings: DataFrame) -> DataFrame:
     pop = listings.agg(F.count_if(F.col("popularity") == 0).alias("_zero"),
                        F.count(F.col("popularity")).alias("_with_pop"))
     zero = F.lit(0.0)
-    return distinct_cats.crossJoin(rows_other).crossJoin(genres).crossJoin(pop).select(
+    return categories.crossJoin(genres).crossJoin(pop).select(
         "distinct_categories",
         F.coalesce(_pct(F.col("_classified"), F.col("distinct_categories")), zero).alias("categories_classified_pct"),
         F.coalesce(_pct(F.col("_other"), F.col("_award_rows")), zero).alias("award_rows_other_pct"),

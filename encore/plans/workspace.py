@@ -142,14 +142,20 @@ class Workspace:
     def index(self) -> DataFrame:
         return self.materialise(resolve.name_index(self.exploded), "name_index")
 
+    @stage
+    def award_labels(self) -> DataFrame:
+        """Clean label and family of each distinct category, so that the rules run once per category, not per award."""
+        labels = self.raw_awards.select(F.col("category").alias("_label")).distinct()
+        clean = labels.withColumn("category_clean", X.category_clean(F.col("_label")))
+        return self.materialise(clean.withColumn("category_family", X.category_family(F.col("category_clean"))),
+                                "award_labels")
+
     @stage
     def awards_keyed(self) -> DataFrame:
         """Raw awards with business key, winner flag, cleaned category and family."""
-        clean = X.category_clean(F.col("category"))
         keyed = prepare.award_business_key(self.raw_awards)
-        return keyed.withColumns({"category_clean": clean}).withColumn(
-            "category_family", X.category_family(F.col("category_clean"))
-        )
+        same = F.col("category").eqNullSafe(F.col("_label"))
+        return keyed.join(self.award_labels, same).drop("_label")
 
     @stage
     def award_texts(self) -> DataFrame:
@@ -258,7 +264,8 @@ class Workspace:
 
     def build_prepared(self) -> None:
         """Build the prepared tables, independent branches concurrently."""
-        run_concurrently({"index": lambda: self.index, "award_texts": lambda: self.award_texts})
+        run_concurrently({"index": lambda: self.index, "award_texts": lambda: self.award_texts,
+                          "award_labels": lambda: self.award_labels})
         run_concurrently({"tracks": lambda: self.prepared_tracks, "awards": lambda: self.prepared_awards})
         run_concurrently({"profile": lambda: self.artist_profile, "years": lambda: self.dim_year,
                           "categories": lambda: self.dim_award_category, "award_keys": lambda: self.award_keys})
