@@ -5,6 +5,7 @@ White space is the ASCII set ``[\\x20\\x09-\\x0D]`` everywhere here; a word is a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,7 @@ LETTER_BYTES[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 LOWER_BYTES = np.arange(256, dtype=np.uint8)
 LOWER_BYTES[65:91] += 32
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+_WHITE_SPACE = re.compile(rb"[ \t-\r]")
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -49,6 +51,18 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         yield batch.slice(start)
 
 
+def pieces(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The words of one long text in parts of about ``size`` bytes, cut at white space."""
+    data = text_bytes(column)[0]
+    start = 0
+    while start < len(data):
+        gap = _WHITE_SPACE.search(data, start + size)
+        end = gap.start() if gap else len(data)
+        if WORD_BYTES[data[start:end]].any():
+            yield pa.array([data[start:end].tobytes()], pa.string())
+        start = end
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and the n + 1 offsets of their ends; a null text has no bytes."""
     column = pc.fill_null(column, "").cast(pa.large_string())

@@ -4,6 +4,7 @@ Every archive starts with a skippable frame that holds a dictionary built from i
 one compressed frame per record, so that single records can be read and small ones still compress well.  Of records
 with equal payloads one is stored as a response and the others refer to it.  Tasks write whole archives under names of
 their own into the shared checkpoint folder and return a manifest; what a lost task had written is never read.
+Pages come without the HTTP headers they were sent with, so each record gets the least that archive readers expect.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from io import BytesIO
 
 import pyarrow as pa
@@ -40,29 +42,34 @@ def record_uri(page_id: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}>"
 
 
-def make_record(page_id: object, url: str, payload: bytes, refers_to: object = None) -> bytes:
+def make_record(page_id: object, url: str, payload: bytes, date: str, refers_to: object = None) -> bytes:
     """One record: a response with its payload, or a revisit that names the record with the same payload."""
     revisit = refers_to is not None
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": record_uri(page_id),
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join(url.split()),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+        "Content-Type": "application/http; msgtype=response",
         "Page-ID": page_id,
-        "Payload-Length": len(payload),
     }
     if revisit:
         fields |= {"WARC-Profile": PROFILE, "WARC-Refers-To": record_uri(refers_to), "Refers-To-Page-ID": refers_to}
-    body = b"" if revisit else payload
-    head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
-    return f"WARC/1.1\r\n{head}Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+    answer = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    body = _head("HTTP/1.1 200 OK", answer) + (b"" if revisit else payload)
+    return _head("WARC/1.1", fields | {"Content-Length": len(body)}) + body + b"\r\n\r\n"
 
 
-def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
-    """The header fields and the content of a record."""
-    head, _, rest = record.partition(b"\r\n\r\n")
+def _head(first: str, fields: dict[str, object]) -> bytes:
+    return "".join([f"{first}\r\n", *(f"{name}: {value}\r\n" for name, value in fields.items()), "\r\n"]).encode()
+
+
+def parse_head(data: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields of a record or of the HTTP answer in it, and what follows them."""
+    head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+    return fields, rest
 
 
 def build_dictionary(records: list[bytes]) -> zstd.ZstdCompressionDict | None:
@@ -132,6 +139,7 @@ def read_archive(stream) -> Iterator[bytes]:
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (page_id, url, html, refers_to) into archives under ``folder``; returns their manifest."""
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pafs.FileSystem.from_uri(folder)
@@ -148,7 +156,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     if writer is None:
                         name = f"{uuid.uuid4().hex}.warc.zst"
                         writer = ArchiveWriter(system.open_output_stream(f"{root}/{name}"))
-                    writer.add(make_record(page_id, url or "", (html or "").encode(), refers_to))
+                    writer.add(make_record(page_id, url or "", (html or "").encode(), date, refers_to))
                     if writer.size >= ARCHIVE_BYTES:
                         yield close()
                         writer = None
@@ -169,7 +177,7 @@ def read_archives(manifest: DataFrame, folder: str, id_type: str = "bigint") ->
                 with system.open_input_stream(f"{root}/{name}") as stream:
                     rows: list[tuple] = []
                     for record in read_archive(stream):
-                        rows.append(_row(*parse_record(record)))
+                        rows.append(_row(record))
                         if len(rows) == 5000:
                             yield _batch(rows)
                             rows = []
@@ -181,12 +189,14 @@ def read_archives(manifest: DataFrame, folder: str, id_type: str = "bigint") ->
     return found.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
 
 
-def _row(fields: dict[str, str], content: bytes) -> tuple:
+def _row(record: bytes) -> tuple:
+    fields, block = parse_head(record)
+    answer, payload = parse_head(block[: int(fields["Content-Length"])])
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:"))
-    if fields["WARC-Type"] == "response" and hashlib.sha1(content).digest() != digest:
+    if fields["WARC-Type"] == "response" and hashlib.sha1(payload).digest() != digest:
         raise ValueError(f"the payload of page {fields['Page-ID']} does not match its digest")
     page_id, refers_to = (None if x in (None, "None") else x for x in (fields["Page-ID"], fields.get("Refers-To-Page-ID")))
-    return page_id, int(fields["Payload-Length"]), digest.hex(), fields["WARC-Type"], refers_to
+    return page_id, int(answer["Content-Length"]), digest.hex(), fields["WARC-Type"], refers_to
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -201,7 +211,8 @@ def archive_pages(pages: DataFrame) -> DataFrame:
 
     Returns a row per page: ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1), ``record_type`` and
     ``refers_to``.  Of equal payloads of at least 1000 bytes the page with the largest id is the response.  Null html
-    is an empty payload.  Rows that repeat such an id are all responses; a row without an id never refers.
+    is an empty payload.  Rows that repeat such an id are all responses; a row without an id never refers.  An empty
+    table gives no archive and an empty result.
     """
     scratch = Scratch(pages.sparkSession, "warc")
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))

@@ -16,8 +16,10 @@ from tokenizers import Tokenizer
 
 from encore.llm import (byte_bpe, exact_dedup, extraction, language, near_dedup, packing, quality, toxicity,
                         url_filter, warc)
+from encore.llm.graph import components
 from encore.llm.samples import held_out
 from encore.llm.word_bpe import load_encoder
+from encore.session import Scratch
 
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 RANK_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -225,6 +227,31 @@ def test_languages_of_held_out_rows(spark, none):
     assert language.document_languages(none).count() == 0
 
 
+def test_linked_chains_equal_one_chain_over_the_text(monkeypatch):
+    rng = random.Random(12)  # made-up words; long texts change their language a few times
+    other = ["".join(reversed(w)) + "ó" for w in WORDS]
+    model = language.fit([" ".join(rng.choices([WORDS, other][i % 2], k=30)) for i in range(80)], ["aa", "bb"] * 40)
+    texts = [" ".join(w for _ in range(5) for w in rng.choices([WORDS, other, WORDS + other][rng.randrange(3)], k=n))
+             for n in (1, 13, 64, 130)] + ["", None]
+    words, got = model.label_words(pa.array(texts, pa.string()))
+    scores, step = model.emissions(words).astype(float), np.exp(model.transitions.astype(float))
+    for start, end in zip(words.rows[:-1], words.rows[1:], strict=True):
+        weights = np.exp(scores[start:end])
+        ahead, behind = [np.ones(2)], [np.ones(2)]
+        for w in weights[:-1]:
+            ahead.append((ahead[-1] * w @ step) / (ahead[-1] * w @ step).sum())
+        for w in weights[:0:-1]:
+            behind.append((step @ (w * behind[-1])) / (step @ (w * behind[-1])).sum())
+        want = np.array([a * w * b for a, w, b in zip(ahead, weights, behind[::-1], strict=False)]).reshape(-1, 2)
+        assert np.allclose(got[start:end], want / want.sum(axis=1, keepdims=True), atol=1e-3)
+    column = pa.array(texts[3:4], pa.string())
+    whole = language._predictions(model, column)
+    monkeypatch.setattr(language, "TEXT_BYTES", 700)
+    for a, b in zip(whole, language._predictions(model, column), strict=True):
+        assert a[0].as_py() == b[0].as_py() or abs(a[0].as_py() - b[0].as_py()) < 1e-4
+    assert language._predictions(model, pa.array([" " * 2000]))[0][0].as_py() == "und"
+
+
 def test_held_out_share(spark):
     rows = spark.range(2000).select(held_out("id").alias("h")).collect()
     assert sum(r.h for r in rows) == sum(zlib.crc32(str(i).encode()) % 4 == 2 for i in range(2000))
@@ -301,6 +328,31 @@ def test_archives_round_trip(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_records_have_the_headers_that_archive_readers_need():
+    record = warc.make_record(5, "http://a", "é\r\n\r\nz".encode(), "2024-01-02T03:04:05Z")
+    fields, block = warc.parse_head(record)
+    assert record.startswith(b"WARC/1.1\r\n") and fields["WARC-Date"] == "2024-01-02T03:04:05Z"
+    assert {"WARC-Record-ID", "WARC-Type", "Content-Type"} <= set(fields) and block[int(fields["Content-Length"]) :] == b"\r\n\r\n"
+    answer, payload = warc.parse_head(block[: int(fields["Content-Length"])])
+    assert payload.decode() == "é\r\n\r\nz" and int(answer["Content-Length"]) == len(payload)
+    assert warc.parse_head(warc.make_record(6, "u", b"abc", "2024-01-02T03:04:05Z", 5))[0]["WARC-Refers-To"] == fields["WARC-Record-ID"]
+
+
+@pytest.mark.parametrize("rows", [1, 40])
+def test_components_equal_brute_force(spark, rows):
+    rng = random.Random(rows)  # a hub, a path and random links, with loops and null ends
+    edges = [(0, i) for i in range(100, 100 + rows)] + [(i, i + 1) for i in range(200, 200 + rows)]
+    edges += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(rows)]
+    least = {n: n for e in edges for n in e if e[0] != e[1]}
+    for _ in least:
+        for a, b in edges:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    table = spark.createDataFrame([*edges, (7, 7), (8, None)], "a long, b long")
+    found = components(table, Scratch(spark, "graph-test")).collect()
+    assert len(found) == len(least) and {r.node: r.component for r in found} == least
+
+
 def test_url_verdicts_follow_links(spark):
     rules = [url_filter.Rule("block", "bad.example", "/"), url_filter.Rule("allow", "bad.example", "/ok"),
              url_filter.Rule("allow", "good.example", "/")]
