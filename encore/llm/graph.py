@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from encore.session import Scratch
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _least(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """The smallest neighbour ``least`` of each node; stored, so that the join can split the edges of a hub."""
+    return scratch.materialise(edges.groupBy("a").agg(F.min("b").alias("least")), name)
+
+
+def _large_star(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Link each larger neighbour of a node to the smallest node in its neighbourhood."""
     both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("least"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("least", "a").alias("b"))
+    least = _least(both, scratch, name)
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    least = _least(edges, scratch, name)
     moved = edges.join(least, "a").filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.union(least.select("a", "least"))
+    return moved.union(least.select("a", "least")).distinct()
 
 
 def components(edges: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
@@ -36,4 +41,5 @@ def components(edges: DataFrame, scratch: Scratch, name: str = "components") ->
             roots = state.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             return state.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
         before, turn = tuple(now), turn + 1
-        state = scratch.materialise(_small_star(_large_star(state).distinct()).distinct(), f"{name}-{turn}")
+        large = scratch.materialise(_large_star(state, scratch, f"{name}-{turn}-hubs"), f"{name}-{turn}-large")
+        state = scratch.materialise(_small_star(large, scratch, f"{name}-{turn}-least"), f"{name}-{turn}")
