@@ -45,3 +45,18 @@ def test_structure_counts_distinct_values_without_copying_rows(spark):
     assert {(r.column_name, r.non_null) for r in about.collect()} == {("a", 100), ("b", 80), ("c", 100)}
     empty = profile.column_structure(table.limit(0), "t", ())
     assert {(r.non_null, r.distinct_values, r.null_pct) for r in empty.collect()} == {(0, 0, None)}
+
+
+def test_spelling_variants_count_each_line_once(spark):
+    # made-up credits: a line may name an artist twice, in one or in two spellings
+    lines = ["Zoë;ZOE", "zoe; zoe ;Ann", "Ann;Ann", None, " ;", "Bob;;BOB"]
+    found = profile.spelling_variants(spark.createDataFrame([(x,) for x in lines], "artists string")).collect()
+    assert sorted(tuple(r) for r in found) == [("bob", 2, ["BOB", "Bob"], 1), ("zoe", 3, ["ZOE", "Zoë", "zoe"], 2)]
+
+
+def test_mapping_coverage_counts_labels_and_rows(spark):
+    awards = spark.createDataFrame([("Best Rock Album",)] * 3 + [("Zzz",), (None,)], "category string")
+    listings = spark.createDataFrame([("rock", 0), ("zzz", 5), (None, None)], "track_genre string, popularity int")
+    row = profile.mapping_coverage(awards, listings).first()
+    assert tuple(row) == (2, 50.0, 40.0, 2, 50.0, 50.0)
+    assert profile.mapping_coverage(awards.limit(0), listings).first().award_rows_other_pct == 0.0
