@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import presets as P
-from encore.operators import prepare
+from encore.operators import prepare, resolve
+from encore.plans.workspace import Workspace
 from encore.sources import extract
 
 
@@ -103,3 +104,22 @@ def test_missing_contract_column_is_named(spark):
     with pytest.raises(extract.ContractError) as err:
         extract.catalogue_extract(df)
     assert "artists" in str(err.value) and "time_signature" in str(err.value)
+
+
+def test_flags_by_row_number_equal_flags_by_identity(spark):
+    raw = _listings(spark, [("t1", "A;B", "pop", 80), ("t2", "B", None, 50), (None, "A", "rock", 90), ("t3", "C", "pop", 1)])
+    rows = prepare.explode_credits(raw).withColumn("track_name", F.lit("One Song"))
+    links = spark.createDataFrame([("a", "x", "A"), ("b", "y", "B"), ("b", "z", "C")],
+                                  "artist_key string, award_bk string, recognition_tier string")
+    numbered = rows.withColumn("row_id", F.monotonically_increasing_id())
+    by_number = resolve.recognition_flags(prepare.primary_song_flags(numbered), links, numbered.select("row_id", "artist_key"))
+    by_identity = resolve.recognition_flags(prepare.primary_song_flags(rows), links)
+    columns = ["track_id", "artist_key", "is_primary_song", "artist_grammy_awards", "is_grammy_artist", "is_grammy_artist_strict"]
+    found, expected = (sorted(map(str, x.select(*columns).collect())) for x in (by_number, by_identity))
+    assert found == expected and len(found) == 5
+
+
+def test_prepared_tracks_deal_out_no_text_that_later_steps_ignore(spark, sf001):
+    ws = Workspace.of(spark, sf001)
+    assert not {"album_name", "track_name", "artists", "title_key"} & set(ws.prepared_tracks.columns)
+    assert "album_name" not in ws.exploded.columns
