@@ -29,8 +29,8 @@ FACTORS, ROUNDS, RATE, DECAY = 4, 200, 0.05, 2e-3
 MIN_DOCS, MIN_ERRORS = 4, 4.5
 #: How many standard errors a pair's link must exceed the links of both its terms alone.
 PAIR_MARGIN = 3
-#: Terms whose pairs are counted at once.
-BLOCK_TERMS = 1024
+#: Terms whose pairs are counted at once; a block holds a number for each of them and each sampled row.
+BLOCK_TERMS = 256
 THRESHOLD = 0.3
 
 
@@ -207,13 +207,26 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_r
     sample = label_sample(usable, "label", sample_rows)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id")
     found = texts.select("text", "label").mapInArrow(_terms, "label int, terms binary").toPandas()
-    lists = [np.frombuffer(x, np.uint64) for x in found["terms"]]
+    lists = frequent_terms([np.frombuffer(x, np.uint64) for x in found.pop("terms")])
     if not lists:
         return fit(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0), shares)
     rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     return fit(np.concatenate(lists), rows, found["label"].to_numpy(float), shares)
 
 
+def frequent_terms(lists: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct terms of each document without those of too few documents to be learned, which are most of them."""
+    if not lists:
+        return lists
+    every = np.concatenate(lists)
+    every.sort()
+    again = every[MIN_DOCS - 1 :]
+    frequent = np.unique(again[again == every[: len(again)]])
+    if not len(frequent):
+        return [x[:0] for x in lists]
+    return [x[frequent[np.minimum(np.searchsorted(frequent, x), len(frequent) - 1)] == x] for x in lists]
+
+
 def without_toxic(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below the threshold, in one pass over the texts."""
     machine = learn(docs, labels, label_col)

@@ -200,6 +200,23 @@ def test_toxicity_on_held_out_rows(spark, none):
     assert toxicity.toxicity_scores(none, labels).count() == 0
 
 
+def test_toxicity_learns_the_same_without_rare_terms():
+    rng = np.random.default_rng(4)
+    lists = [np.unique(rng.integers(0, 20000, 60, np.uint64)) for _ in range(1000)]
+    labels = (np.arange(1000) % 3 == 0).astype(float)
+    lists = [np.unique(np.append(x, np.uint64(20001))) if y else x for x, y in zip(lists, labels, strict=True)]
+
+    def learned(terms):
+        return toxicity.fit(np.concatenate(terms), np.repeat(np.arange(1000), [len(x) for x in terms]), labels, 0.1)
+
+    frequent = toxicity.frequent_terms(lists)
+    terms, counts = np.unique(np.concatenate(lists), return_counts=True)
+    assert set(np.concatenate(frequent)) == set(terms[counts >= toxicity.MIN_DOCS]) != set(terms)
+    before, after = learned(lists), learned(frequent)
+    assert 20001 in after.terms and np.array_equal(before.terms, after.terms)
+    assert np.allclose(before.weights, after.weights)
+
+
 def test_toxicity_of_two_words_that_are_neutral_alone(spark):
     rng = random.Random(2)  # made-up words: a text is toxic with both or neither
     words, rows = [a + b for a in WORDS for b in WORDS], []
