@@ -104,3 +104,10 @@ def test_recognition_change_equals_two_full_batches(spark, sf001):
     assert len(changed) and found == {
         (key, *(int(r[f"{c}_{state}"]) for c in columns[1:] for state in ("off", "on")), int(rows[key]))
         for key, r in changed.iterrows()}
+
+
+def test_segments_are_never_broadcast(spark):
+    index = spark.createDataFrame([("billie eilish", "billie eilish")], "match_key string, artist_key string")
+    cands = spark.createDataFrame([(1, "billie eilishs")], "source_row_number long, c_text string")
+    plan = fuzzy.sharing_pairs(cands, index, 95.0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [k_len" in plan and "BroadcastHashJoin [k_len#" not in plan.split("SortMergeJoin [k_len")[0]
