@@ -7,7 +7,7 @@ import random
 import model
 import pytest
 
-from encore.operators import fuzzy
+from encore.operators import fuzzy, similar
 from encore.plans.workspace import Workspace
 
 
@@ -91,8 +91,7 @@ def test_equal_short_keys_are_found_however_many(spark):
 
 
 def test_recognition_change_equals_two_full_batches(spark, sf001):
-    from encore import jobs
-
+    
     found = {tuple(r) for r in jobs.fuzzy_recognition_change(spark, sf001).collect()}
     columns = ("artist_key", "artist_grammy_awards", "is_grammy_artist", "is_grammy_artist_strict")
     off, on = (Workspace.of(spark, sf001, enable_fuzzy=switch).prepared_tracks.select(*columns).toPandas()
@@ -111,3 +110,18 @@ def test_segments_are_never_broadcast(spark):
     cands = spark.createDataFrame([(1, "billie eilishs")], "source_row_number long, c_text string")
     plan = fuzzy.sharing_pairs(cands, index, 95.0)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [k_len" in plan and "BroadcastHashJoin [k_len#" not in plan.split("SortMergeJoin [k_len")[0]
+
+
+def test_similar_artists_join_segments_by_shuffle(spark, tmp_path):
+    tracks = spark.createDataFrame([("billie eilish", 1), ("billie eilishs", 0), ("drake", 0)],
+                                   "artist_key string, is_grammy_artist int")
+    plans = {}
+
+    def materialise(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    found = {r.artist_key: r.group_key for r in similar.similar_artists(tracks, materialise).collect()}
+    assert found == {"billie eilish": "billie eilish", "billie eilishs": "billie eilish"}
+    assert "SortMergeJoin [k_len" in plans["pairs"]
