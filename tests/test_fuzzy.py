@@ -7,6 +7,7 @@ import random
 import model
 import pytest
 
+from encore import jobs
 from encore.operators import fuzzy, similar
 from encore.plans.workspace import Workspace
 
@@ -91,7 +92,8 @@ def test_equal_short_keys_are_found_however_many(spark):
 
 
 def test_recognition_change_equals_two_full_batches(spark, sf001):
-    
+    from encore import jobs
+
     found = {tuple(r) for r in jobs.fuzzy_recognition_change(spark, sf001).collect()}
     columns = ("artist_key", "artist_grammy_awards", "is_grammy_artist", "is_grammy_artist_strict")
     off, on = (Workspace.of(spark, sf001, enable_fuzzy=switch).prepared_tracks.select(*columns).toPandas()
@@ -125,3 +127,8 @@ def test_similar_artists_join_segments_by_shuffle(spark, tmp_path):
     found = {r.artist_key: r.group_key for r in similar.similar_artists(tracks, materialise).collect()}
     assert found == {"billie eilish": "billie eilish", "billie eilishs": "billie eilish"}
     assert "SortMergeJoin [k_len" in plans["pairs"]
+
+
+def test_new_recognition_joins_segments_by_shuffle(spark, sf001):
+    plan = jobs.fuzzy_recognition_change(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [k_len" in plan
