@@ -82,7 +82,9 @@ def fit(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, prior: float) -
     if not len(terms) or labels.min() == labels.max():
         return none
     labels = labels.astype(np.float32)
-    distinct, at = np.unique(terms, return_inverse=True)
+    distinct, at = np.unique(terms), np.empty(len(terms), np.int32)
+    for start in range(0, len(terms), 1 << 18):  # in pieces, for the sake of memory
+        at[start : start + (1 << 18)] = np.searchsorted(distinct, terms[start : start + (1 << 18)])
     docs = np.bincount(at)
     mean = labels.mean()
     errors = (np.bincount(at, labels[rows]) - docs * mean) / np.sqrt(docs * mean * (1 - mean))
@@ -118,10 +120,12 @@ def paired_terms(at: np.ndarray, rows: np.ndarray, docs: np.ndarray, labels: np.
     # The more pairs there are, the stronger a link chance can make; a pair then needs enough rows to reach that at all.
     least = np.sqrt(2 * np.log(max((toxic >= MIN_DOCS).sum(), 2) ** 2 / 0.02))
     able = np.flatnonzero(toxic >= max(MIN_DOCS, least**2 * mean / (1 - mean)))
-    place = np.full(len(docs), -1)
+    place = np.full(len(docs), -1, np.int32)
     place[able] = np.arange(len(able))
-    order = np.argsort(place[at], kind="stable")
-    places, owners = place[at][order], rows[order]
+    held = place[at] >= 0
+    places, owners = place[at[held]], rows[held]
+    order = np.argsort(places, kind="stable")
+    places, owners = places[order], owners[order]
 
     def block(start: int) -> np.ndarray:
         first, last = np.searchsorted(places, [start, start + BLOCK_TERMS])
@@ -210,7 +214,7 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_r
     lists = frequent_terms([np.frombuffer(x, np.uint64) for x in found.pop("terms")])
     if not lists:
         return fit(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0), shares)
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
     return fit(np.concatenate(lists), rows, found["label"].to_numpy(float), shares)
 
 
