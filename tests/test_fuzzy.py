@@ -124,7 +124,9 @@ def test_similar_artists_join_segments_by_shuffle(spark, tmp_path):
         df.write.parquet(str(tmp_path / name))
         return spark.read.parquet(str(tmp_path / name))
 
-    found = {r.artist_key: r.group_key for r in similar.similar_artists(tracks, materialise).collect()}
+    groups = similar.similar_artists(tracks, materialise)
+    assert "SortMergeJoin [name" in groups._jdf.queryExecution().executedPlan().toString()
+    found = {r.artist_key: r.group_key for r in groups.collect()}
     assert found == {"billie eilish": "billie eilish", "billie eilishs": "billie eilish"}
     assert "SortMergeJoin [k_len" in plans["pairs"]
 
