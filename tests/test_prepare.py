@@ -123,3 +123,14 @@ def test_prepared_tracks_deal_out_no_text_that_later_steps_ignore(spark, sf001):
     ws = Workspace.of(spark, sf001)
     assert not {"album_name", "track_name", "artists", "title_key"} & set(ws.prepared_tracks.columns)
     assert "album_name" not in ws.exploded.columns
+
+
+def test_flags_of_catalogue_rows_never_pass_the_driver(spark):
+    rows = spark.createDataFrame([(1, "a", "s|a", 5, "t", "pop", 1)],
+                                 "row_id long, artist_key string, song_key string, popularity int, track_id string, "
+                                 "track_genre string, artist_position int")
+    links = spark.createDataFrame([("a", "x", "A")], "artist_key string, award_bk string, recognition_tier string")
+    flagged = resolve.recognition_flags(prepare.primary_song_flags(rows), links, rows.select("row_id", "artist_key"))
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert flagged.first().is_primary_song == flagged.first().is_grammy_artist_strict == 1

@@ -133,3 +133,12 @@ def test_song_keys_join_title_and_artist(spark, sf001, odd):
         for r in rows:
             want = (keys[r.track_name] or "") + "|" + (keys[r.artist_display_name] or "")
             assert (r.song_key, r.title_key) == (want, keys[r.track_name])
+
+
+def test_award_texts_meet_the_name_index_by_shuffle(spark):
+    awards = spark.createDataFrame([(1, "Best Song", "Drake", None, "One")],
+                                   "source_row_number long, category string, artist string, workers string, nominee string")
+    index = spark.createDataFrame([("drake", "drake")], "match_key string, artist_key string")
+    hits = resolve.probe_hits(resolve.award_texts(awards), index)
+    assert "BroadcastHashJoin" not in hits._jdf.queryExecution().executedPlan().toString()
+    assert hits.first().credit_whole_hit == "drake"
