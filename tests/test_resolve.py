@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import model
 from encore import presets as P
 from encore.functions import text as X
-from encore.operators import resolve
+from encore.operators import prepare, resolve
 from encore.plans.workspace import Workspace
 
 # Made-up catalogue names and award rows for the test (the documented example cases).
@@ -142,3 +142,14 @@ def test_award_texts_meet_the_name_index_by_shuffle(spark):
     hits = resolve.probe_hits(resolve.award_texts(awards), index)
     assert "BroadcastHashJoin" not in hits._jdf.queryExecution().executedPlan().toString()
     assert hits.first().credit_whole_hit == "drake"
+
+
+def test_listings_of_an_artist_are_counted_by_first_mentions(spark):
+    listings = spark.createDataFrame([("t1", "pop", "A;B;a"), ("t1", "rock", "A"), ("t2", "pop", "B")],
+                                     "track_id string, track_genre string, artists string")
+    tracks = prepare.explode_credits(listings)
+    assert sorted((r.track_id, r.artist_position) for r in tracks.filter("names_again = 1").collect()) == [("t1", 3)]
+    keys = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None)], "source_row_number long, artist_key string")
+    counted, compared = ({r.source_row_number: r.spotify_track_count for r in resolve.catalogue_presence(keys, t).collect()}
+                         for t in (tracks, tracks.drop("names_again")))
+    assert counted == compared == {1: 2, 2: 2, 3: 0, 4: 0}
