@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from encore import jobs, presets as P
+from encore.plans import batch
 from encore.plans.workspace import Workspace
 
 
@@ -188,3 +189,8 @@ def test_views_and_dashboards(spark, sf001, star):
     got = _frame(spark, sf001, "dashboard_awards_breakdown").set_index(
         ["decade", "category_family", "genre_family", "match_method"]).awards.to_dict()
     assert got == want
+
+
+def test_statistics_read_the_stored_popularity_of_artists(spark, sf001):
+    tables = batch.kpi_tables(Workspace.of(spark, sf001).star_tables())
+    assert all("/artist_level/" in file for file in tables["kpi_statistics"].inputFiles())
