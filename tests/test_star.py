@@ -165,3 +165,10 @@ def test_a_rerun_that_changes_a_table_is_an_error(spark, tmp_path):
     with pytest.raises(star.LoadError, match="dim_year"):
         batch.rerun_batch(run, store)
     assert {tuple(r)[1:] for r in batch.rerun_batch(lambda number: run(1), store).collect()} == {("success", 1, 1, 1)}
+
+
+def test_two_batches_share_what_does_not_name_a_batch(spark, sf001):
+    first = Workspace.of(spark, sf001)
+    second = first.for_batch("second")
+    assert second.prepared_tracks is first.prepared_tracks and second.dim_artist is first.dim_artist
+    assert {r.batch_id for r in second.bridge_award_artist.select("batch_id").distinct().collect()} == {"second"}
