@@ -33,6 +33,12 @@ def test_star_tables_satisfy_constraints(spark, sf001):
     assert counts["bridge_award_artist"] == ws.bridge.count()
 
 
+def test_award_fact_needs_the_artist_keys_but_no_prepared_tracks(spark, sf001):
+    ws = Workspace(spark, sf001)
+    assert ws.fact_grammy_award.filter("artist_sk is not null").count() > 0
+    assert not {"prepared_tracks", "dim_artist"} & set(ws._built)
+
+
 def test_artist_dimension_covers_both_sources(spark, sf001):
     ws = Workspace.of(spark, sf001)
     keys = ws.prepared_tracks.select("artist_key").union(ws.prepared_awards.select("artist_key")) \
