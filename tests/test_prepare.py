@@ -134,3 +134,17 @@ def test_flags_of_catalogue_rows_never_pass_the_driver(spark):
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert flagged.first().is_primary_song == flagged.first().is_grammy_artist_strict == 1
+
+
+def test_first_lines_in_order_are_the_first_lines_and_shuffled_once(spark):
+    lines = spark.createDataFrame(
+        [("t2", "pop", 5, "a"), ("t2", "pop", 3, "b"), ("t1", None, 9, "c"), ("t1", "rock", 1, "d"), (None, "pop", 7, "e"),
+         (None, "pop", 2, "f"), (None, None, 4, "g"), (None, None, 4, "h"), ("t1", None, 8, "i")],
+        "track_id string, track_genre string, source_row_index long, artists string").repartition(3)
+    ordered = prepare.keep_first_in_order(lines)
+    found = sorted(map(str, ordered.collect()))
+    assert found == sorted(map(str, prepare.keep_first(lines).drop("dropped_duplicates").collect())) and len(found) == 5
+    named = prepare.keep_first_in_order(lines.filter("track_id is not null"))
+    plan = named._jdf.queryExecution().executedPlan().toString()
+    after_range = plan[:plan.index("rangepartitioning")]
+    assert "hashpartitioning" not in after_range
