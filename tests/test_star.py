@@ -33,6 +33,16 @@ def test_star_tables_satisfy_constraints(spark, sf001):
     assert counts["bridge_award_artist"] == ws.bridge.count()
 
 
+def test_track_fact_is_numbered_in_order_without_a_further_shuffle(spark, sf001):
+    ws = Workspace(spark, sf001)
+    assert "Exchange" not in ws.fact_track_artist._jdf.queryExecution().executedPlan().toString()
+    rows = ws.prepared_tracks.select("track_id", "genre_sk", "artist_sk", "artist_position", "track_artist_sk").collect()
+    ranked = sorted(rows, key=lambda r: (r.track_id is not None, r.track_id or "", *r[1:4]))
+    assert [r.track_artist_sk for r in ranked] == list(range(1, len(rows) + 1))
+    names = {r.artist_bk: r.artist_sk for r in ws.dim_artist.collect()}
+    assert all(names[r.artist_key] == r.artist_sk for r in ws.prepared_tracks.select("artist_key", "artist_sk").collect())
+
+
 def test_award_fact_needs_the_artist_keys_but_no_prepared_tracks(spark, sf001):
     ws = Workspace(spark, sf001)
     assert ws.fact_grammy_award.filter("artist_sk is not null").count() > 0
