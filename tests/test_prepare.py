@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import presets as P
+from encore.functions import text as X
 from encore.operators import prepare, resolve
 from encore.plans.workspace import Workspace
 from encore.sources import extract
@@ -148,3 +149,21 @@ def test_first_lines_in_order_are_the_first_lines_and_shuffled_once(spark):
     plan = named._jdf.queryExecution().executedPlan().toString()
     after_range = plan[:plan.index("rangepartitioning")]
     assert "hashpartitioning" not in after_range
+
+
+def test_match_keys_of_credits_are_those_of_their_texts_in_one_trip_to_python(spark):
+    # Made-up names: accents, final sigmas, quotes, the word "the", symbols only, and spellings of various artists.
+    credits = ["Beyoncé ; The  The & Co.", "ΜΟΥΣΙΚΟΣ.;'ΑΣ' ΒΑΣ\";東京 the", "Various Artists Vol. 2;thé;???;The", "a  b;İstanbul;the thing the",
+               "Björk;björk;  ", "The Theme; x;'.'"]
+    titles = ["The Song (Live)", "ΤΕΛΟΣ & the End", None, "???", "Plain", "Ámbar\tthe"]
+    lines = spark.createDataFrame(list(zip(credits, titles)), "artists string, track_name string")
+    keyed = prepare.with_match_keys(prepare.explode_credits(lines, match_keys=True))
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    expected = {"title_key": X.match_key(F.col("track_name")), "artist_match_key": X.match_key(F.col("artist_key")),
+                "song_key": prepare.song_key(F.col("track_name"), F.col("artist_display_name"))}
+    rows = keyed.select("artist_key", *expected, *(c.alias(f"wanted_{n}") for n, c in expected.items())).collect()
+    assert len(rows) == 16 and {"various artists", "istanbul"} < {r.artist_key for r in rows}
+    for row in rows:
+        assert [row[n] for n in expected] == [row[f"wanted_{n}"] for n in expected]
+    assert {r.artist_match_key for r in rows} >= {None, "and co", "μουσικος", "thing", "various artists"}
