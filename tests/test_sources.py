@@ -140,3 +140,10 @@ def test_updates_at_the_same_time_all_count(spark, tmp_path):
 
     run_concurrently({i: (lambda v=i: add(v)) for i in range(5)})
     assert sorted(r.v for r in store.read("n", "t").collect()) == list(range(5))
+
+
+def test_stored_tables_and_extracts_are_compressed_with_zstd(spark, tmp_path, listings):
+    _, staged = VersionedStore(spark, str(tmp_path / "store")).stage("numbers", {"n": spark.range(3).toDF("n")})
+    extract.write_catalogue_extract(extract.catalogue_extract(listings), str(tmp_path / "raw"))
+    files = staged["n"].inputFiles() + spark.read.parquet(str(tmp_path / "raw")).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
